@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffbook.plans import analytics, jobs, quality, reports, text_reports
+from staffbook.plans import analytics, hierarchy, jobs, quality, reports, text_reports
 from staffbook.functions.fields import has_manager
 from staffbook.operators import joins
 from staffbook.session import scratch_path
@@ -270,3 +270,26 @@ def manager_team_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unknown_manager_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.unknown_manager_refs(tables.staff(spark, tables_dir))
+
+
+# --- the management graph ------------------------------------------------------
+
+
+def management_chain_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.management_chain_depth(tables.staff(spark, tables_dir))
+
+
+def reporting_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.reporting_chain(tables.staff(spark, tables_dir))
+
+
+def transitive_report_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.transitive_report_counts(tables.staff(spark, tables_dir))
+
+
+def manager_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.manager_cycles(tables.staff(spark, tables_dir))
+
+
+def subtree_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.subtree_payroll(tables.staff(spark, tables_dir))
