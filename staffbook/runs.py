@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffbook.plans import analytics, hierarchy, jobs, quality, reports, text_reports
+from staffbook.plans import analytics, hierarchy, incremental, jobs, quality, reports, text_reports
 from staffbook.functions.fields import has_manager
 from staffbook.operators import joins
 from staffbook.session import scratch_path
@@ -293,3 +293,20 @@ def manager_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subtree_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy.subtree_payroll(tables.staff(spark, tables_dir))
+
+
+# --- stored tables kept up to date ------------------------------------------------
+
+
+def current_staff_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every export file, in arrival order, into a new current-staff store."""
+    store = scratch_path(spark, "current-staff")
+    return incremental.current_staff_upsert(spark, tables.emp_lines(spark, tables_dir), store)
+
+
+def incremental_dept_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add every export file, in arrival order, to a new store of department totals."""
+    store = scratch_path(spark, "dept-totals")
+    return incremental.incremental_dept_totals(
+        spark, tables.emp_lines(spark, tables_dir), tables.dept_lines(spark, tables_dir), store
+    )
