@@ -17,7 +17,6 @@ from staffbook.functions.fields import has_manager
 # bytes at most, so this keeps a broadcast well under 100 MB.
 MAX_BROADCAST_ROWS = 200_000
 
-
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
@@ -29,13 +28,30 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return df
 
 
-def join_dept(emp: DataFrame, lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_bounded(df: DataFrame, bound: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when ``bound``, which has at least as many rows, is small.
+
+    For a table derived from a small one (per-name figures have at most one
+    row per department row) this checks the small table instead of running
+    the derivation twice.
+    """
+    if bound.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def join_dept(
+    emp: DataFrame, lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None
+) -> DataFrame:
     """Inner join of employees to a lookup unique on ``deptno``, adding ``dname``.
 
     Employees of unknown departments and departments without employees give
-    nothing; no employee row is multiplied.
+    nothing; no employee row is multiplied. ``bound`` is a table with at
+    least as many rows as the lookup (the lookup file's lines) whose size is
+    cheaper to check than the lookup's.
     """
-    small = broadcast_if_small(lookup.select("deptno", "dname"), max_rows)
+    small = lookup.select("deptno", "dname")
+    small = broadcast_if_small(small, max_rows) if bound is None else broadcast_bounded(small, bound, max_rows)
     return emp.join(small, "deptno", "inner")
 
 

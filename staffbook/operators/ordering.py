@@ -15,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The unique row id that breaks ties in a splittable sort.
+TIE = "_tie"
+
 
 def _offsets(tagged: DataFrame) -> DataFrame:
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_key").alias("_key"))
@@ -56,8 +59,22 @@ def with_position(
     part files whose name order is the global order.
     """
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    return number_in_partition_order(ranged, name)
+    ranged = splittable_sort(df, order, parts)
+    return number_in_partition_order(ranged, name).drop(TIE)
+
+
+def splittable_sort(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None) -> DataFrame:
+    """Range-partition and sort by ``order``, splitting runs of equal keys.
+
+    Rows equal on ``order`` are interchangeable, so a unique row id is added
+    as the last sort key: the range partitioner can then cut a run of equal
+    keys (a value shared by a third of all rows) across many partitions
+    instead of sending it to one task. The id column ``_tie`` is kept.
+    """
+    tagged = df.withColumn(TIE, F.monotonically_increasing_id())
+    full = [*order, F.col(TIE)]
+    ranged = tagged.repartitionByRange(num_partitions, *full) if num_partitions else tagged.repartitionByRange(*full)
+    return ranged.sortWithinPartitions(*full)
 
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int, name: str = "rank") -> DataFrame:

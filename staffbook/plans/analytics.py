@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staffbook.functions.fields import has_manager
 from staffbook.operators import aggregates as agg
-from staffbook.operators.joins import broadcast_if_small, join_dept
+from staffbook.operators.joins import broadcast_bounded, broadcast_if_small, join_dept
 from staffbook.plans.reports import salary_order
 
 DECILES = 9
@@ -175,7 +175,8 @@ def above_dept_average(staff: DataFrame, departments: DataFrame) -> DataFrame:
     """Rows paid strictly more than the truncated mean of their department name."""
     joined = _joined(staff, departments, "empno", "ename", "sal")
     means = agg.with_truncated_avg(agg.salary_totals(joined.select("dname", "sal"), ["dname"]))
-    means = broadcast_if_small(means.select("dname", "avg_sal"))
+    # One row per department name: no more rows than the department table.
+    means = broadcast_bounded(means.select("dname", "avg_sal"), departments)
     return (
         joined.join(means, "dname")
         .where(F.col("sal") > F.col("avg_sal"))

@@ -137,7 +137,7 @@ def combine_dept_totals(dept_lines: DataFrame):
 
     def combine(stored: DataFrame | None, new_lines: DataFrame) -> DataFrame:
         raw = raw_emp(new_lines).select("deptno", "sal_text")
-        joined = join_dept(raw, lookup).select("dname", salary().alias("sal"))
+        joined = join_dept(raw, lookup, bound=dept_lines).select("dname", salary().alias("sal"))
         fresh = agg.salary_totals(joined, ["dname"])
         if stored is None:
             return fresh

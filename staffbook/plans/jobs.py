@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffbook.functions import render
+from staffbook.operators.ordering import splittable_sort
 from staffbook.plans import text_reports as tr
 from staffbook.sinks.reports import guard_output, write_lines
 from staffbook.sources.text import read_dept_text, read_emp_text
@@ -47,7 +48,8 @@ def rendered(report: str, result: DataFrame) -> DataFrame:
     if report == "paid_above_manager":
         return result.orderBy("ename", "sal").select(render.name_salary_line().alias("line"))
     if report == "salary_sort":
-        return result.orderBy("sal", "ename").select(render.name_salary_line().alias("line"))
+        ordered = splittable_sort(result.select("ename", "sal"), [F.col("sal"), F.col("ename")])
+        return ordered.select(render.name_salary_line().alias("line"))
     if report == "top_salaries":
         return result.orderBy("rank").select(render.name_salary_line().alias("line"))
     raise ValueError(f"unknown report {report!r}")

@@ -28,7 +28,7 @@ from staffbook.sources.employees import manager, raw_emp, require_full_line, sal
 
 def _joined(lines: DataFrame, dept_lines: DataFrame, *cols: str) -> DataFrame:
     raw = raw_emp(lines).select(require_full_line(F.col("deptno"), "deptno").alias("deptno"), *cols)
-    return join_dept(raw, dept_lookup(dept_lines))
+    return join_dept(raw, dept_lookup(dept_lines), bound=dept_lines)
 
 
 def dept_salary_sum(lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
