@@ -69,7 +69,8 @@ def levels_from_tops(staff: DataFrame) -> DataFrame:
         level = _settle(level)
         if level.isEmpty():
             return reached
-        reached = _settle(reached.unionByName(level))
+        # The union of settled levels; each level is read from its checkpoint.
+        reached = reached.unionByName(level)
         frontier = level
 
 
@@ -91,5 +92,5 @@ def reachability(staff: DataFrame) -> DataFrame:
         level = _settle(level)
         if level.isEmpty():
             return reached
-        reached = _settle(reached.unionByName(level))
+        reached = reached.unionByName(level)
         frontier = level

@@ -61,12 +61,16 @@ def stored_table(spark: SparkSession, store_dir: str) -> DataFrame | None:
     return spark.read.parquet(f"{store_dir}/tables/v={version}") if version else None
 
 
+# File names listed per scan of the input; each scan lists the next pending
+# files in arrival order, so the driver never holds more names than this.
+LIST_AHEAD = 1000
+
+
 def _pending_files(spark: SparkSession, lines: DataFrame, store_dir: str, limit: int) -> list[str]:
     files = lines.groupBy("file_name").agg(F.max("file_time").alias("file_time"))
     done = merged_files(spark, store_dir)
     if done is not None:
         files = files.join(done.select("file_name"), "file_name", "left_anti")
-    # At most ``limit`` names reach the driver per step.
     return [r.file_name for r in files.orderBy("file_time", "file_name").limit(limit).collect()]
 
 
@@ -84,16 +88,20 @@ def merge_files(
     """
     if files_per_merge < 1:
         raise ValueError("files_per_merge must be >= 1")
+    version = committed_version(spark, store_dir)
     while True:
-        names = _pending_files(spark, lines, store_dir, files_per_merge)
-        if not names:
-            return stored_table(spark, store_dir)
-        version = committed_version(spark, store_dir) + 1
-        batch = lines.where(F.col("file_name").isin(names))
-        combine(stored_table(spark, store_dir), batch).write.mode("overwrite").parquet(f"{store_dir}/tables/v={version}")
-        spark.createDataFrame([(n,) for n in names], "file_name string").write.mode("overwrite").parquet(
-            f"{store_dir}/files/v={version}"
-        )
+        pending = _pending_files(spark, lines, store_dir, max(files_per_merge, LIST_AHEAD))
+        if not pending:
+            return spark.read.parquet(f"{store_dir}/tables/v={version}") if version else None
+        for start in range(0, len(pending), files_per_merge):
+            names = pending[start : start + files_per_merge]
+            stored = spark.read.parquet(f"{store_dir}/tables/v={version}") if version else None
+            version += 1
+            batch = lines.where(F.col("file_name").isin(names))
+            combine(stored, batch).write.mode("overwrite").parquet(f"{store_dir}/tables/v={version}")
+            spark.createDataFrame([(n,) for n in names], "file_name string").write.mode("overwrite").parquet(
+                f"{store_dir}/files/v={version}"
+            )
 
 
 # --- current staff ---------------------------------------------------------------
