@@ -6,19 +6,23 @@ followed). Ids are compared byte-exact. An employee may have several rows
 and therefore several links; every link counts.
 
 Walks proceed level by level: each level is a join of the current frontier
-with the links, an anti-join against what was already reached, and a
-reliable checkpoint into the session's checkpoint directory, which cuts the
-lineage so neither plans nor recovery grow with the depth of the graph. A
-walk ends when a level adds nothing, so it takes as many levels as the
-longest shortest path; no level count is capped.
+with the links and an anti-join against what was already reached, written
+as a Parquet table in a folder under the session's checkpoint directory and
+read back. That cuts the lineage, so neither plans nor recovery after a lost
+executor grow with the depth of the graph. A walk ends when a level adds
+nothing, so it takes as many levels as the longest shortest path; no level
+count is capped.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffbook.functions.fields import has_manager
+from staffbook.session import scratch_path
 
 
 def employee_ids(staff: DataFrame) -> DataFrame:
@@ -38,9 +42,18 @@ def top_ids(staff: DataFrame) -> DataFrame:
     return flags.where(F.col("_named") == 0).select("empno")
 
 
-def _settle(df: DataFrame) -> DataFrame:
-    """Materialize one level and cut its lineage."""
-    return df.checkpoint(eager=True)
+class _Settler:
+    """Writes each step of one walk to its own Parquet table and reads it back."""
+
+    def __init__(self, df: DataFrame, label: str):
+        self.spark = df.sparkSession
+        self.root = scratch_path(self.spark, label)
+        self.counter = itertools.count()
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/step={next(self.counter)}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def levels_from_tops(staff: DataFrame) -> DataFrame:
@@ -51,6 +64,7 @@ def levels_from_tops(staff: DataFrame) -> DataFrame:
     equally short chains it is the smallest element by element, which is
     the one through the smallest eligible direct manager.
     """
+    _settle = _Settler(staff, "levels")
     links = _settle(manager_links(staff))
     frontier = _settle(
         top_ids(staff).select("empno", F.lit(0).alias("depth"), F.array().cast("array<string>").alias("chain"))
@@ -81,6 +95,7 @@ def reachability(staff: DataFrame) -> DataFrame:
     return to itself. Pairs are found breadth-first, so the first level that
     finds a pair gives its shortest distance.
     """
+    _settle = _Settler(staff, "reach")
     links = _settle(manager_links(staff))
     frontier = _settle(links.select(F.col("src").alias("node"), F.col("dst").alias("anc"), F.lit(1).alias("hops")))
     reached = frontier
