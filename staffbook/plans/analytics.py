@@ -166,7 +166,8 @@ def top_salaries_per_dept(staff: DataFrame, departments: DataFrame, n: int = 3)
     the shuffle, so each task sends at most n rows per department.
     """
     joined = _joined(staff, departments, "empno", "ename", "sal")
-    order = Window.partitionBy("dname").orderBy(*salary_order(descending=True))
+    # Rows equal in salary and name may come in any order; the id pins one.
+    order = Window.partitionBy("dname").orderBy(*salary_order(descending=True), F.col("empno").asc())
     ranked = joined.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= n).select("dname", F.col("rank").cast("int").alias("rank"), "empno", "ename", "sal")
 

@@ -15,7 +15,7 @@ from tests.compare import assert_same_bag, duck
 DATASETS = ("sf0.01", "odd")
 
 # Columns whose value is left open among tied rows, so they are not compared.
-OPEN_COLUMNS = {"top_salaries_per_dept": ["empno"]}
+OPEN_COLUMNS = {}
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
