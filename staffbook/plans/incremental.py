@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffbook.operators import aggregates as agg
-from staffbook.operators.joins import join_dept
+from staffbook.operators.joins import broadcast_bounded, join_dept
 from staffbook.plans.quality import arrival_key
 from staffbook.sources.departments import dept_lookup
 from staffbook.sources.employees import manager, raw_emp, salary
@@ -115,12 +115,25 @@ def _latest_per_empno(rows: DataFrame) -> DataFrame:
 
 
 def combine_current_staff(stored: DataFrame | None, new_lines: DataFrame) -> DataFrame:
-    """The latest line per employee id over the stored rows and the new lines."""
+    """The latest line per employee id over the stored rows and the new lines.
+
+    Only ids named in the new lines can change. Stored rows of other ids are
+    kept as they are; when the set of new ids passes the broadcast size
+    check this is a map-only anti-join, so a step costs one pass over the
+    stored table instead of a shuffle of it.
+    """
     parsed = raw_emp(new_lines, keep=["file_name", "line_no", "file_time"]).select(
         "empno", "ename", manager().alias("mgr"), salary().alias("sal"), "deptno", "file_name", "line_no", "file_time"
     )
-    rows = parsed if stored is None else stored.select(*parsed.columns).unionByName(parsed)
-    return _latest_per_empno(rows)
+    fresh = _latest_per_empno(parsed)
+    if stored is None:
+        return fresh
+    stored = stored.select(*fresh.columns)
+    # There are no more touched ids than new lines, which are cheaper to count.
+    touched = broadcast_bounded(fresh.select("empno"), new_lines)
+    kept = stored.join(touched, "empno", "left_anti")
+    contested = stored.join(touched, "empno", "left_semi").unionByName(fresh)
+    return kept.unionByName(_latest_per_empno(contested).select(*fresh.columns))
 
 
 def current_staff_upsert(
