@@ -27,6 +27,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("emp_paths", nargs="+", help="employee export files, folders or globs")
     parser.add_argument("--out", required=True, help="output folder (replaced)")
     parser.add_argument("--dept", help="department lookup file (department reports)")
+    parser.add_argument("--single-file", action="store_true", help="write exactly one data file")
     args = parser.parse_args(argv)
     if args.report in NEEDS_LOOKUP and not args.dept:
         parser.error(f"{args.report} needs --dept")
@@ -37,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName(f"staffbook-{args.report}").getOrCreate()
     dept = args.dept if args.report in NEEDS_LOOKUP else None
-    jobs.run_report(spark, args.report, args.emp_paths, args.out, dept)
+    jobs.run_report(spark, args.report, args.emp_paths, args.out, dept, single_file=args.single_file)
     return 0
 
 

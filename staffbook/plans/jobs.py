@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from staffbook.functions import render
 from staffbook.operators.ordering import splittable_sort
 from staffbook.plans import text_reports as tr
-from staffbook.sinks.reports import guard_output, write_lines
+from staffbook.sinks.reports import guard_output, write_lines, write_single_file
 from staffbook.sources.text import read_dept_text, read_emp_text
 
 REPORTS = (
@@ -96,15 +96,25 @@ def run_report(
     emp_paths: str | Sequence[str],
     out_dir: str,
     dept_path: str | None = None,
+    single_file: bool = False,
 ) -> DataFrame:
-    """Run one report job from files and write its folder; returns the result rows."""
+    """Run one report job from files and write its folder; returns the result rows.
+
+    With ``single_file`` the folder holds exactly one data file whose line
+    order is the report order (one writer task); otherwise the lines are
+    spread over part files whose name order is the report order.
+    """
     inputs = _paths(emp_paths) + ([dept_path] if dept_path else [])
     guard_output(out_dir, inputs)
     lines = read_emp_text(spark, emp_paths)
     dept_lines = read_dept_text(spark, dept_path) if dept_path else None
     if report in REPORTS[:3] and dept_lines is None:
         raise ValueError(f"{report} needs the department lookup file")
-    write_lines(rendered(report, _for_rendering(report, lines, dept_lines)), out_dir, inputs=inputs)
+    text = rendered(report, _for_rendering(report, lines, dept_lines))
+    if single_file:
+        write_single_file(text, out_dir, inputs=inputs)
+    else:
+        write_lines(text, out_dir, inputs=inputs)
     return compute(report, lines, dept_lines)
 
 
