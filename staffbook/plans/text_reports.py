@@ -26,8 +26,18 @@ from staffbook.sources.departments import dept_lookup
 from staffbook.sources.employees import manager, raw_emp, require_full_line, salary
 
 
+def dept_key(deptno: str = "deptno") -> F.Column:
+    """The join key of a raw line: its eighth field, failing on a shorter line.
+
+    The field always exists once the length check passes; the coalesce only
+    tells the optimizer the key is never NULL, so no separate not-null filter
+    (which would split every line a second time) is added before the join.
+    """
+    return F.coalesce(require_full_line(F.col(deptno), "deptno"), F.lit(""))
+
+
 def _joined(lines: DataFrame, dept_lines: DataFrame, *cols: str) -> DataFrame:
-    raw = raw_emp(lines).select(require_full_line(F.col("deptno"), "deptno").alias("deptno"), *cols)
+    raw = raw_emp(lines).select(dept_key().alias("deptno"), *cols)
     return join_dept(raw, dept_lookup(dept_lines), bound=dept_lines)
 
 
