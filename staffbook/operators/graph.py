@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffbook.functions.fields import has_manager
+from staffbook.operators.joins import broadcast_if_small
 from staffbook.session import scratch_path
 
 
@@ -73,7 +74,10 @@ def levels_from_tops(staff: DataFrame) -> DataFrame:
     depth = 0
     while True:
         depth += 1
-        step = links.join(frontier.select(F.col("empno").alias("dst"), F.col("chain").alias("_up")), "dst")
+        # Upper levels are small: after a size check (a count of the settled
+        # level) they are broadcast and the links are joined without a shuffle.
+        upper = broadcast_if_small(frontier.select(F.col("empno").alias("dst"), F.col("chain").alias("_up")))
+        step = links.join(upper, "dst")
         best = step.groupBy("src").agg(F.min(F.struct(F.col("dst"), F.col("_up"))).alias("_via"))
         level = best.select(
             F.col("src").alias("empno"),
