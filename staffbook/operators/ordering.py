@@ -4,8 +4,11 @@
 are range-partitioned on the sort key and sorted within each partition; a
 second, tiny aggregate counts the rows of each partition, and the running
 sum of those counts (one row per partition) gives every partition its
-offset. Both branches read the same range exchange, which Spark reuses, so
-partition boundaries agree. No step gathers the data in one task.
+offset. Both branches plan the same range exchange over the same input: its
+boundaries come from seeded sampling, and a unique row id is the last sort
+key, so both branches see the same rows in the same partitions in the same
+order (Spark also reuses the exchange when it can). No step gathers the
+data in one task.
 """
 
 from __future__ import annotations
