@@ -59,3 +59,11 @@ def test_no_python_in_plans(spark, tables_dir, name):
     plan = _plan(getattr(runs, name)(spark, tables_dir))
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan
+
+
+def test_positions_reuse_the_range_exchange(spark, tables_dir):
+    df = runs.staff_salary_sort(spark, tables_dir)
+    df.collect()
+    plan = _plan(df)
+    assert "isFinalPlan=true" in plan
+    assert "ReusedExchange" in plan
