@@ -67,12 +67,36 @@ def unknown_dept(emp: DataFrame, depts: DataFrame, max_rows: int = MAX_BROADCAST
     return emp.join(ids, "deptno", "left_anti")
 
 
-def manager_salaries(emp: DataFrame) -> DataFrame:
-    """The largest salary per employee id: (empno, mgr_sal).
+def role_maxima(emp: DataFrame) -> DataFrame:
+    """Both maxima the manager check compares, from one pass over ``emp``.
 
-    Partial aggregation collapses repeated ids before the shuffle.
+    Each row yields a manager-role row (role 'M', id = empno) and, when it
+    names a manager, a report-role row (role 'R', id = mgr, ename); one
+    partially aggregated group-by keeps the top salary of each
+    (role, id, ename). A stream keeps this one aggregate as its state.
     """
-    return emp.groupBy("empno").agg(F.max("sal").alias("mgr_sal"))
+    roles = F.explode(
+        F.array(
+            F.struct(F.lit("M").alias("role"), F.col("empno").alias("id"), F.lit("").alias("ename")),
+            F.when(
+                has_manager("mgr"),
+                F.struct(F.lit("R").alias("role"), F.col("mgr").alias("id"), F.col("ename").alias("ename")),
+            ),
+        )
+    )
+    tagged = emp.select(roles.alias("k"), "sal").where(F.col("k").isNotNull())
+    return tagged.groupBy(F.col("k.role").alias("role"), F.col("k.id").alias("id"), F.col("k.ename").alias("ename")).agg(
+        F.max("sal").alias("sal")
+    )
+
+
+def pair_with_managers(maxima: DataFrame) -> DataFrame:
+    """(mgr, ename, sal, mgr_sal) from ``role_maxima``; an unknown manager earns 0."""
+    reports = maxima.where(F.col("role") == "R").select(F.col("id").alias("mgr"), "ename", "sal")
+    managers = maxima.where(F.col("role") == "M").select(F.col("id").alias("mgr"), F.col("sal").alias("mgr_sal"))
+    return reports.join(managers, "mgr", "left").select(
+        "mgr", "ename", "sal", F.coalesce("mgr_sal", F.lit(0).cast("long")).alias("mgr_sal")
+    )
 
 
 def dedupe_reports(emp: DataFrame) -> DataFrame:
@@ -84,11 +108,21 @@ def dedupe_reports(emp: DataFrame) -> DataFrame:
     )
 
 
+def manager_salaries(emp: DataFrame) -> DataFrame:
+    """The largest salary per employee id: (empno, mgr_sal).
+
+    Partial aggregation collapses repeated ids before the shuffle.
+    """
+    return emp.groupBy("empno").agg(F.max("sal").alias("mgr_sal"))
+
+
 def join_manager(emp: DataFrame) -> DataFrame:
     """Pair each (mgr, ename) report group with its manager's salary.
 
     Left outer join on ``mgr = empno``: a manager id that matches no employee
-    counts as salary 0. Columns: mgr, ename, sal, mgr_sal.
+    counts as salary 0. Columns: mgr, ename, sal, mgr_sal. The two sides are
+    separate partial aggregates of ``emp`` (Spark reads it once per side);
+    a hot manager id is split by adaptive skew handling in the join.
     """
     reports = dedupe_reports(emp)
     managers = manager_salaries(emp).withColumnRenamed("empno", "mgr")
