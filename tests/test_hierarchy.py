@@ -4,6 +4,8 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from staffbook.plans import hierarchy
 from tests.brute_graph import answers
@@ -43,3 +45,22 @@ def test_tables(spark, data_root, dataset):
     for name in QUERIES:
         ok, a, b = same_bag(getattr(hierarchy, name)(staff).collect(), expected[name])
         assert ok, (name, [r for r in a if r not in b][:5], [r for r in b if r not in a][:5])
+
+
+# Made-up ids drawn from a small pool so that loops, repeats and dead ends occur.
+POOL = [str(i) for i in range(1, 9)] + ["01"]
+row = st.tuples(
+    st.sampled_from(POOL),
+    st.one_of(st.none(), st.sampled_from(["", " ", "\t", "99"] + POOL)),
+    st.integers(-5, 50),
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(row, min_size=1, max_size=14))
+def test_random_graphs(spark, rows):
+    staff = _staff(spark, rows)
+    expected = answers(rows)
+    for name in QUERIES:
+        ok, a, b = same_bag(getattr(hierarchy, name)(staff).collect(), expected[name])
+        assert ok, (name, rows, a, b)
