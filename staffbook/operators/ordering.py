@@ -91,3 +91,41 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, name: str = "rank") ->
     best = df.orderBy(*order).limit(n)
     # The window runs over at most n rows.
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def running_counts(counts: DataFrame, group: str, order: str, count: str = "n", num_partitions: int | None = None) -> DataFrame:
+    """Per (group, order) row: the running total of ``count`` within its group.
+
+    ``counts`` has one row per (group, order) value. Adds ``upto`` (the sum
+    of ``count`` over rows of the group with an order value at most this
+    one) and ``group_total``. The rows are range-partitioned on
+    (group, order), so a group larger than one task is split over several
+    partitions: running sums are taken inside each (partition, group)
+    segment and each segment is offset by the totals of the group's earlier
+    segments, a table with one row per (partition, group).
+    """
+    parts = num_partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        counts.repartitionByRange(parts, F.col(group), F.col(order))
+        .sortWithinPartitions(group, order)
+        .withColumn("_part", F.spark_partition_id())
+    )
+    segment = Window.partitionBy("_part", group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum(count).over(segment))
+    # Counts are positive, so a segment's largest running sum is its total;
+    # taking it from ``local`` reuses that partitioning instead of a new one.
+    totals = local.groupBy("_part", group).agg(F.max("_local").alias("_seg"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part",
+        group,
+        F.coalesce(F.sum("_seg").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_seg").over(Window.partitionBy(group)).alias("group_total"),
+    )
+    # One row per (partition, group): a group spans few partitions, so this
+    # is about partitions + groups rows.
+    return (
+        local.join(F.broadcast(offsets), ["_part", group])
+        .withColumn("upto", (F.col("_offset") + F.col("_local")).cast("long"))
+        .drop("_part", "_local", "_offset")
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from staffbook.functions.fields import has_manager
 from staffbook.operators import aggregates as agg
 from staffbook.operators.joins import broadcast_bounded, broadcast_if_small, join_dept
+from staffbook.operators.ordering import running_counts
 from staffbook.plans.reports import salary_order
 
 DECILES = 9
@@ -112,18 +113,14 @@ def hires_per_year(staff: DataFrame, departments: DataFrame) -> DataFrame:
 def _salary_counts(joined: DataFrame) -> DataFrame:
     """Rows per (dname, sal) with the department's row count and running counts.
 
-    The window runs over distinct salaries of a department, not its rows:
-    the rows are counted per (dname, sal) first, with partial aggregation.
+    Rows are counted per (dname, sal) first, with partial aggregation; the
+    running counts are then taken over range-partitioned (dname, sal) pairs,
+    so even a department with more distinct salaries than one task can hold
+    is split across tasks.
     """
     counts = joined.groupBy("dname", "sal").agg(F.count(F.lit(1)).alias("n"))
-    by_dept = Window.partitionBy("dname")
-    ascending = by_dept.orderBy("sal").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.select(
-        "dname",
-        "sal",
-        "n",
-        F.sum("n").over(by_dept).alias("dept_rows"),
-        F.sum("n").over(ascending).alias("upto"),
+    return running_counts(counts, "dname", "sal").select(
+        "dname", "sal", "n", F.col("group_total").alias("dept_rows"), "upto"
     )
 
 

@@ -76,3 +76,18 @@ def test_unfinished_step_is_redone(spark, data_root, scratch):
 def test_store_rejects_bad_step_size(spark, data_root, scratch):
     with pytest.raises(ValueError):
         incremental.current_staff_upsert(spark, _lines(spark, data_root), f"{scratch}/s", files_per_merge=0)
+
+
+def test_running_counts_across_partitions(spark):
+    from staffbook.operators.ordering import running_counts
+
+    # One big made-up group of 300 values spread over 11 partitions, plus small ones.
+    rows = [("big", v, (v % 5) + 1) for v in range(300)] + [("a", 1, 2), ("a", 5, 3), ("z", -4, 1)]
+    counts = spark.createDataFrame(rows, "g string, v long, n long")
+    got = {(r.g, r.v): (r.upto, r.group_total) for r in running_counts(counts, "g", "v", num_partitions=11).collect()}
+    for g in {"big", "a", "z"}:
+        values = sorted((v, n) for gg, v, n in rows if gg == g)
+        total, running = sum(n for _, n in values), 0
+        for v, n in values:
+            running += n
+            assert got[(g, v)] == (running, total)
