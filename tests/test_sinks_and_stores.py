@@ -91,3 +91,20 @@ def test_running_counts_across_partitions(spark):
         for v, n in values:
             running += n
             assert got[(g, v)] == (running, total)
+
+
+def test_quarantine_holds_fatal_lines_only(spark, scratch):
+    from staffbook.plans.quality import validate_emp_lines
+    from staffbook.sinks.reports import read_lines
+
+    # Made-up lines: one clean, one short, one with a bad salary, one with a bad date.
+    lines = spark.createDataFrame(
+        [("f", 1, "1,A,X,,01-1月-90,10,,1"), ("f", 2, "2,B,X,,01-1月-90"), ("f", 3, "3,C,X,,01-1月-90,1.5,,1"),
+         ("f", 4, "4,D,X,,unknown,10,,1")],
+        "file_name string, line_no long, line string",
+    )
+    dept = spark.createDataFrame([(1, "1,CORE,OSLO")], "line_no long, line string")
+    problems = sorted(tuple(r) for r in validate_emp_lines(lines, dept, f"{scratch}/q").collect())
+    assert ("f", 2, "short_line") in problems and ("f", 3, "bad_salary") in problems and ("f", 4, "bad_date") in problems
+    assert not [p for p in problems if p[1] == 1]
+    assert sorted(r.line for r in read_lines(spark, f"{scratch}/q").collect()) == ["2,B,X,,01-1月-90", "3,C,X,,01-1月-90,1.5,,1"]
