@@ -26,11 +26,19 @@ def read_emp_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     Lines are decoded as UTF-8; nothing is trimmed, quoted or split here.
     """
     return spark.read.text(_as_list(paths)).select(
-        F.col("_metadata.file_path").alias("file_name"),
+        decoded_path(F.col("_metadata.file_path")).alias("file_name"),
         F.col("value").alias("line"),
     )
 
 
+def decoded_path(uri: F.Column) -> F.Column:
+    """A file URI with its percent-escapes decoded (``a%20b`` is ``a b``).
+
+    A '+' is literal in a path, so it is protected before decoding.
+    """
+    return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+
+
 def read_dept_text(spark: SparkSession, path: str) -> DataFrame:
     """Read the department lookup file as ``(line_no, line)``, numbered from 1.
 
