@@ -22,6 +22,12 @@ from pyspark.sql import functions as F
 TIE = "_tie"
 
 
+def shuffle_partitions(spark) -> int:
+    """The session's shuffle partition count, or the default parallelism when it is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", "")
+    return int(value) if value.isdigit() else spark.sparkContext.defaultParallelism
+
+
 def _offsets(tagged: DataFrame) -> DataFrame:
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_key").alias("_key"))
     before = Window.orderBy("_key", "_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -61,7 +67,7 @@ def with_position(
     The result stays range-partitioned and sorted, so writing it out gives
     part files whose name order is the global order.
     """
-    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or shuffle_partitions(df.sparkSession)
     ranged = splittable_sort(df, order, parts)
     return number_in_partition_order(ranged, name).drop(TIE)
 
@@ -104,7 +110,7 @@ def running_counts(counts: DataFrame, group: str, order: str, count: str = "n",
     segment and each segment is offset by the totals of the group's earlier
     segments, a table with one row per (partition, group).
     """
-    parts = num_partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or shuffle_partitions(counts.sparkSession)
     ranged = (
         counts.repartitionByRange(parts, F.col(group), F.col(order))
         .sortWithinPartitions(group, order)
