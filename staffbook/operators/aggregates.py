@@ -13,6 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def checked_sum(col: str | Column) -> Column:
+    """A 64-bit sum that raises on overflow whatever the session's ANSI setting.
+
+    ``try_sum`` gives NULL on overflow; the inputs here are never NULL, so a
+    NULL total can only mean an overflow.
+    """
+    total = F.try_sum(col)
+    return F.when(total.isNotNull(), total).otherwise(F.raise_error(F.lit("64-bit salary total overflows"))).cast("long")
+
+
 def truncated_div(numerator: str, denominator: str) -> Column:
     """Integer division truncated toward zero (-7 / 2 is -3)."""
     return F.expr(f"`{numerator}` div `{denominator}`")
@@ -25,7 +35,7 @@ def salary_totals(emp: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     return emp.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("headcount"),
-        F.sum("sal").cast("long").alias("total_sal"),
+        checked_sum("sal").alias("total_sal"),
     )
 
 

@@ -44,7 +44,7 @@ def dept_payroll_report(staff: DataFrame, departments: DataFrame) -> DataFrame:
     joined = _joined(staff, departments, "ename", "sal", "hiredate")
     grouped = joined.groupBy("dname").agg(
         F.count(F.lit(1)).alias("headcount"),
-        F.sum("sal").cast("long").alias("total_sal"),
+        agg.checked_sum("sal").alias("total_sal"),
         F.min("sal").alias("min_sal"),
         F.max("sal").alias("max_sal"),
         F.min(F.struct(F.col("hiredate").alias("d"), F.col("ename").alias("n"))).alias("_first"),
@@ -91,7 +91,7 @@ def salary_band_counts(staff: DataFrame, departments: DataFrame, width: int = BA
     joined = _joined(staff, departments, "sal")
     band = (F.col("sal") - F.pmod(F.col("sal"), F.lit(width))).cast("long")
     return joined.groupBy("dname", band.alias("band")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("sal").cast("long").alias("total_sal")
+        F.count(F.lit(1)).alias("rows"), agg.checked_sum("sal").alias("total_sal")
     )
 
 
@@ -102,7 +102,7 @@ def hires_per_year(staff: DataFrame, departments: DataFrame) -> DataFrame:
     """
     joined = _joined(staff, departments, "sal", "hiredate").where(F.col("hiredate").isNotNull())
     grouped = joined.groupBy("dname", F.year("hiredate").cast("int").alias("hire_year")).agg(
-        F.count(F.lit(1)).alias("hires"), F.sum("sal").cast("long").alias("_total")
+        F.count(F.lit(1)).alias("hires"), agg.checked_sum("sal").alias("_total")
     )
     return grouped.select("dname", "hire_year", "hires", agg.truncated_div("_total", "hires").cast("long").alias("avg_sal"))
 
@@ -280,7 +280,7 @@ def manager_team_summary(staff: DataFrame) -> DataFrame:
     teams = _reports(staff).groupBy("mgr").agg(
         F.count(F.lit(1)).alias("report_rows"),
         F.count_distinct("ename").alias("distinct_names"),
-        F.sum("sal").cast("long").alias("total_report_sal"),
+        agg.checked_sum("sal").alias("total_report_sal"),
         F.max("sal").alias("max_report_sal"),
     )
     ids = staff.select(F.col("empno").alias("mgr")).distinct().withColumn("known", F.lit(True))

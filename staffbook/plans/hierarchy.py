@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffbook.operators.aggregates import checked_sum
 from staffbook.operators.graph import employee_ids, levels_from_tops, manager_links, reachability
 
 
@@ -71,7 +72,7 @@ def subtree_payroll(staff: DataFrame) -> DataFrame:
     below = reachability(staff).where(F.col("node") != F.col("anc")).join(pay, "node")
     sums = below.groupBy(F.col("anc").alias("empno")).agg(
         F.count(F.lit(1)).alias("members"),
-        F.sum("sal").cast("long").alias("total_sal"),
+        checked_sum("sal").alias("total_sal"),
         F.max("sal").alias("max_sal"),
     )
     return _targets(staff).join(sums, "empno", "left").select(

@@ -164,7 +164,7 @@ def combine_dept_totals(dept_lines: DataFrame):
             return fresh
         both = stored.select("dname", "headcount", "total_sal").unionByName(fresh)
         return both.groupBy("dname").agg(
-            F.sum("headcount").cast("long").alias("headcount"), F.sum("total_sal").cast("long").alias("total_sal")
+            F.sum("headcount").cast("long").alias("headcount"), agg.checked_sum("total_sal").alias("total_sal")
         )
 
     return combine
