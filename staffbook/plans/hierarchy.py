@@ -66,7 +66,8 @@ def transitive_report_counts(staff: DataFrame) -> DataFrame:
 def subtree_payroll(staff: DataFrame) -> DataFrame:
     """Per id pointed to: members below it at any depth, their total and top salary.
 
-    An employee's salary is the largest over their rows.
+    An employee's salary is the largest over their rows. An id pointed to
+    only by itself has no members: total 0 and no top salary (NULL).
     """
     pay = staff.groupBy(F.col("empno").alias("node")).agg(F.max("sal").alias("sal"))
     below = reachability(staff).where(F.col("node") != F.col("anc")).join(pay, "node")
