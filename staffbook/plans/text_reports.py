@@ -15,7 +15,7 @@ Each report parses only the fields it reads, where it reads them:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffbook.functions.dates import DEFAULT_START_YEAR, parse_hire_date
@@ -26,7 +26,7 @@ from staffbook.sources.departments import dept_lookup
 from staffbook.sources.employees import manager, raw_emp, require_full_line, salary
 
 
-def dept_key(deptno: str = "deptno") -> F.Column:
+def dept_key(deptno: str = "deptno") -> Column:
     """The join key of a raw line: its eighth field, failing on a shorter line.
 
     The field always exists once the length check passes; the coalesce only

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -31,7 +31,7 @@ def read_emp_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
-def decoded_path(uri: F.Column) -> F.Column:
+def decoded_path(uri: Column) -> Column:
     """A file URI with its percent-escapes decoded (``a%20b`` is ``a b``).
 
     A '+' is literal in a path, so it is protected before decoding.
