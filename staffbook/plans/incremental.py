@@ -14,7 +14,8 @@ committer makes each folder appear whole or not at all. So:
 * re-running a step overwrites its uncommitted version folder.
 
 Layout under the store folder: ``tables/v=<n>/`` (the stored table) and
-``files/v=<n>/`` (file names merged by step n).
+``files/v=<n>/`` (file names merged by step n). One job at a time may merge
+into a store.
 """
 
 from __future__ import annotations
