@@ -3,6 +3,8 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staffbook.plans import incremental, text_reports
@@ -108,3 +110,50 @@ def test_quarantine_holds_fatal_lines_only(spark, scratch):
     assert ("f", 2, "short_line") in problems and ("f", 3, "bad_salary") in problems and ("f", 4, "bad_date") in problems
     assert not [p for p in problems if p[1] == 1]
     assert sorted(r.line for r in read_lines(spark, f"{scratch}/q").collect()) == ["2,B,X,,01-1月-90", "3,C,X,,01-1月-90,1.5,,1"]
+
+
+# Made-up export files: (file name, landing order) with a few lines each.
+FILE = st.tuples(st.sampled_from(["a.txt", "b.txt", "c.txt", "d.txt"]), st.integers(0, 3))
+EMP_LINE = st.builds(
+    lambda e, s, d: f"{e},N{e},JOB,,01-1月-90,{s},,{d}",
+    st.sampled_from(["1", "2", "01", "3"]), st.integers(-5, 100), st.sampled_from(["1", "2", "7"]),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(FILE, st.lists(EMP_LINE, min_size=1, max_size=4)), min_size=1, max_size=4), st.integers(1, 3), st.integers(0, 4))
+def test_stores_match_plain_python(spark, tmp_path_factory, files, per_step, first_run):
+    import datetime
+
+    rows, seen = [], set()
+    for (name, day), lines in files:
+        if name in seen:
+            continue
+        seen.add(name)
+        landed = datetime.datetime(2026, 1, 1) + datetime.timedelta(days=day)
+        rows += [(name, i + 1, line, landed) for i, line in enumerate(lines)]
+    lines_df = spark.createDataFrame(rows, "file_name string, line_no long, line string, file_time timestamp_ntz")
+    dept = spark.createDataFrame([(1, "1,CORE,X"), (2, "2,LAB,Y")], "line_no long, line string")
+    store = str(tmp_path_factory.mktemp("store"))
+    totals = str(tmp_path_factory.mktemp("totals"))
+    # A first, partial run sees only the files that landed first.
+    order = sorted({(r[3], r[0]) for r in rows})
+    early = [n for _, n in order[:first_run]]
+    incremental.current_staff_upsert(spark, lines_df.where(F.col("file_name").isin(early)), store, per_step)
+    incremental.incremental_dept_totals(spark, lines_df.where(F.col("file_name").isin(early)), dept, totals, per_step)
+    got = incremental.current_staff_upsert(spark, lines_df, store, per_step)
+    got_totals = incremental.incremental_dept_totals(spark, lines_df, dept, totals, per_step)
+
+    latest = {}
+    for name, no, line, landed in sorted(rows, key=lambda r: (r[3], r[0], r[1])):
+        f = line.split(",")
+        latest[f[0]] = (f[0], f[1], None, int(f[5]), f[7], name, no)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(latest.values())
+    sums = {}
+    for _, _, line, _ in rows:
+        f = line.split(",")
+        if f[7] in ("1", "2"):
+            name = {"1": "CORE", "2": "LAB"}[f[7]]
+            h, t = sums.get(name, (0, 0))
+            sums[name] = (h + 1, t + int(f[5]))
+    assert sorted(tuple(r) for r in got_totals.collect()) == sorted((k, h, t) for k, (h, t) in sums.items())
