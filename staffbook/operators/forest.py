@@ -1,0 +1,161 @@
+"""Everyone-below questions for management graphs with one manager per id.
+
+When every employee id has at most one followable link (its manager), the
+graph is a set of in-trees hanging from anchors: dead ends (tops and ids
+whose manager is unknown) or loops. Then "who is below X" needs no table of
+(employee, manager above) pairs:
+
+* loops are what is left after repeatedly dropping links from ids nobody
+  links to and links into ids that link nowhere; each loop is labelled with
+  its smallest id by pointer doubling (rounds: the log of the loop length);
+* every other id gets a level, its distance from its anchor, one join per
+  level going down from the anchors;
+* sums over the levels, from the deepest up, give each id the size, salary
+  total and top salary of the tree below it;
+* a loop member has below it the other members and the trees below every
+  member.
+
+Every round is one join or aggregate over the ids still in play, written as
+a Parquet table under the checkpoint directory to keep lineage flat. Work
+grows with headcount times depth; stored rows with headcount.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staffbook.operators.aggregates import checked_sum
+from staffbook.operators.graph import _Settler, employee_ids, manager_links
+from staffbook.operators.joins import broadcast_if_small
+
+
+def has_one_manager_per_id(staff: DataFrame) -> bool:
+    """True when no employee id links to two different managers."""
+    links = manager_links(staff)
+    return links.groupBy("src").count().where(F.col("count") > 1).limit(1).count() == 0
+
+
+def loop_members(links: DataFrame, settle) -> DataFrame:
+    """Ids on loops: (empno, label, loop_len), label being the loop's smallest id."""
+    alive = settle(links.select("src", "dst"))
+    size = alive.count()
+    while True:
+        linked_to = alive.select(F.col("dst").alias("src")).distinct()
+        linking = alive.select(F.col("src").alias("dst")).distinct()
+        kept = settle(alive.join(linked_to, "src", "left_semi").join(linking, "dst", "left_semi"))
+        kept_size = kept.count()
+        alive = kept
+        if kept_size == size:
+            break
+        size = kept_size
+    # label = smallest id within the next 2^k steps; jump = the id 2^k steps on.
+    state = settle(alive.select("src", F.col("dst").alias("jump"), F.least("src", "dst").alias("label")))
+    while True:
+        ahead = state.select(F.col("src").alias("jump"), F.col("jump").alias("_far"), F.col("label").alias("_lab"))
+        moved = settle(
+            state.join(ahead, "jump").select(
+                "src", F.col("_far").alias("jump"), F.least("label", "_lab").alias("label"), F.col("label").alias("_was")
+            )
+        )
+        if moved.where(F.col("label") != F.col("_was")).isEmpty():
+            break
+        state = moved.drop("_was")
+    labels = moved.select(F.col("src").alias("empno"), "label")
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("loop_len"))
+    return settle(labels.join(sizes, "label").select("empno", "label", "loop_len"))
+
+
+def _levels(staff: DataFrame, tree_links: DataFrame, loops: DataFrame, settle) -> list[DataFrame]:
+    """Ids by distance from their anchor; level 0 holds the anchors."""
+    linking = tree_links.select(F.col("src").alias("empno"))
+    dead_ends = employee_ids(staff).join(linking, "empno", "left_anti").join(loops.select("empno"), "empno", "left_anti")
+    frontier = settle(dead_ends.unionByName(loops.select("empno")))
+    levels, reached = [frontier], frontier
+    while True:
+        upper = broadcast_if_small(frontier.select(F.col("empno").alias("dst")))
+        level = settle(tree_links.join(upper, "dst").select(F.col("src").alias("empno")).join(reached, "empno", "left_anti"))
+        if level.isEmpty():
+            return levels
+        levels.append(level)
+        reached = reached.unionByName(level)
+        frontier = level
+
+
+def _tree_sums(levels: list[DataFrame], pay: DataFrame, parent_of: DataFrame, settle) -> DataFrame:
+    """Per id: (sal, n_below, t_below, m_below) of the tree below it, loops excluded."""
+    carried, sums = None, []
+    for level in reversed(levels):
+        rows = level.join(pay, "empno", "left")
+        if carried is None:
+            rows = rows.select("*", *[F.lit(None).cast("long").alias(c) for c in ("_n", "_t", "_m")])
+        else:
+            rows = rows.join(carried, "empno", "left")
+        rows = settle(
+            rows.select(
+                "empno",
+                "sal",
+                F.coalesce("_n", F.lit(0)).cast("long").alias("n_below"),
+                F.coalesce("_t", F.lit(0)).cast("long").alias("t_below"),
+                F.col("_m").alias("m_below"),
+            )
+        )
+        sums.append(rows)
+        # What this level hands to its managers one level up.
+        carried = settle(
+            rows.join(parent_of, "empno")
+            .groupBy(F.col("parent").alias("empno"))
+            .agg(
+                F.sum(F.col("n_below") + 1).cast("long").alias("_n"),
+                checked_sum(F.col("t_below") + F.col("sal")).alias("_t"),
+                F.max(F.greatest("m_below", "sal")).alias("_m"),
+            )
+        )
+    out = sums[0]
+    for more in sums[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def below_one_manager(staff: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Everyone below each linked-to id, and the loops, without a pairs table.
+
+    Returns ``(below, loops)``: below has (empno, members, total_sal,
+    max_sal) for every id some link points to; loops has (empno, cycle_len).
+    Requires ``has_one_manager_per_id(staff)``.
+    """
+    settle = _Settler(staff, "forest")
+    links = settle(manager_links(staff))
+    pay = settle(staff.groupBy("empno").agg(F.max("sal").alias("sal")))
+    loops = loop_members(links, settle)
+    tree_links = links.join(loops.select(F.col("empno").alias("src")), "src", "left_anti")
+    parent_of = tree_links.select(F.col("src").alias("empno"), F.col("dst").alias("parent"))
+    sums = _tree_sums(_levels(staff, tree_links, loops, settle), pay, parent_of, settle)
+
+    off_loop = sums.join(loops.select("empno"), "empno", "left_anti").select(
+        "empno", F.col("n_below").alias("members"), F.col("t_below").alias("total_sal"), F.col("m_below").alias("max_sal")
+    )
+    on_loop = sums.join(loops, "empno")
+    whole = on_loop.groupBy("label").agg(
+        F.sum(F.col("n_below") + 1).cast("long").alias("_n"),
+        checked_sum(F.col("t_below") + F.col("sal")).alias("_t"),
+        F.max("m_below").alias("_tree_max"),
+        F.max("sal").alias("_max1"),
+    )
+    ranked = on_loop.join(whole, "label")
+    # The top salary among the other members: the loop's top unless this member
+    # alone holds it, then the next lower one.
+    runner_up = ranked.groupBy("label").agg(
+        F.sum(F.when(F.col("sal") == F.col("_max1"), 1).otherwise(0)).alias("_ties"),
+        F.max(F.when(F.col("sal") < F.col("_max1"), F.col("sal"))).alias("_max2"),
+    )
+    others_max = F.when((F.col("sal") < F.col("_max1")) | (F.col("_ties") >= 2), F.col("_max1")).otherwise(F.col("_max2"))
+    members = ranked.join(runner_up, "label").select(
+        "empno",
+        (F.col("_n") - 1).cast("long").alias("members"),
+        (F.col("_t") - F.col("sal")).cast("long").alias("total_sal"),
+        F.greatest(F.col("_tree_max"), others_max).alias("max_sal"),
+    )
+    targets = links.select(F.col("dst").alias("empno")).distinct()
+    below = targets.join(off_loop.unionByName(members), "empno", "left")
+    return below, loops.select("empno", F.col("loop_len").cast("int").alias("cycle_len"))

@@ -92,18 +92,24 @@ def levels_from_tops(staff: DataFrame) -> DataFrame:
         frontier = level
 
 
-def reachability(staff: DataFrame) -> DataFrame:
+def reachability(staff: DataFrame, max_levels: int | None = None) -> DataFrame | None:
     """Every (node, anc) with anc reachable from node by one or more links.
 
     hops is the fewest links from node to anc; (x, x) appears when x can
     return to itself. Pairs are found breadth-first, so the first level that
-    finds a pair gives its shortest distance.
+    finds a pair gives its shortest distance. With ``max_levels`` the walk
+    gives up (returns None) once paths get longer than that, so a caller
+    with another exact route can take it before the pairs pile up.
     """
     _settle = _Settler(staff, "reach")
     links = _settle(manager_links(staff))
     frontier = _settle(links.select(F.col("src").alias("node"), F.col("dst").alias("anc"), F.lit(1).alias("hops")))
     reached = frontier
+    hops = 1
     while True:
+        hops += 1
+        if max_levels is not None and hops > max_levels:
+            return None
         step = frontier.join(links.withColumnRenamed("src", "anc"), "anc").select(
             "node", F.col("dst").alias("anc"), (F.col("hops") + 1).alias("hops")
         )

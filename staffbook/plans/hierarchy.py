@@ -2,9 +2,13 @@
 
 See ``operators.graph`` for how links, tops and walks are defined. The
 levels walk (one pass down from the tops) answers depth and chain
-questions; the reachability closure answers "everyone under X" and loop
-questions. The closure holds one row per (employee, manager above them), so
-it grows with headcount times depth.
+questions. "Everyone under X" and loop questions walk the reachability
+closure, one row per (employee, manager above them): about headcount times
+depth rows, cheap for the shallow organisations of real companies. When the
+walk passes ``DEEP_LEVELS`` links and every id has at most one followable
+manager, it stops and ``operators.forest`` answers instead with
+level-by-level tree sums and no pairs table, so a deep chain never grows
+the closure quadratically. Both routes are exact.
 """
 
 from __future__ import annotations
@@ -13,6 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffbook.operators.aggregates import checked_sum
+from staffbook.operators.forest import below_one_manager, has_one_manager_per_id
+
+# Beyond this many links the closure would hold too many pairs per employee;
+# graphs with one manager per id then switch to tree sums.
+DEEP_LEVELS = 32
 from staffbook.operators.graph import employee_ids, levels_from_tops, manager_links, reachability
 
 
@@ -33,9 +42,26 @@ def reporting_chain(staff: DataFrame) -> DataFrame:
     )
 
 
+def _closure(staff: DataFrame) -> DataFrame | None:
+    """The closure, or None when it gets deep on a one-manager-per-id graph.
+
+    The one-manager check runs only for deep graphs; a deep graph with
+    several managers for some id has no other exact route, so its walk
+    starts again without a bound.
+    """
+    pairs = reachability(staff, max_levels=DEEP_LEVELS)
+    if pairs is not None:
+        return pairs
+    if has_one_manager_per_id(staff):
+        return None
+    return reachability(staff)
+
+
 def manager_cycles(staff: DataFrame) -> DataFrame:
     """Employee ids that can return to themselves: (empno, cycle_len)."""
-    pairs = reachability(staff)
+    pairs = _closure(staff)
+    if pairs is None:
+        return below_one_manager(staff)[1]
     return pairs.where(F.col("node") == F.col("anc")).select(
         F.col("node").alias("empno"), F.col("hops").cast("int").alias("cycle_len")
     )
@@ -46,20 +72,32 @@ def _targets(staff: DataFrame) -> DataFrame:
     return manager_links(staff).select(F.col("dst").alias("empno")).distinct()
 
 
+def _below(staff: DataFrame, with_pay: bool = True) -> DataFrame:
+    """(empno, members[, total_sal, max_sal]) for every linked-to id."""
+    pairs = _closure(staff)
+    if pairs is None:
+        return below_one_manager(staff)[0]
+    below = pairs.where(F.col("node") != F.col("anc"))
+    if not with_pay:
+        counts = below.groupBy(F.col("anc").alias("empno")).agg(F.count(F.lit(1)).alias("members"))
+        return _targets(staff).join(counts, "empno", "left")
+    pay = staff.groupBy(F.col("empno").alias("node")).agg(F.max("sal").alias("sal"))
+    sums = below.join(pay, "node").groupBy(F.col("anc").alias("empno")).agg(
+        F.count(F.lit(1)).alias("members"),
+        checked_sum("sal").alias("total_sal"),
+        F.max("sal").alias("max_sal"),
+    )
+    return _targets(staff).join(sums, "empno", "left")
+
+
 def transitive_report_counts(staff: DataFrame) -> DataFrame:
     """Per id pointed to: distinct direct reports and everyone below, itself excluded."""
     links = manager_links(staff).where(F.col("src") != F.col("dst"))
     direct = links.groupBy(F.col("dst").alias("empno")).agg(F.count(F.lit(1)).alias("direct_reports"))
-    below = (
-        reachability(staff)
-        .where(F.col("node") != F.col("anc"))
-        .groupBy(F.col("anc").alias("empno"))
-        .agg(F.count(F.lit(1)).alias("reports_total"))
-    )
-    return _targets(staff).join(direct, "empno", "left").join(below, "empno", "left").select(
+    return _below(staff, with_pay=False).join(direct, "empno", "left").select(
         "empno",
         F.coalesce("direct_reports", F.lit(0)).cast("long").alias("direct_reports"),
-        F.coalesce("reports_total", F.lit(0)).cast("long").alias("reports_total"),
+        F.coalesce("members", F.lit(0)).cast("long").alias("reports_total"),
     )
 
 
@@ -69,14 +107,7 @@ def subtree_payroll(staff: DataFrame) -> DataFrame:
     An employee's salary is the largest over their rows. An id pointed to
     only by itself has no members: total 0 and no top salary (NULL).
     """
-    pay = staff.groupBy(F.col("empno").alias("node")).agg(F.max("sal").alias("sal"))
-    below = reachability(staff).where(F.col("node") != F.col("anc")).join(pay, "node")
-    sums = below.groupBy(F.col("anc").alias("empno")).agg(
-        F.count(F.lit(1)).alias("members"),
-        checked_sum("sal").alias("total_sal"),
-        F.max("sal").alias("max_sal"),
-    )
-    return _targets(staff).join(sums, "empno", "left").select(
+    return _below(staff).select(
         "empno",
         F.coalesce("members", F.lit(0)).cast("long").alias("members"),
         F.coalesce("total_sal", F.lit(0)).cast("long").alias("total_sal"),
