@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffbook.operators.aggregates import checked_sum
-from staffbook.operators.graph import _Settler, employee_ids, manager_links
+from staffbook.operators.graph import Settler, employee_ids, manager_links
 from staffbook.operators.joins import broadcast_if_small
 
 
@@ -124,7 +124,7 @@ def below_one_manager(staff: DataFrame) -> tuple[DataFrame, DataFrame]:
     max_sal) for every id some link points to; loops has (empno, cycle_len).
     Requires ``has_one_manager_per_id(staff)``.
     """
-    settle = _Settler(staff, "forest")
+    settle = Settler(staff, "forest")
     links = settle(manager_links(staff))
     pay = settle(staff.groupBy("empno").agg(F.max("sal").alias("sal")))
     loops = loop_members(links, settle)

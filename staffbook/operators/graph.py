@@ -43,7 +43,7 @@ def top_ids(staff: DataFrame) -> DataFrame:
     return flags.where(F.col("_named") == 0).select("empno")
 
 
-class _Settler:
+class Settler:
     """Writes each step of one walk to its own Parquet table and reads it back."""
 
     def __init__(self, df: DataFrame, label: str):
@@ -65,7 +65,7 @@ def levels_from_tops(staff: DataFrame) -> DataFrame:
     equally short chains it is the smallest element by element, which is
     the one through the smallest eligible direct manager.
     """
-    _settle = _Settler(staff, "levels")
+    _settle = Settler(staff, "levels")
     links = _settle(manager_links(staff))
     frontier = _settle(
         top_ids(staff).select("empno", F.lit(0).alias("depth"), F.array().cast("array<string>").alias("chain"))
@@ -92,7 +92,7 @@ def levels_from_tops(staff: DataFrame) -> DataFrame:
         frontier = level
 
 
-def reachability(staff: DataFrame, max_levels: int | None = None) -> DataFrame | None:
+def reachability(staff: DataFrame, max_levels: int | None = None, links: DataFrame | None = None) -> DataFrame | None:
     """Every (node, anc) with anc reachable from node by one or more links.
 
     hops is the fewest links from node to anc; (x, x) appears when x can
@@ -100,9 +100,10 @@ def reachability(staff: DataFrame, max_levels: int | None = None) -> DataFrame |
     finds a pair gives its shortest distance. With ``max_levels`` the walk
     gives up (returns None) once paths get longer than that, so a caller
     with another exact route can take it before the pairs pile up.
+    ``links`` may pass in an already computed ``manager_links(staff)``.
     """
-    _settle = _Settler(staff, "reach")
-    links = _settle(manager_links(staff))
+    _settle = Settler(staff, "reach")
+    links = _settle(manager_links(staff) if links is None else links)
     frontier = _settle(links.select(F.col("src").alias("node"), F.col("dst").alias("anc"), F.lit(1).alias("hops")))
     reached = frontier
     hops = 1

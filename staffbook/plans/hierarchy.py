@@ -22,7 +22,7 @@ from staffbook.operators.forest import below_one_manager, has_one_manager_per_id
 # Beyond this many links the closure would hold too many pairs per employee;
 # graphs with one manager per id then switch to tree sums.
 DEEP_LEVELS = 32
-from staffbook.operators.graph import employee_ids, levels_from_tops, manager_links, reachability
+from staffbook.operators.graph import Settler, employee_ids, levels_from_tops, manager_links, reachability
 
 
 def management_chain_depth(staff: DataFrame) -> DataFrame:
@@ -42,24 +42,24 @@ def reporting_chain(staff: DataFrame) -> DataFrame:
     )
 
 
-def _closure(staff: DataFrame) -> DataFrame | None:
+def _closure(staff: DataFrame, links: DataFrame | None = None) -> DataFrame | None:
     """The closure, or None when it gets deep on a one-manager-per-id graph.
 
     The one-manager check runs only for deep graphs; a deep graph with
     several managers for some id has no other exact route, so its walk
     starts again without a bound.
     """
-    pairs = reachability(staff, max_levels=DEEP_LEVELS)
+    pairs = reachability(staff, max_levels=DEEP_LEVELS, links=links)
     if pairs is not None:
         return pairs
     if has_one_manager_per_id(staff):
         return None
-    return reachability(staff)
+    return reachability(staff, links=links)
 
 
 def manager_cycles(staff: DataFrame) -> DataFrame:
     """Employee ids that can return to themselves: (empno, cycle_len)."""
-    pairs = _closure(staff)
+    pairs = _closure(staff, _links(staff))
     if pairs is None:
         return below_one_manager(staff)[1]
     return pairs.where(F.col("node") == F.col("anc")).select(
@@ -67,34 +67,36 @@ def manager_cycles(staff: DataFrame) -> DataFrame:
     )
 
 
-def _targets(staff: DataFrame) -> DataFrame:
-    """Ids that some followable link points to."""
-    return manager_links(staff).select(F.col("dst").alias("empno")).distinct()
+def _links(staff: DataFrame) -> DataFrame:
+    """The followable links, written once under the checkpoint directory and shared."""
+    return Settler(staff, "links")(manager_links(staff))
 
 
-def _below(staff: DataFrame, with_pay: bool = True) -> DataFrame:
+def _below(staff: DataFrame, links: DataFrame, with_pay: bool = True) -> DataFrame:
     """(empno, members[, total_sal, max_sal]) for every linked-to id."""
-    pairs = _closure(staff)
+    pairs = _closure(staff, links)
     if pairs is None:
         return below_one_manager(staff)[0]
+    targets = links.select(F.col("dst").alias("empno")).distinct()
     below = pairs.where(F.col("node") != F.col("anc"))
     if not with_pay:
         counts = below.groupBy(F.col("anc").alias("empno")).agg(F.count(F.lit(1)).alias("members"))
-        return _targets(staff).join(counts, "empno", "left")
+        return targets.join(counts, "empno", "left")
     pay = staff.groupBy(F.col("empno").alias("node")).agg(F.max("sal").alias("sal"))
     sums = below.join(pay, "node").groupBy(F.col("anc").alias("empno")).agg(
         F.count(F.lit(1)).alias("members"),
         checked_sum("sal").alias("total_sal"),
         F.max("sal").alias("max_sal"),
     )
-    return _targets(staff).join(sums, "empno", "left")
+    return targets.join(sums, "empno", "left")
 
 
 def transitive_report_counts(staff: DataFrame) -> DataFrame:
     """Per id pointed to: distinct direct reports and everyone below, itself excluded."""
-    links = manager_links(staff).where(F.col("src") != F.col("dst"))
-    direct = links.groupBy(F.col("dst").alias("empno")).agg(F.count(F.lit(1)).alias("direct_reports"))
-    return _below(staff, with_pay=False).join(direct, "empno", "left").select(
+    links = _links(staff)
+    others = links.where(F.col("src") != F.col("dst"))
+    direct = others.groupBy(F.col("dst").alias("empno")).agg(F.count(F.lit(1)).alias("direct_reports"))
+    return _below(staff, links, with_pay=False).join(direct, "empno", "left").select(
         "empno",
         F.coalesce("direct_reports", F.lit(0)).cast("long").alias("direct_reports"),
         F.coalesce("members", F.lit(0)).cast("long").alias("reports_total"),
@@ -107,7 +109,7 @@ def subtree_payroll(staff: DataFrame) -> DataFrame:
     An employee's salary is the largest over their rows. An id pointed to
     only by itself has no members: total 0 and no top salary (NULL).
     """
-    return _below(staff).select(
+    return _below(staff, _links(staff)).select(
         "empno",
         F.coalesce("members", F.lit(0)).cast("long").alias("members"),
         F.coalesce("total_sal", F.lit(0)).cast("long").alias("total_sal"),
