@@ -1,0 +1 @@
+"""The reports, analytics, checks, graph questions and incremental stores."""

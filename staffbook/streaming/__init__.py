@@ -1,0 +1 @@
+"""Reports kept current with Structured Streaming as export files arrive."""

@@ -22,3 +22,12 @@ def test_cli_requires_output_and_lookup():
         parse_args(["salary_sort", "emp.txt"])
     with pytest.raises(SystemExit):
         parse_args(["dept_salary_sum", "--out", "o", "emp.txt"])
+
+
+def test_cli_single_file(spark, scratch):
+    emp = write(scratch, "emp.txt", SAMPLE_EMP)
+    assert main(["salary_sort", "--single-file", "--out", f"{scratch}/out", emp]) == 0
+    parts = [f for f in os.listdir(f"{scratch}/out") if f.startswith("part-")]
+    assert len(parts) == 1
+    lines = open(f"{scratch}/out/{parts[0]}", encoding="utf-8").read().splitlines()
+    assert lines == SAMPLE_EXPECTED["salary_sort"]
