@@ -26,9 +26,13 @@ NON_BLANK_CHAR = r"[^\p{javaWhitespace}\p{Z}]"
 
 
 def split_fields(line: Column | str) -> Column:
-    """Split a line on commas after dropping its trailing empty fields."""
+    """Split a line on commas after dropping its trailing empty fields.
+
+    Trailing commas are trimmed as characters, not with a regular
+    expression, which keeps the per-line cost of every parse low.
+    """
     line = F.col(line) if isinstance(line, str) else line
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.split(F.rtrim(line, F.lit(",")), ",", -1)
 
 
 def field(fields: Column, pos: int) -> Column:
