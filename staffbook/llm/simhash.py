@@ -25,6 +25,7 @@ from staffbook.llm.shared import settle, whole_text
 SEED = 42
 MOST_BITS = 2
 BLOCK = 1 << 16
+PRINTS_PER_TASK = 20_000
 
 
 def fingerprint(text: str, shingle_words: int = 3) -> int:
@@ -91,7 +92,9 @@ def near_duplicate_groups(
     prints = settle(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     # Copies and equal fingerprints meet here once, pre-aggregated per task.
     distinct = settle(prints.groupBy("fingerprint").agg(F.min("id").alias("low_id")), "distinct-fingerprints")
-    groups = components(close_pairs(distinct.select("fingerprint")))
+    # Each fingerprint becomes 65 rows, so the small table is dealt out before it grows.
+    tasks = 1 + distinct.count() // PRINTS_PER_TASK
+    groups = components(close_pairs(distinct.select("fingerprint").repartition(tasks)))
     named = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "low_id", F.coalesce("component", "fingerprint").alias("component")
     )
