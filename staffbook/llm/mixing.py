@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staffbook.llm.shared import settle, whole_text, word_count
 
-ROWS_PER_BUCKET = 50_000
+ROWS_PER_BUCKET = 5_000
 
 
 def text_quality(text: Column) -> Column:
