@@ -1,14 +1,12 @@
 """Global ordering without funnelling rows through one task.
 
 ``with_position`` numbers the rows of a total order 1, 2, 3, ... . The rows
-are range-partitioned on the sort key and sorted within each partition; a
-second, tiny aggregate counts the rows of each partition, and the running
-sum of those counts (one row per partition) gives every partition its
-offset. Both branches plan the same range exchange over the same input: its
-boundaries come from seeded sampling, and a unique row id is the last sort
-key, so both branches see the same rows in the same partitions in the same
-order (Spark also reuses the exchange when it can). No step gathers the
-data in one task.
+are range-partitioned on the sort key, numbered within their partition and
+stored once; a second, tiny aggregate over the stored rows counts each
+partition, and the running sum of those counts (one row per partition) gives
+every partition its offset. Storing fixes which partition a row is in, so the
+result does not depend on the optimizer planning two reads alike. No step
+gathers the data in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffbook.session import stored
+
 # The unique row id that breaks ties in a splittable sort.
 TIE = "_tie"
 
@@ -35,25 +35,29 @@ def _offsets(tagged: DataFrame) -> DataFrame:
     return counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
 
 
+def _tagged(df: DataFrame, key: Column) -> DataFrame:
+    """Add each row's partition, its place within it and the partition's sort key."""
+    row = F.monotonically_increasing_id()
+    part = F.spark_partition_id()
+    return df.withColumns({"_part": part, "_place": row - F.shiftleft(part.cast("long"), 33), "_key": key})
+
+
+def _numbered(tagged: DataFrame, name: str) -> DataFrame:
+    return (
+        tagged.join(F.broadcast(_offsets(tagged)), "_part")
+        .withColumn(name, (F.col("_offset") + F.col("_place") + 1).cast("long"))
+        .drop("_part", "_place", "_offset", "_key")
+    )
+
+
 def number_in_partition_order(df: DataFrame, name: str = "position", partition_key: Column | None = None) -> DataFrame:
-    """Number rows 1.. partition by partition, row by row within a partition.
+    """Number the rows of files 1.. partition by partition, row by row within a partition.
 
     Partitions are taken in id order, or in order of the smallest
     ``partition_key`` they hold (for example a file block's start offset).
+    ``df`` must read its files without a shuffle.
     """
-    key = partition_key if partition_key is not None else F.lit(0)
-    tagged = (
-        df.withColumn("_part", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_key", key)
-    )
-    offsets = F.broadcast(_offsets(tagged))
-    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return (
-        tagged.join(offsets, "_part")
-        .withColumn(name, (F.col("_offset") + local + 1).cast("long"))
-        .drop("_part", "_mid", "_offset", "_key")
-    )
+    return _numbered(_tagged(df, partition_key if partition_key is not None else F.lit(0)), name)
 
 
 def with_position(
@@ -62,14 +66,14 @@ def with_position(
     name: str = "position",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Sort ``df`` globally by ``order`` and add a 1-based position column.
+    """Add each row's 1-based position in the global ``order``.
 
-    The result stays range-partitioned and sorted, so writing it out gives
-    part files whose name order is the global order.
+    Rows equal on ``order`` share its positions in any way. The rows themselves
+    come back in no particular order.
     """
     parts = num_partitions or shuffle_partitions(df.sparkSession)
-    ranged = splittable_sort(df, order, parts)
-    return number_in_partition_order(ranged, name).drop(TIE)
+    ranged = splittable_sort(df, order, parts).drop(TIE)
+    return _numbered(stored(_tagged(ranged, F.lit(0)), "ordered-rows"), name)
 
 
 def splittable_sort(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None) -> DataFrame:
@@ -111,10 +115,10 @@ def running_counts(counts: DataFrame, group: str, order: str, count: str = "n",
     segments, a table with one row per (partition, group).
     """
     parts = num_partitions or shuffle_partitions(counts.sparkSession)
-    ranged = (
-        counts.repartitionByRange(parts, F.col(group), F.col(order))
-        .sortWithinPartitions(group, order)
-        .withColumn("_part", F.spark_partition_id())
+    # Stored once, so that every later read finds a row in the same partition.
+    ranged = stored(
+        counts.repartitionByRange(parts, F.col(group), F.col(order)).withColumn("_part", F.spark_partition_id()),
+        "ranged-counts",
     )
     segment = Window.partitionBy("_part", group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum(count).over(segment))

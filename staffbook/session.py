@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for local runs; on a cluster these come from the deployment.
 LOCAL_CONF = {
@@ -57,3 +57,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint directory."""
     return f"{checkpoint_dir(spark).rstrip('/')}/staffbook-{label}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write df to a new scratch folder and read it back.
+
+    What follows then sees one fixed set of rows, however often it reads them and
+    whichever executors are lost meanwhile.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
