@@ -1,7 +1,7 @@
 """Whole report jobs: export files in, a report folder out.
 
-Each ``run_*`` function reads every employee path given (files, folders or
-globs, as one bag of lines), computes its report with ``text_reports``,
+``run_report`` reads every employee path given (files, folders or
+globs, as one bag of lines), computes a report with ``text_reports``,
 refuses an output folder that overlaps any input, replaces the output
 folder, and writes the report's lines in the report's order. It returns the
 result rows as a DataFrame.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffbook.functions import render
@@ -37,22 +37,30 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+# How each report writes a row, and the order of its lines.
+LINES = {
+    "dept_salary_sum": (render.salary_sum_line, ("dname",)),
+    "dept_salary_avg": (render.salary_avg_line, ("dname",)),
+    "dept_earliest_hire": (render.earliest_hire_line, ("dname",)),
+    "paid_above_manager": (render.name_salary_line, ("ename", "sal")),
+    "salary_sort": (render.name_salary_line, ("sal", "ename")),
+    "top_salaries": (render.name_salary_line, ("rank",)),
+}
+
+
+def line_and_order(report: str) -> tuple[Column, list[Column]]:
+    """The line of a result row and the columns that order the written report."""
+    if report not in LINES:
+        raise ValueError(f"unknown report {report!r}")
+    line, order = LINES[report]
+    return line(), [F.col(c) for c in order]
+
+
 def rendered(report: str, result: DataFrame) -> DataFrame:
     """One ``line`` per result row, in the order the report is written."""
-    if report == "dept_salary_sum":
-        return result.orderBy("dname").select(render.salary_sum_line().alias("line"))
-    if report == "dept_salary_avg":
-        return result.orderBy("dname").select(render.salary_avg_line().alias("line"))
-    if report == "dept_earliest_hire":
-        return result.orderBy("dname").select(render.earliest_hire_line().alias("line"))
-    if report == "paid_above_manager":
-        return result.orderBy("ename", "sal").select(render.name_salary_line().alias("line"))
-    if report == "salary_sort":
-        ordered = splittable_sort(result.select("ename", "sal"), [F.col("sal"), F.col("ename")])
-        return ordered.select(render.name_salary_line().alias("line"))
-    if report == "top_salaries":
-        return result.orderBy("rank").select(render.name_salary_line().alias("line"))
-    raise ValueError(f"unknown report {report!r}")
+    line, order = line_and_order(report)
+    ordered = splittable_sort(result, order) if report == "salary_sort" else result.orderBy(*order)
+    return ordered.select(line.alias("line"))
 
 
 def compute(report: str, lines: DataFrame, dept_lines: DataFrame | None = None) -> DataFrame:
@@ -80,12 +88,11 @@ def _for_rendering(report: str, lines: DataFrame, dept_lines: DataFrame | None)
 
 
 def report_lines(lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
-    """Every output line of the six reports: (report, line)."""
+    """Every output line of the six reports, in no particular order: (report, line)."""
     out = None
     for report in REPORTS:
-        part = rendered(report, _for_rendering(report, lines, dept_lines)).select(
-            F.lit(report).alias("report"), "line"
-        )
+        line, _ = line_and_order(report)
+        part = _for_rendering(report, lines, dept_lines).select(F.lit(report).alias("report"), line.alias("line"))
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -110,39 +117,9 @@ def run_report(
     dept_lines = read_dept_text(spark, dept_path) if dept_path else None
     if report in REPORTS[:3] and dept_lines is None:
         raise ValueError(f"{report} needs the department lookup file")
-    text = rendered(report, _for_rendering(report, lines, dept_lines))
+    result = _for_rendering(report, lines, dept_lines)
     if single_file:
-        write_single_file(text, out_dir, inputs=inputs)
+        write_single_file(result, *line_and_order(report), out_dir, inputs=inputs)
     else:
-        write_lines(text, out_dir, inputs=inputs)
+        write_lines(rendered(report, result), out_dir, inputs=inputs)
     return compute(report, lines, dept_lines)
-
-
-def run_dept_salary_sum(spark, emp_paths, dept_path, out_dir) -> DataFrame:
-    """Total salary per department name, written as 'dname<TAB>total_sal'."""
-    return run_report(spark, "dept_salary_sum", emp_paths, out_dir, dept_path)
-
-
-def run_dept_salary_avg(spark, emp_paths, dept_path, out_dir) -> DataFrame:
-    """Headcount and truncated mean salary per department name."""
-    return run_report(spark, "dept_salary_avg", emp_paths, out_dir, dept_path)
-
-
-def run_dept_earliest_hire(spark, emp_paths, dept_path, out_dir) -> DataFrame:
-    """The earliest-hired employee per department name."""
-    return run_report(spark, "dept_earliest_hire", emp_paths, out_dir, dept_path)
-
-
-def run_paid_above_manager(spark, emp_paths, out_dir) -> DataFrame:
-    """Employees paid strictly more than their direct manager."""
-    return run_report(spark, "paid_above_manager", emp_paths, out_dir)
-
-
-def run_salary_sort(spark, emp_paths, out_dir) -> DataFrame:
-    """Every employee line's name and salary, lowest salary first."""
-    return run_report(spark, "salary_sort", emp_paths, out_dir)
-
-
-def run_top_salaries(spark, emp_paths, out_dir) -> DataFrame:
-    """The three best-paid employee lines, highest first."""
-    return run_report(spark, "top_salaries", emp_paths, out_dir)

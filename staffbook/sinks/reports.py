@@ -8,9 +8,10 @@ overwriting such a path would delete the input itself.
 
 from __future__ import annotations
 
+import getpass
 import os
 import posixpath
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,15 +26,36 @@ class OverlappingPathError(ValueError):
     """The output path equals, contains or lies inside an input path."""
 
 
-def _normalize(path: str) -> tuple[str, str]:
-    """(scheme://authority, absolute path) with '.' and '..' resolved."""
-    parts = urlsplit(path)
-    if parts.scheme and len(parts.scheme) > 1:
-        root = f"{parts.scheme}://{parts.netloc}" if parts.scheme != "file" else "file://"
-        body = parts.path or "/"
-    else:
-        root, body = "file://", os.path.abspath(path)
-    return root, posixpath.normpath(body)
+# Ports that a name node listens on when its address gives none.
+_DEFAULT_PORTS = {"hdfs": 8020}
+
+
+def _default_fs() -> str:
+    """The file system of paths without a scheme, from the running session."""
+    session = SparkSession.getActiveSession()
+    if session is None:
+        return "file:///"
+    return session.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+
+
+def _normalize(path: str, default_fs: str) -> tuple[str, str, str]:
+    """(scheme, host:port, absolute path) with defaults filled in and '.' and '..' resolved."""
+    home, parts = urlsplit(default_fs), urlsplit(path)
+    if len(parts.scheme) < 2:
+        # No scheme, or a drive letter.
+        parts = home._replace(path=path)
+        if home.scheme in ("", "file"):
+            parts = parts._replace(path=os.path.abspath(path))
+        elif not path.startswith("/"):
+            parts = parts._replace(path=f"/user/{getpass.getuser()}/{path}")
+    scheme, host = parts.scheme.lower() or "file", parts.netloc
+    if scheme == home.scheme and not host:
+        host = home.netloc
+    if scheme == "file":
+        host = ""
+    elif scheme in _DEFAULT_PORTS and ":" not in host:
+        host = f"{host}:{_DEFAULT_PORTS[scheme]}"
+    return scheme, host.lower(), posixpath.normpath("/" + parts.path.lstrip("/"))
 
 
 def _literal_prefix(path: str) -> str:
@@ -49,14 +71,17 @@ def _within(inner: str, outer: str) -> bool:
     return inner == outer or inner.startswith(outer.rstrip("/") + "/")
 
 
-def guard_output(output: str, inputs: Iterable[str]) -> None:
-    """Raise ``OverlappingPathError`` if ``output`` overlaps any input path."""
-    out_root, out_path = _normalize(output)
+def guard_output(output: str, inputs: Iterable[str], default_fs: str | None = None) -> None:
+    """Raise ``OverlappingPathError`` if ``output`` overlaps any input path.
+
+    Paths are compared as the session's file systems see them: one without a
+    scheme or host lies in the default file system (``default_fs``).
+    """
+    home = default_fs or _default_fs()
+    *out_root, out_path = _normalize(output, home)
     for given in inputs:
-        in_root, in_path = _normalize(_literal_prefix(given))
-        if in_root != out_root:
-            continue
-        if _within(out_path, in_path) or _within(in_path, out_path):
+        *in_root, in_path = _normalize(_literal_prefix(given), home)
+        if in_root == out_root and (_within(out_path, in_path) or _within(in_path, out_path)):
             raise OverlappingPathError(f"output {output!r} overlaps input {given!r}")
 
 
@@ -71,14 +96,20 @@ def write_lines(lines: DataFrame | Column, out_dir: str, df: DataFrame | None =
     frame.write.mode("overwrite").option("lineSep", "\n").text(out_dir)
 
 
-def write_single_file(ordered: DataFrame, out_dir: str, inputs: Iterable[str] = ()) -> None:
-    """Write an ordered one-column DataFrame as exactly one text file.
+def single_file_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """All rows in one partition, sorted after they have come together."""
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
+def write_single_file(df: DataFrame, line: Column, order: Sequence[Column], out_dir: str, inputs: Iterable[str] = ()) -> None:
+    """Write ``line`` of every row as exactly one text file, in the given order.
 
-    The single writer is inherent to one file; the sort upstream stays
-    range-partitioned and parallel, and coalescing keeps partition order.
+    One file has one writer. It sorts the rows itself after they have come
+    together, since rows gathered from several hosts arrive in no certain order;
+    the sort spills to disk. Use it only where one file is required.
     """
     guard_output(out_dir, inputs)
-    ordered.toDF("value").coalesce(1).write.mode("overwrite").option("lineSep", "\n").text(out_dir)
+    single_file_rows(df, order).select(line.alias("value")).write.mode("overwrite").option("lineSep", "\n").text(out_dir)
 
 
 def read_lines(spark: SparkSession, out_dir: str) -> DataFrame:

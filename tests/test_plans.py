@@ -7,6 +7,9 @@ import os
 import pytest
 
 from staffbook import runs
+from staffbook.plans import jobs, text_reports
+from staffbook.sinks.reports import single_file_rows
+from staffbook.sources import tables
 
 
 def _plan(df):
@@ -32,12 +35,26 @@ def test_aggregates_are_partial(spark, tables_dir, name):
     assert "partial_" in plan
 
 
+def test_written_order_is_range_partitioned(spark, tables_dir):
+    result = text_reports.emp_with_salary(tables.emp_lines(spark, tables_dir))
+    plan = _plan(jobs.rendered("salary_sort", result))
+    assert "rangepartitioning" in plan and "SinglePartition" not in plan
+
+
 @pytest.mark.parametrize("name", ["salary_sort", "staff_salary_sort", "salary_sort_desc"])
-def test_sort_is_range_partitioned(spark, tables_dir, name):
-    plan = _plan(getattr(runs, name)(spark, tables_dir))
-    assert "rangepartitioning" in plan
-    # The only single-partition exchange carries one row per partition.
-    assert plan.count("SinglePartition") <= 1
+def test_positions_gather_one_row_per_partition_only(spark, tables_dir, name):
+    assert _plan(getattr(runs, name)(spark, tables_dir)).count("SinglePartition") <= 1
+
+
+def test_single_file_sorts_after_its_last_exchange(spark, tables_dir):
+    result = text_reports.emp_with_salary(tables.emp_lines(spark, tables_dir))
+    _, order = jobs.line_and_order("salary_sort")
+    steps = [x for x in _plan(single_file_rows(result, order)).splitlines() if "Sort [" in x or "Exchange" in x]
+    assert "Sort [sal" in steps[0]
+
+
+def test_rendering_does_not_sort_all_lines(spark, tables_dir):
+    assert "rangepartitioning" not in _plan(runs.render_reports(spark, tables_dir))
 
 
 @pytest.mark.parametrize("name", ["top_salaries", "staff_top_salaries", "top_salaries_n", "approx_top_managers"])
@@ -59,11 +76,3 @@ def test_no_python_in_plans(spark, tables_dir, name):
     plan = _plan(getattr(runs, name)(spark, tables_dir))
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan
-
-
-def test_positions_reuse_the_range_exchange(spark, tables_dir):
-    df = runs.staff_salary_sort(spark, tables_dir)
-    df.collect()
-    plan = _plan(df)
-    assert "isFinalPlan=true" in plan
-    assert "ReusedExchange" in plan

@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from staffbook import runs
 from staffbook.plans import incremental, text_reports
 from staffbook.sinks.reports import read_numbered_lines, write_single_file
 from staffbook.operators.ordering import with_position
@@ -20,8 +21,8 @@ def _lines(spark, data_root, dataset="odd"):
 
 def test_single_sorted_file(spark, data_root, scratch):
     lines = _lines(spark, data_root)
-    ordered = text_reports.emp_with_salary(lines).orderBy("sal", "ename").select(F.concat_ws("\t", "ename", F.col("sal").cast("string")))
-    write_single_file(ordered, f"{scratch}/one")
+    line = F.concat_ws("\t", "ename", F.col("sal").cast("string"))
+    write_single_file(text_reports.emp_with_salary(lines), line, [F.col("sal"), F.col("ename")], f"{scratch}/one")
     data = [f for f in os.listdir(f"{scratch}/one") if f.startswith("part-")]
     assert len(data) == 1
     numbered = read_numbered_lines(spark, f"{scratch}/one").orderBy("line_no").collect()
@@ -39,6 +40,18 @@ def test_positions_survive_more_partitions(spark, data_root):
     assert [r.position for r in a] == list(range(1, len(a) + 1))
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_positions_ranks_and_medians_do_not_depend_on_exchange_reuse(spark, data_root, reuse):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        for name in ("salary_sort", "staff_salary_sort", "salary_sort_desc", "dept_salary_rank", "dept_salary_median"):
+            assert_same_bag(getattr(runs, name)(spark, tables_dir), duck(tables_dir, reference_sql(name)))
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
 def _files_in_order(lines):
     return [r.file_name for r in lines.groupBy("file_name").agg(F.max("file_time").alias("t")).orderBy("t", "file_name").collect()]
 
