@@ -295,3 +295,43 @@ def unknown_manager_refs(staff: DataFrame) -> DataFrame:
     counts = _reports(staff).groupBy("mgr").agg(F.count(F.lit(1)).alias("report_rows"))
     ids = staff.select(F.col("empno").alias("mgr")).distinct()
     return counts.join(ids, "mgr", "left_anti")
+
+
+# --- budget roll-up and outliers ---------------------------------------------
+
+
+def payroll_rollup(staff: DataFrame, departments: DataFrame) -> DataFrame:
+    """Headcount and payroll per city, department name and job, with subtotals.
+
+    level 3 is one row per (loc, dname, job), 2 per (loc, dname), 1 per loc and 0 the
+    grand total; columns a level does not group by are NULL. A NULL city is a group
+    of its own, told from a subtotal by its level only.
+    """
+    places = broadcast_if_small(departments.select("deptno", "dname", "loc"))
+    joined = staff.select("deptno", "job", "sal").join(places, "deptno")
+    # Every level is added up from the few rows of the finest one.
+    finest = joined.groupBy("loc", "dname", "job").agg(F.count(F.lit(1)).alias("n"), agg.checked_sum("sal").alias("total"))
+    kept = 3 - F.bit_count(F.grouping_id())
+    totals = finest.rollup("loc", "dname", "job").agg(
+        kept.cast("int").alias("level"), F.sum("n").alias("headcount"), agg.checked_sum("total").alias("total_sal")
+    )
+    return totals.where("headcount is not null").select(
+        "level", "loc", "dname", "job", "headcount", "total_sal",
+        agg.truncated_div("total_sal", "headcount").cast("long").alias("avg_sal"),
+    )
+
+
+def salary_outliers_by_job(staff: DataFrame, spread: int = 3) -> DataFrame:
+    """Rows paid further from their job's quartiles than ``spread`` times the quartile distance.
+
+    The quartiles are the salaries at positions ceil(k/4) and ceil(3k/4) of the job's k rows.
+    """
+    counts = staff.groupBy("job", "sal").agg(F.count(F.lit(1)).alias("n"))
+    placed = running_counts(counts, "job", "sal")
+    reached = lambda quarter: F.min(F.when(F.col("upto") * 4 >= F.col("group_total") * quarter, F.col("sal")))
+    quartiles = placed.groupBy("job").agg(reached(1).alias("q1"), reached(3).alias("q3"))
+    width = spread * (F.col("q3") - F.col("q1"))
+    outside = (F.col("sal") > F.col("q3") + width) | (F.col("sal") < F.col("q1") - width)
+    return staff.select("empno", "ename", "job", "sal").join(quartiles, "job").where(outside).select(
+        "empno", "ename", "job", "sal", "q1", "q3"
+    )

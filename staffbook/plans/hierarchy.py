@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from staffbook.operators.aggregates import checked_sum
 from staffbook.operators.forest import below_one_manager, has_one_manager_per_id
+from staffbook.operators.graph import Settler, employee_ids, levels_from_tops, manager_links, reachability
+from staffbook.operators.joins import join_dept
 
 # Beyond this many links the closure would hold too many pairs per employee;
 # graphs with one manager per id then switch to tree sums.
 DEEP_LEVELS = 32
-from staffbook.operators.graph import Settler, employee_ids, levels_from_tops, manager_links, reachability
 
 
 def management_chain_depth(staff: DataFrame) -> DataFrame:
@@ -31,6 +32,21 @@ def management_chain_depth(staff: DataFrame) -> DataFrame:
     return employee_ids(staff).join(levels, "empno", "left")
 
 
+def management_chain_depth_by_dept(staff: DataFrame, departments: DataFrame) -> DataFrame:
+    """Depth statistics over the different employee ids of each department name.
+
+    no_top counts the ids that reach no top; max_depth and avg_depth are over the
+    others. An id with rows under two names belongs to both.
+    """
+    members = join_dept(staff.select("deptno", "empno"), departments).select("dname", "empno").distinct()
+    return members.join(management_chain_depth(staff), "empno").groupBy("dname").agg(
+        F.count(F.lit(1)).alias("employees"),
+        F.count_if(F.col("depth").isNull()).alias("no_top"),
+        F.max("depth").alias("max_depth"),
+        F.avg("depth").alias("avg_depth"),
+    )
+
+
 def reporting_chain(staff: DataFrame) -> DataFrame:
     """The shortest chain of managers up to a top: (empno, chain, top, levels)."""
     levels = levels_from_tops(staff).where(F.col("depth") > 0)

@@ -113,7 +113,7 @@ def sink_sorted_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the salary order as exactly one text file and read it back numbered."""
     lines = tables.emp_lines(spark, tables_dir)
     out = scratch_path(spark, "sink-sorted")
-    write_single_file(jobs.rendered("salary_sort", text_reports.emp_with_salary(lines)), out)
+    write_single_file(text_reports.emp_with_salary(lines), *jobs.line_and_order("salary_sort"), out)
     return read_numbered_lines(spark, out)
 
 
@@ -328,6 +328,11 @@ def management_chain_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy.management_chain_depth(tables.staff(spark, tables_dir))
 
 
+def management_chain_depth_by_dept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Depth statistics of the management chains per department name."""
+    return hierarchy.management_chain_depth_by_dept(tables.staff(spark, tables_dir), tables.departments(spark, tables_dir))
+
+
 def reporting_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shortest chain of managers from each employee id up to a top."""
     return hierarchy.reporting_chain(tables.staff(spark, tables_dir))
@@ -363,3 +368,13 @@ def incremental_dept_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.incremental_dept_totals(
         spark, tables.emp_lines(spark, tables_dir), tables.dept_lines(spark, tables_dir), store
     )
+
+
+def payroll_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount and payroll by city, department name and job, with subtotals and a grand total."""
+    return analytics.payroll_rollup(tables.staff(spark, tables_dir), tables.departments(spark, tables_dir))
+
+
+def salary_outliers_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff rows whose salary is far outside the quartiles of their job."""
+    return analytics.salary_outliers_by_job(tables.staff(spark, tables_dir))
