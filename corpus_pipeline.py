@@ -18,8 +18,7 @@ from staffbook.llm.shared import settle
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are less likely toxic than not, by a model of the labelled ones."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.drop_toxic(docs, model)
+    return toxicity.drop_toxic(docs, toxicity.train(docs, labels))
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

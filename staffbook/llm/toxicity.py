@@ -156,17 +156,22 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(max(w[1], 0.0))
 
 
-def train(labelled: DataFrame, most_documents: int = 20_000) -> ToxicityModel:
-    """Learn from rows of text and label (1 toxic, 0 clean).
-
-    Uses at most most_documents different texts, chosen by a hash of the text; copies
-    count once. Without labels of both kinds every document gets the same score.
+def train(
+    docs: DataFrame, labels: DataFrame, most_documents: int = 20_000, id_col: str = "doc_id", text_col: str = "text"
+) -> ToxicityModel:
+    """Learn from the documents that `labels` names (id_col and label: 1 toxic, 0 clean).
+
+    Uses about most_documents labels at most, chosen by a hash of the id before any text is
+    read, so only the texts of that sample move. Copies count once. Without labels
+    of both kinds every document gets the same score.
     """
-    texts = labelled.where("label in (0, 1)").select(whole_text("text").alias("text"), F.col("label").cast("int").alias("label"))
-    keyed = texts.groupBy(F.xxhash64("text").alias("key")).agg(F.max("label").alias("label"), F.first("text").alias("text"))
-    total = keyed.count()
-    share = min(1.0, most_documents / max(total, 1))
-    sample = settle(keyed.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < share * (1 << 30)).select("text", "label"), "toxic-sample")
+    known = labels.where("label in (0, 1)").select(F.col(id_col).alias("id"), F.col("label").cast("int").alias("label"))
+    share = min(1.0, most_documents / max(known.count(), 1))
+    # The bound on the sample is what allows this broadcast.
+    chosen = F.broadcast(known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)))
+    texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text")).join(chosen, "id")
+    distinct = texts.groupBy(F.xxhash64("text")).agg(F.max("label").alias("label"), F.first("text").alias("text"))
+    sample = settle(distinct.select("text", "label"), "toxic-sample")
     scores, clean_with, clean = word_scores(sample)
     if not scores:
         rate = sample.agg(F.avg("label")).first()[0] or 0.0

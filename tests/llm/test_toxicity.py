@@ -43,7 +43,8 @@ def test_passages_equal_definition():
 
 def test_held_out_accuracy_and_odd_rows(spark):
     rng = random.Random(1)
-    model = toxicity.train(labelled(spark, rng, 400))
+    known = labelled(spark, rng, 400)
+    model = toxicity.train(known.drop("label"), known)
     fresh = labelled(spark, rng, 200)
     judged = toxicity.score_documents(fresh, model).join(fresh, "doc_id").collect()
     assert all((r.score >= 0.5) == (r.label == 1) for r in judged)
@@ -58,7 +59,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
 def test_labels_of_one_kind_or_none(spark):
     rows = labelled(spark, random.Random(0), 16)
     for part, high in [("label = 0", False), ("label = 1", True), ("false", None)]:
-        model = toxicity.train(rows.where(part))
+        model = toxicity.train(rows.drop("label"), rows.where(part))
         scores = {r.score for r in toxicity.score_documents(rows, model).collect()}
         assert len(scores) == 1
         if high is not None:
