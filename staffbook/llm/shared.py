@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staffbook.session import scratch_path
+from staffbook.session import stored
 
 # White space is the six ASCII characters space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"[\x20\x09-\x0D]+"
@@ -22,12 +22,6 @@ def word_count(text: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_replace(text, WORD, "x"), SPACE, "")).cast("long")
 
 
-def settle(df: DataFrame, label: str) -> DataFrame:
-    """Write df under the shared checkpoint folder and read it back.
-
-    Later steps then start from the stored table: nothing is computed twice,
-    and a lost executor costs only the tasks it was running.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+# Write a table under the shared checkpoint folder and read it back: later steps start
+# from it, so nothing is computed twice and a lost executor costs only its own tasks.
+settle = stored
