@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffbook.functions.fields import has_manager
-from staffbook.operators.joins import broadcast_if_small
+from staffbook.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from staffbook.session import scratch_path
 
 
@@ -50,45 +50,54 @@ class Settler:
         self.spark = df.sparkSession
         self.root = scratch_path(self.spark, label)
         self.counter = itertools.count()
+        self.paths: list[str] = []
 
     def __call__(self, df: DataFrame) -> DataFrame:
         path = f"{self.root}/step={next(self.counter)}"
         df.write.mode("overwrite").parquet(path)
+        self.paths.append(path)
         return self.spark.read.parquet(path)
 
+    def together(self, first: int) -> DataFrame:
+        """All steps from ``first`` on as one table: one scan, however many steps there are."""
+        return self.spark.read.parquet(*self.paths[first:])
 
-def levels_from_tops(staff: DataFrame) -> DataFrame:
+
+def levels_from_tops(staff: DataFrame, with_chain: bool = True) -> DataFrame:
     """Shortest distance to a top and the smallest shortest chain, per reachable id.
 
     Returns (empno, depth, chain): depth 0 and an empty chain for a top.
     chain lists the ids passed from the direct manager up to the top; among
     equally short chains it is the smallest element by element, which is
-    the one through the smallest eligible direct manager.
+    the one through the smallest eligible direct manager. Without
+    ``with_chain`` the chains stay empty and no level grows with its depth.
     """
     _settle = Settler(staff, "levels")
     links = _settle(manager_links(staff))
     frontier = _settle(
         top_ids(staff).select("empno", F.lit(0).alias("depth"), F.array().cast("array<string>").alias("chain"))
     )
-    reached = frontier
     depth = 0
     while True:
         depth += 1
+        reached = _settle.together(1)
         # Upper levels are small: after a size check (a count of the settled
         # level) they are broadcast and the links are joined without a shuffle.
-        upper = broadcast_if_small(frontier.select(F.col("empno").alias("dst"), F.col("chain").alias("_up")))
+        # A row holds up to `depth` ids, so fewer rows may be broadcast further down.
+        upper = broadcast_if_small(
+            frontier.select(F.col("empno").alias("dst"), F.col("chain").alias("_up")),
+            MAX_BROADCAST_ROWS // (depth if with_chain else 1),
+        )
         step = links.join(upper, "dst")
         best = step.groupBy("src").agg(F.min(F.struct(F.col("dst"), F.col("_up"))).alias("_via"))
         level = best.select(
             F.col("src").alias("empno"),
             F.lit(depth).alias("depth"),
-            F.concat(F.array(F.col("_via.dst")), F.col("_via._up")).alias("chain"),
+            (F.concat(F.array(F.col("_via.dst")), F.col("_via._up")) if with_chain else F.col("_via._up")).alias("chain"),
         ).join(reached.select("empno"), "empno", "left_anti")
         level = _settle(level)
         if level.isEmpty():
             return reached
-        # The union of settled levels; each level is read from its checkpoint.
-        reached = reached.unionByName(level)
         frontier = level
 
 
@@ -105,10 +114,10 @@ def reachability(staff: DataFrame, max_levels: int | None = None, links: DataFra
     _settle = Settler(staff, "reach")
     links = _settle(manager_links(staff) if links is None else links)
     frontier = _settle(links.select(F.col("src").alias("node"), F.col("dst").alias("anc"), F.lit(1).alias("hops")))
-    reached = frontier
     hops = 1
     while True:
         hops += 1
+        reached = _settle.together(1)
         if max_levels is not None and hops > max_levels:
             return None
         step = frontier.join(links.withColumnRenamed("src", "anc"), "anc").select(
@@ -118,5 +127,4 @@ def reachability(staff: DataFrame, max_levels: int | None = None, links: DataFra
         level = _settle(level)
         if level.isEmpty():
             return reached
-        reached = reached.unionByName(level)
         frontier = level

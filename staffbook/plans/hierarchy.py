@@ -28,7 +28,7 @@ DEEP_LEVELS = 32
 
 def management_chain_depth(staff: DataFrame) -> DataFrame:
     """Fewest links from each employee id to a top: (empno, depth), NULL if none."""
-    levels = levels_from_tops(staff).select("empno", F.col("depth").cast("int").alias("depth"))
+    levels = levels_from_tops(staff, with_chain=False).select("empno", F.col("depth").cast("int").alias("depth"))
     return employee_ids(staff).join(levels, "empno", "left")
 
 
