@@ -15,7 +15,7 @@ Each report parses only the fields it reads, where it reads them:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffbook.functions.dates import DEFAULT_START_YEAR, parse_hire_date
@@ -87,3 +87,35 @@ def top_salaries(lines: DataFrame, n: int = reports.TOP_SALARIES) -> DataFrame:
     """The ``n`` best-paid lines, highest first: (rank, ename, sal)."""
     return reports.top_salaries(emp_with_salary(lines).select("ename", "sal"), n)
 
+
+def payroll_by_month_end(lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
+    """Headcount and payroll per department name at each month's end.
+
+    An employee counts with their latest line among the files landed by then. Only the
+    months in which an employee's latest line changes are looked at: each change adds the
+    new line to its department and takes the old one away, and running totals fill the
+    months between. A department without employees at a month's end has no row.
+    """
+    arrival = ("file_time", "file_name", "line_no")
+    raw = raw_emp(lines, keep=arrival).select(
+        "empno",
+        F.trunc(F.col("file_time").cast("date"), "month").alias("month"),
+        F.struct(dept_key().alias("deptno"), "sal_text").alias("line"),
+        F.struct(*arrival).alias("arrival"),
+    )
+    changes = raw.groupBy("empno", "month").agg(F.max_by("line", "arrival").alias("line")).select(
+        "month", "line.*", F.lead("month").over(Window.partitionBy("empno").orderBy("month")).alias("until")
+    )
+    known = join_dept(changes, dept_lookup(dept_lines), bound=dept_lines).select("dname", "month", "until", salary().alias("sal"))
+    step = lambda month, sign: F.struct(F.col(month).alias("month"), F.lit(sign).alias("n"), (F.col("sal") * sign).alias("sal"))
+    steps = known.select("dname", F.explode(F.array(step("month", 1), step("until", -1))).alias("_s")).select("dname", "_s.*")
+    # From here on there is at most one row per department name and month.
+    moved = steps.where("month is not null").groupBy("dname", "month").agg(F.sum("n").alias("n"), agg.checked_sum("sal").alias("sal"))
+    by_month = Window.partitionBy("dname").orderBy("month")
+    last = lines.agg(F.trunc(F.max("file_time").cast("date"), "month")).first()[0]
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.lit(last).cast("date"))
+    totals = moved.select(
+        "dname", "month", until.alias("until"), F.sum("n").over(by_month).alias("headcount"), F.sum("sal").over(by_month).alias("total_sal")
+    ).where("headcount > 0")
+    months = F.explode(F.sequence("month", "until", F.expr("interval 1 month")))
+    return totals.select(months.alias("month"), "dname", "headcount", "total_sal")

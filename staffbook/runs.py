@@ -14,7 +14,7 @@ from staffbook.plans import analytics, hierarchy, incremental, jobs, quality, re
 from staffbook.functions.fields import has_manager
 from staffbook.operators import joins
 from staffbook.session import scratch_path
-from staffbook.sinks.reports import read_lines, read_numbered_lines, write_lines, write_single_file
+from staffbook.sinks.reports import read_lines, read_numbered_lines, write_lines, write_single_file, write_table
 from staffbook.sources import tables
 from staffbook.sources.departments import dept_lookup
 from staffbook.sources.employees import typed_emp, with_source_file
@@ -53,6 +53,14 @@ def top_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_reports.top_salaries(tables.emp_lines(spark, tables_dir))
 
 
+def payroll_by_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount and payroll per department name at each month's end, written and read back."""
+    lines, dept_lines = tables.emp_lines(spark, tables_dir), tables.dept_lines(spark, tables_dir)
+    out = scratch_path(spark, "month-end")
+    write_table(text_reports.payroll_by_month_end(lines, dept_lines), out, inputs=[tables_dir])
+    return spark.read.parquet(out)
+
+
 def render_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text lines of all six reports, tagged by report."""
     return jobs.report_lines(tables.emp_lines(spark, tables_dir), tables.dept_lines(spark, tables_dir))

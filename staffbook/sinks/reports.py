@@ -96,6 +96,12 @@ def write_lines(lines: DataFrame | Column, out_dir: str, df: DataFrame | None =
     frame.write.mode("overwrite").option("lineSep", "\n").text(out_dir)
 
 
+def write_table(result: DataFrame, out_dir: str, inputs: Iterable[str] = ()) -> None:
+    """Write a result as a Parquet folder, replacing an earlier one."""
+    guard_output(out_dir, inputs)
+    result.write.mode("overwrite").parquet(out_dir)
+
+
 def single_file_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """All rows in one partition, sorted after they have come together."""
     return df.repartition(1).sortWithinPartitions(*order)

@@ -1,6 +1,8 @@
 """Hand-worked results of staff reports on a small made-up table."""
 
-from staffbook.plans import analytics, hierarchy
+from datetime import date, datetime
+
+from staffbook.plans import analytics, hierarchy, text_reports
 from tests.compare import assert_same_bag
 
 STAFF = [
@@ -45,3 +47,20 @@ def test_depth_by_department(spark):
     assert_same_bag(
         hierarchy.management_chain_depth_by_dept(*_tables(spark)), [("LAB", 3, 0, 2, 1.0), ("SHOP", 2, 2, None, None)]
     )
+
+
+def test_payroll_by_month_end(spark):
+    jan, march = datetime(2026, 1, 31, 23), datetime(2026, 3, 1)
+    lines = [
+        ("b", 1, "1,A,X,,d,100,,10", jan), ("b", 2, "2,B,X,,d,-5,,20,,", jan), ("a", 9, "1,A,X,,d,90,,10", jan),
+        ("c", 1, "1,A,X,,d,70,,20", march), ("c", 2, "2,B,X,,d,40,,77", march), ("c", 3, "3,C,X,,d,1,,10", march),
+    ]
+    emp = spark.createDataFrame(lines, "file_name string, line_no long, line string, file_time timestamp_ntz")
+    dept = spark.createDataFrame([(1, "10,OLD,X"), (2, "10,LAB,X"), (3, ""), (4, "20,SHOP")], "line_no long, line string")
+    before = [("LAB", 1, 100), ("SHOP", 1, -5)]
+    assert_same_bag(
+        text_reports.payroll_by_month_end(emp, dept),
+        [(date(2026, m, 1), *row) for m in (1, 2) for row in before]
+        + [(date(2026, 3, 1), "LAB", 1, 1), (date(2026, 3, 1), "SHOP", 1, 70)],
+    )
+    assert text_reports.payroll_by_month_end(emp.where("false"), dept).collect() == []
