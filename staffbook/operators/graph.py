@@ -1,29 +1,30 @@
-"""The management graph as DataFrames, walked one level per Spark job.
+"""The management graph as DataFrames, walked in doubling strides.
 
 A link goes from an employee id to the manager id named on one of its rows,
 when that manager id is itself an employee id (only such links can be
 followed). Ids are compared byte-exact. An employee may have several rows
 and therefore several links; every link counts.
 
-Walks proceed level by level: each level is a join of the current frontier
-with the links and an anti-join against what was already reached, written
-as a Parquet table in a folder under the session's checkpoint directory and
-read back. That cuts the lineage, so neither plans nor recovery after a lost
-executor grow with the depth of the graph. A walk ends when a level adds
-nothing, so it takes as many levels as the longest shortest path; no level
-count is capped.
+Most ids have one link, so their way up is forced. Following forced links
+only, every way ends: at an id without links, at an id with several managers
+(a fork), or on a loop. Strides of 1, 2, 4, ... links cover these ways, so the
+number of jobs is about the logarithm of the depth, and every table has
+at most one row per id. Only the ids above a fork are listed per fork.
+
+Every round is stored under the session's checkpoint directory, which keeps
+plans flat and lets a lost executor's work be redone from there.
 """
 
 from __future__ import annotations
 
-import itertools
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffbook.functions.fields import has_manager
-from staffbook.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
-from staffbook.session import scratch_path
+from staffbook.operators.aggregates import checked_sum
+from staffbook.session import stored
 
 
 def employee_ids(staff: DataFrame) -> DataFrame:
@@ -43,88 +44,156 @@ def top_ids(staff: DataFrame) -> DataFrame:
     return flags.where(F.col("_named") == 0).select("empno")
 
 
-class Settler:
-    """Writes each step of one walk to its own Parquet table and reads it back."""
-
-    def __init__(self, df: DataFrame, label: str):
-        self.spark = df.sparkSession
-        self.root = scratch_path(self.spark, label)
-        self.counter = itertools.count()
-        self.paths: list[str] = []
-
-    def __call__(self, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/step={next(self.counter)}"
-        df.write.mode("overwrite").parquet(path)
-        self.paths.append(path)
-        return self.spark.read.parquet(path)
+def loop_members(forced: DataFrame) -> DataFrame:
+    """Ids on loops of forced links: (empno, label, loop_len), label being the loop's smallest id.
 
-    def together(self, first: int) -> DataFrame:
-        """All steps from ``first`` on as one table: one scan, however many steps there are."""
-        return self.spark.read.parquet(*self.paths[first:])
+    ``forced`` has one link per src. Each round keeps the ids that some stride
+    arrives at and doubles the stride. Once no id drops out, the strides only
+    permute those left, so all of them are on loops.
+    """
+    strides = forced.select("src", "dst")
+    size = strides.count()
+    while size:
+        arrived = strides.select(F.col("dst").alias("src")).distinct()
+        ahead = strides.select(F.col("src").alias("dst"), F.col("dst").alias("_far"))
+        strides = stored(strides.join(arrived, "src", "left_semi").join(ahead, "dst").select("src", F.col("_far").alias("dst")), "strides")
+        left = strides.count()
+        if left == size:
+            break
+        size = left
+    if not size:
+        return strides.select(F.col("src").alias("empno"), F.col("dst").alias("label"), F.lit(0).cast("long").alias("loop_len"))
+    # label = smallest id within the next 2^k links.
+    state = stored(
+        forced.join(strides.select("src"), "src", "left_semi").select("src", "dst", F.least("src", "dst").alias("label")), "loops"
+    )
+    settled = False
+    while not settled:
+        ahead = state.select(F.col("src").alias("dst"), F.col("dst").alias("_far"), F.col("label").alias("_label"))
+        moved = stored(
+            state.join(ahead, "dst").select(
+                "src", F.col("_far").alias("dst"), F.least("label", "_label").alias("label"), F.col("label").alias("_was")
+            ),
+            "loops",
+        )
+        settled = moved.where("label != _was").isEmpty()
+        state = moved.drop("_was")
+    lengths = state.groupBy("label").agg(F.count(F.lit(1)).alias("loop_len"))
+    return stored(state.join(lengths, "label").select(F.col("src").alias("empno"), "label", "loop_len"), "loops")
 
 
-def levels_from_tops(staff: DataFrame, with_chain: bool = True) -> DataFrame:
-    """Shortest distance to a top and the smallest shortest chain, per reachable id.
+def climb(parents: DataFrame, with_chain: bool = False) -> tuple[DataFrame, list[DataFrame]]:
+    """Follow every id's way up to its end.
 
-    Returns (empno, depth, chain): depth 0 and an empty chain for a top.
-    chain lists the ids passed from the direct manager up to the top; among
-    equally short chains it is the smallest element by element, which is
-    the one through the smallest eligible direct manager. Without
-    ``with_chain`` the chains stay empty and no level grows with its depth.
+    ``parents`` has one row per id: empno and up, its manager or null; it must
+    hold no loops. Returns (empno, end, steps[, chain]), chain listing the ids
+    passed after empno, and the strides: the k-th table has (empno, up)
+    with up the id 2^k links above.
     """
-    _settle = Settler(staff, "levels")
-    links = _settle(manager_links(staff))
-    frontier = _settle(
-        top_ids(staff).select("empno", F.lit(0).alias("depth"), F.array().cast("array<string>").alias("chain"))
+    first = F.when(F.col("up").isNull(), F.array().cast("array<string>")).otherwise(F.array("up"))
+    state = stored(
+        parents.select(
+            "empno", "up", F.coalesce("up", "empno").alias("end"), F.col("up").isNotNull().cast("long").alias("steps"),
+            *([first.alias("chain")] if with_chain else []),
+        ),
+        "climb",
     )
-    depth = 0
+    strides = []
     while True:
-        depth += 1
-        reached = _settle.together(1)
-        # Upper levels are small: after a size check (a count of the settled
-        # level) they are broadcast and the links are joined without a shuffle.
-        # A row holds up to `depth` ids, so fewer rows may be broadcast further down.
-        upper = broadcast_if_small(
-            frontier.select(F.col("empno").alias("dst"), F.col("chain").alias("_up")),
-            MAX_BROADCAST_ROWS // (depth if with_chain else 1),
+        moving = state.where("up is not null")
+        if moving.isEmpty():
+            return state.drop("up"), strides
+        strides.append(moving.select("empno", "up"))
+        ahead = state.select(F.col("empno").alias("up"), *[F.col(c).alias(f"_{c}") for c in state.columns if c != "empno"])
+        state = stored(
+            state.join(ahead, "up", "left").select(
+                "empno", F.col("_up").alias("up"), F.coalesce("_end", "end").alias("end"),
+                (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"),
+                *([F.when(F.col("_chain").isNull(), F.col("chain")).otherwise(F.concat("chain", "_chain")).alias("chain")] if with_chain else []),
+            ),
+            "climb",
         )
-        step = links.join(upper, "dst")
-        best = step.groupBy("src").agg(F.min(F.struct(F.col("dst"), F.col("_up"))).alias("_via"))
-        level = best.select(
-            F.col("src").alias("empno"),
-            F.lit(depth).alias("depth"),
-            (F.concat(F.array(F.col("_via.dst")), F.col("_via._up")) if with_chain else F.col("_via._up")).alias("chain"),
-        ).join(reached.select("empno"), "empno", "left_anti")
-        level = _settle(level)
-        if level.isEmpty():
-            return reached
-        frontier = level
-
-
-def reachability(staff: DataFrame, max_levels: int | None = None, links: DataFrame | None = None) -> DataFrame | None:
-    """Every (node, anc) with anc reachable from node by one or more links.
-
-    hops is the fewest links from node to anc; (x, x) appears when x can
-    return to itself. Pairs are found breadth-first, so the first level that
-    finds a pair gives its shortest distance. With ``max_levels`` the walk
-    gives up (returns None) once paths get longer than that, so a caller
-    with another exact route can take it before the pairs pile up.
-    ``links`` may pass in an already computed ``manager_links(staff)``.
+
+
+def tree_sums(pay: DataFrame, strides: list[DataFrame]) -> DataFrame:
+    """Sums over everyone below each id along forced links: (empno, sal, members, total_sal, max_sal).
+
+    ``pay`` has empno and sal. After k rounds an id covers the ids fewer than 2^k
+    links below it; the next round adds what those exactly 2^k below cover.
     """
-    _settle = Settler(staff, "reach")
-    links = _settle(manager_links(staff) if links is None else links)
-    frontier = _settle(links.select(F.col("src").alias("node"), F.col("dst").alias("anc"), F.lit(1).alias("hops")))
-    hops = 1
-    while True:
-        hops += 1
-        reached = _settle.together(1)
-        if max_levels is not None and hops > max_levels:
-            return None
-        step = frontier.join(links.withColumnRenamed("src", "anc"), "anc").select(
-            "node", F.col("dst").alias("anc"), (F.col("hops") + 1).alias("hops")
+    none = F.lit(None).cast("long")
+    sums = pay.select("empno", "sal", F.lit(0).cast("long").alias("members"), F.lit(0).cast("long").alias("total_sal"), none.alias("max_sal"))
+    for stride in strides:
+        handed = sums.join(stride, "empno").groupBy(F.col("up").alias("empno")).agg(
+            F.sum(F.col("members") + 1).alias("_members"),
+            checked_sum(F.col("total_sal") + F.col("sal")).alias("_total"),
+            F.max(F.greatest("max_sal", "sal")).alias("_max"),
         )
-        level = step.dropDuplicates(["node", "anc"]).join(reached.select("node", "anc"), ["node", "anc"], "left_anti")
-        level = _settle(level)
-        if level.isEmpty():
-            return reached
-        frontier = level
+        sums = stored(
+            sums.join(handed, "empno", "left").select(
+                "empno", "sal",
+                (F.col("members") + F.coalesce("_members", F.lit(0))).alias("members"),
+                (F.col("total_sal") + F.coalesce("_total", F.lit(0))).alias("total_sal"),
+                F.greatest("max_sal", "_max").alias("max_sal"),
+            ),
+            "tree-sums",
+        )
+    return sums
+
+
+class Ways(NamedTuple):
+    """Every way up in a management graph.
+
+    links: (src, dst). loops: see ``loop_members``. ends: (empno, end, steps)
+    along forced links, a loop ending the way where it is entered. gates: (fork,
+    empno, hops), the ids that follow a fork on any way up from ``fork``, with
+    the fewest links to them; None if no id has several managers.
+    """
+
+    links: DataFrame
+    loops: DataFrame
+    ends: DataFrame
+    strides: list[DataFrame]
+    gates: DataFrame | None
+
+    def above_forks(self) -> DataFrame:
+        """Every id above each fork: (fork, empno, hops), hops being the fewest links."""
+        on_way = self.gates.select(F.col("empno").alias("gate"), "empno", F.lit(0).cast("long").alias("more")).dropDuplicates(["gate"])
+        for k, stride in enumerate(self.strides):
+            further = on_way.join(stride, "empno").select("gate", F.col("up").alias("empno"), F.col("more") + (1 << k))
+            on_way = stored(on_way.union(further), "above-gates")
+        gates = self.gates.withColumnRenamed("empno", "gate")
+        return gates.join(on_way, "gate").groupBy("fork", "empno").agg(F.min(F.col("hops") + F.col("more")).alias("hops"))
+
+
+def _gates(choices: DataFrame, ends: DataFrame) -> DataFrame:
+    """``Ways.gates`` from the links of the forks; distances between forks double in reach each round."""
+    forks = choices.select(F.col("src").alias("end")).distinct()
+    roads = choices.join(ends.withColumnRenamed("empno", "dst"), "dst").join(forks, "end", "left_semi")
+    roads = stored(roads.groupBy("src", F.col("end").alias("dst")).agg(F.min(F.col("steps") + 1).alias("hops")), "roads")
+    extent = lambda: roads.agg(F.count(F.lit(1)), F.sum("hops")).first()
+    before, now = None, extent()
+    while now != before:
+        onward = roads.select(F.col("src").alias("dst"), F.col("dst").alias("_far"), F.col("hops").alias("_more"))
+        longer = roads.join(onward, "dst").select("src", F.col("_far").alias("dst"), (F.col("hops") + F.col("_more")).alias("hops"))
+        roads = stored(roads.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops")), "roads")
+        before, now = now, extent()
+    here = forks.select(F.col("end").alias("src"), F.col("end").alias("dst"), F.lit(0).cast("long").alias("hops"))
+    reached = here.unionByName(roads).select(F.col("src").alias("fork"), F.col("dst").alias("src"), "hops")
+    return stored(
+        reached.join(choices, "src").groupBy("fork", F.col("dst").alias("empno")).agg(F.min(F.col("hops") + 1).alias("hops")), "gates"
+    )
+
+
+def ways_up(staff: DataFrame) -> Ways:
+    """Find the ways up from every employee id."""
+    # An id has no more links than rows, so counting them by window is safe.
+    counted = manager_links(staff).withColumn("managers", F.count(F.lit(1)).over(Window.partitionBy("src")))
+    links = stored(counted, "links")
+    forced = links.where("managers = 1").select("src", "dst")
+    loops = loop_members(forced)
+    open_links = forced.join(loops.select(F.col("empno").alias("src")), "src", "left_anti")
+    parents = employee_ids(staff).join(open_links.select(F.col("src").alias("empno"), F.col("dst").alias("up")), "empno", "left")
+    ends, strides = climb(parents)
+    choices = links.where("managers > 1").select("src", "dst")
+    return Ways(links.select("src", "dst"), loops, ends, strides, None if choices.isEmpty() else _gates(choices, ends))

@@ -1,35 +1,39 @@
 """Organisation-wide questions about the management graph of ``staff``.
 
-See ``operators.graph`` for how links, tops and walks are defined. The
-levels walk (one pass down from the tops) answers depth and chain
-questions. "Everyone under X" and loop questions walk the reachability
-closure, one row per (employee, manager above them): about headcount times
-depth rows, cheap for the shallow organisations of real companies. When the
-walk passes ``DEEP_LEVELS`` links and every id has at most one followable
-manager, it stops and ``operators.forest`` answers instead with
-level-by-level tree sums and no pairs table, so a deep chain never grows
-the closure quadratically. Both routes are exact.
+See ``operators.graph`` for how links, forks, loops and ways up are defined. The
+work is the same for flat and deep organisations: about log(depth) rounds
+over the ids. "Everyone under X" adds up whole branches: the tree
+below X along forced links, the trees below every fork that leads to X, and X's
+loop if it is on one. These never overlap, so no table of employee and manager
+pairs is needed beyond the ids above each fork.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffbook.operators.aggregates import checked_sum
-from staffbook.operators.forest import below_one_manager, has_one_manager_per_id
-from staffbook.operators.graph import Settler, employee_ids, levels_from_tops, manager_links, reachability
+from staffbook.operators.graph import Ways, climb, employee_ids, top_ids, tree_sums, ways_up
 from staffbook.operators.joins import join_dept
+from staffbook.session import stored
 
-# Beyond this many links the closure would hold too many pairs per employee;
-# graphs with one manager per id then switch to tree sums.
-DEEP_LEVELS = 32
+
+def _depths(staff: DataFrame, ways: Ways) -> DataFrame:
+    """Fewest links to a top, for the ids that reach one: (empno, depth)."""
+    tops = top_ids(staff).withColumnRenamed("empno", "end")
+    forced = ways.ends.join(tops, "end", "left_semi").select("empno", F.col("steps").alias("depth"))
+    if ways.gates is None:
+        return forced
+    forks = ways.gates.join(forced, "empno").groupBy(F.col("fork").alias("end")).agg(F.min(F.col("hops") + F.col("depth")).alias("_depth"))
+    below = ways.ends.join(forks, "end").select("empno", (F.col("steps") + F.col("_depth")).alias("depth"))
+    return stored(forced.unionByName(below), "depths")
 
 
 def management_chain_depth(staff: DataFrame) -> DataFrame:
     """Fewest links from each employee id to a top: (empno, depth), NULL if none."""
-    levels = levels_from_tops(staff, with_chain=False).select("empno", F.col("depth").cast("int").alias("depth"))
-    return employee_ids(staff).join(levels, "empno", "left")
+    depths = _depths(staff, ways_up(staff)).select("empno", F.col("depth").cast("int").alias("depth"))
+    return employee_ids(staff).join(depths, "empno", "left")
 
 
 def management_chain_depth_by_dept(staff: DataFrame, departments: DataFrame) -> DataFrame:
@@ -48,75 +52,101 @@ def management_chain_depth_by_dept(staff: DataFrame, departments: DataFrame) ->
 
 
 def reporting_chain(staff: DataFrame) -> DataFrame:
-    """The shortest chain of managers up to a top: (empno, chain, top, levels)."""
-    levels = levels_from_tops(staff).where(F.col("depth") > 0)
-    return levels.select(
-        "empno",
-        "chain",
-        F.element_at("chain", -1).alias("top"),
-        F.size("chain").cast("int").alias("levels"),
-    )
-
+    """The shortest chain of managers up to a top: (empno, chain, top, levels).
 
-def _closure(staff: DataFrame, links: DataFrame | None = None) -> DataFrame | None:
-    """The closure, or None when it gets deep on a one-manager-per-id graph.
-
-    The one-manager check runs only for deep graphs; a deep graph with
-    several managers for some id has no other exact route, so its walk
-    starts again without a bound.
+    Among equally short chains it is the smallest element by element, which is the
+    one through the smallest manager that is one level higher.
     """
-    pairs = reachability(staff, max_levels=DEEP_LEVELS, links=links)
-    if pairs is not None:
-        return pairs
-    if has_one_manager_per_id(staff):
-        return None
-    return reachability(staff, links=links)
+    ways = ways_up(staff)
+    depths = _depths(staff, ways)
+    above = depths.select(F.col("empno").alias("dst"), F.col("depth").alias("_above"))
+    managers = (
+        ways.links.join(depths.withColumnRenamed("empno", "src"), "src")
+        .join(above, "dst")
+        .where("_above = depth - 1")
+        .groupBy(F.col("src").alias("empno"))
+        .agg(F.min("dst").alias("up"))
+    )
+    chains, _ = climb(depths.select("empno").join(managers, "empno", "left"), with_chain=True)
+    return chains.where("steps > 0").select("empno", "chain", F.col("end").alias("top"), F.col("steps").cast("int").alias("levels"))
 
 
 def manager_cycles(staff: DataFrame) -> DataFrame:
     """Employee ids that can return to themselves: (empno, cycle_len)."""
-    pairs = _closure(staff, _links(staff))
-    if pairs is None:
-        return below_one_manager(staff)[1]
-    return pairs.where(F.col("node") == F.col("anc")).select(
-        F.col("node").alias("empno"), F.col("hops").cast("int").alias("cycle_len")
+    ways = ways_up(staff)
+    found = ways.loops.select("empno", F.col("loop_len").cast("int").alias("cycle_len"))
+    if ways.gates is None:
+        return found
+    # A way back leads through the fork where the forced links from an id end.
+    back = ways.ends.withColumnRenamed("end", "fork").join(ways.above_forks(), ["fork", "empno"])
+    return found.unionByName(back.select("empno", (F.col("steps") + F.col("hops")).cast("int").alias("cycle_len")))
+
+
+def _branches(pay: DataFrame, sums: DataFrame, ways: Ways) -> DataFrame:
+    """Whole branches below ids on or above loops and forks, themselves included.
+
+    Returns (empno, returns, _members, _total, _max): returns says whether empno itself is in
+    one of the branches; _max leaves empno out.
+    """
+    # A branch is everyone whose forced way ends at the same fork or in the same loop.
+    labels = ways.loops.select(F.col("empno").alias("end"), F.col("label").alias("branch"))
+    under = ways.loops.select("empno", F.col("label").alias("branch"))
+    if ways.gates is not None:
+        forks = ways.gates.select(F.col("fork").alias("end")).distinct()
+        labels = labels.unionByName(forks.select("end", F.col("end").alias("branch")))
+        above = ways.above_forks().select("empno", F.col("fork").alias("branch"))
+        # Whoever leads into a loop is below all its members.
+        entered = above.join(ways.loops, "empno").select("label", above["branch"]).distinct()
+        around = entered.join(ways.loops, "label").select("empno", "branch")
+        under = stored(under.unionByName(above).unionByName(around).distinct(), "under")
+    members = stored(ways.ends.join(labels, "end").select("empno", "branch"), "branches")
+    totals = (
+        labels.join(sums.withColumnRenamed("empno", "end"), "end")
+        .groupBy("branch")
+        .agg(F.sum(F.col("members") + 1).alias("_n"), checked_sum(F.col("total_sal") + F.col("sal")).alias("_t"))
+    )
+    # The two best paid of a branch: one of them is not the id that asks.
+    by_pay = Window.partitionBy("branch").orderBy(F.col("sal").desc(), "empno")
+    best = members.join(pay, "empno").withColumn("_rank", F.row_number().over(by_pay)).where("_rank <= 2")
+    best = best.groupBy("branch").agg(F.collect_list(F.struct("empno", "sal")).alias("_best"))
+    own = members.withColumnRenamed("branch", "_own")
+    others = F.array_max(F.transform(F.filter("_best", lambda b: b["empno"] != F.col("empno")), lambda b: b["sal"]))
+    return (
+        under.join(totals, "branch")
+        .join(best, "branch")
+        .join(own, "empno", "left")
+        .groupBy("empno")
+        .agg(
+            F.coalesce(F.max(F.col("branch") == F.col("_own")), F.lit(False)).alias("returns"),
+            F.sum("_n").alias("_members"),
+            checked_sum("_t").alias("_total"),
+            F.max(others).alias("_max"),
+        )
     )
 
 
-def _links(staff: DataFrame) -> DataFrame:
-    """The followable links, written once under the checkpoint directory and shared."""
-    return Settler(staff, "links")(manager_links(staff))
-
-
-def _below(staff: DataFrame, links: DataFrame, with_pay: bool = True) -> DataFrame:
-    """(empno, members[, total_sal, max_sal]) for every linked-to id."""
-    pairs = _closure(staff, links)
-    if pairs is None:
-        return below_one_manager(staff)[0]
-    targets = links.select(F.col("dst").alias("empno")).distinct()
-    below = pairs.where(F.col("node") != F.col("anc"))
-    if not with_pay:
-        counts = below.groupBy(F.col("anc").alias("empno")).agg(F.count(F.lit(1)).alias("members"))
-        return targets.join(counts, "empno", "left")
-    pay = staff.groupBy(F.col("empno").alias("node")).agg(F.max("sal").alias("sal"))
-    sums = below.join(pay, "node").groupBy(F.col("anc").alias("empno")).agg(
-        F.count(F.lit(1)).alias("members"),
-        checked_sum("sal").alias("total_sal"),
-        F.max("sal").alias("max_sal"),
+def _below(staff: DataFrame, ways: Ways) -> DataFrame:
+    """Everyone below each linked-to id, itself excluded: (empno, members, total_sal, max_sal)."""
+    pay = stored(staff.groupBy("empno").agg(F.max("sal").alias("sal")), "pay")
+    sums = tree_sums(pay, ways.strides)
+    below = ways.links.select(F.col("dst").alias("empno")).distinct().join(sums, "empno")
+    if ways.gates is None and ways.loops.isEmpty():
+        return below.drop("sal")
+    # An id inside a branch is counted there with the tree below it.
+    rest = lambda whole, own, tree: F.when(F.col("returns"), F.col(whole) - own).otherwise(F.col(tree) + F.coalesce(whole, F.lit(0)))
+    return below.join(_branches(pay, sums, ways), "empno", "left").select(
+        "empno",
+        rest("_members", F.lit(1), "members").alias("members"),
+        rest("_total", F.col("sal"), "total_sal").alias("total_sal"),
+        F.greatest("max_sal", "_max").alias("max_sal"),
     )
-    return targets.join(sums, "empno", "left")
 
 
 def transitive_report_counts(staff: DataFrame) -> DataFrame:
     """Per id pointed to: distinct direct reports and everyone below, itself excluded."""
-    links = _links(staff)
-    others = links.where(F.col("src") != F.col("dst"))
-    direct = others.groupBy(F.col("dst").alias("empno")).agg(F.count(F.lit(1)).alias("direct_reports"))
-    return _below(staff, links, with_pay=False).join(direct, "empno", "left").select(
-        "empno",
-        F.coalesce("direct_reports", F.lit(0)).cast("long").alias("direct_reports"),
-        F.coalesce("members", F.lit(0)).cast("long").alias("reports_total"),
-    )
+    ways = ways_up(staff)
+    direct = ways.links.groupBy(F.col("dst").alias("empno")).agg(F.count_if(F.col("src") != F.col("dst")).alias("direct_reports"))
+    return direct.join(_below(staff, ways), "empno").select("empno", "direct_reports", F.col("members").alias("reports_total"))
 
 
 def subtree_payroll(staff: DataFrame) -> DataFrame:
@@ -125,9 +155,4 @@ def subtree_payroll(staff: DataFrame) -> DataFrame:
     An employee's salary is the largest over their rows. An id pointed to
     only by itself has no members: total 0 and no top salary (NULL).
     """
-    return _below(staff, _links(staff)).select(
-        "empno",
-        F.coalesce("members", F.lit(0)).cast("long").alias("members"),
-        F.coalesce("total_sal", F.lit(0)).cast("long").alias("total_sal"),
-        "max_sal",
-    )
+    return _below(staff, ways_up(staff))

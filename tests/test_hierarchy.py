@@ -7,7 +7,6 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from staffbook.operators import forest
 from staffbook.plans import hierarchy
 from tests.brute_graph import answers
 from tests.compare import same_bag
@@ -67,51 +66,31 @@ def test_random_graphs(spark, rows):
         assert ok, (name, rows, a, b)
 
 
-# Made-up organisations with one manager per id: trees, dead ends and loops only.
-one_manager = st.dictionaries(
-    st.sampled_from([str(i) for i in range(1, 13)]),
-    st.tuples(st.one_of(st.none(), st.sampled_from(["", "99"] + [str(i) for i in range(1, 13)])), st.integers(-5, 50)),
-    min_size=1,
-    max_size=12,
-)
-
-
-def _check_tree_sums(spark, rows):
-    staff = _staff(spark, rows)
-    assert forest.has_one_manager_per_id(staff)
-    below, loops = forest.below_one_manager(staff)
-    expected = answers(rows)
-    ok, a, b = same_bag(loops.collect(), expected["manager_cycles"])
-    assert ok, ("loops", rows, a, b)
-    got = [(r.empno, r.members or 0, r.total_sal or 0, r.max_sal) for r in below.collect()]
-    ok, a, b = same_bag(got, expected["subtree_payroll"])
-    assert ok, ("below", rows, a, b)
-
-
-@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
-@given(one_manager)
-def test_random_one_manager_graphs(spark, org):
-    _check_tree_sums(spark, [(e, m, s) for e, (m, s) in org.items()])
+def _check(spark, rows, names=QUERIES):
+    staff, expected = _staff(spark, rows), answers(rows)
+    for name in names:
+        ok, a, b = same_bag(getattr(hierarchy, name)(staff).collect(), expected[name])
+        assert ok, (name, [r for r in a if r not in b][:5], [r for r in b if r not in a][:5])
 
 
 def test_loops_with_trees_below(spark):
-    # Made-up: a three-person loop with trees under two members, a self loop, a chain.
-    _check_tree_sums(
+    # Made-up: a three-person loop with trees under two members, a self loop, a chain,
+    # and an id with two managers that leads into the loop and the chain.
+    _check(
         spark,
         [("1", "2", 10), ("2", "3", 30), ("3", "1", 30), ("4", "1", 5), ("5", "4", 7), ("6", "3", 40),
-         ("7", "7", 1), ("8", "7", 2), ("9", None, 3), ("10", "9", 4), ("11", "10", 6)],
+         ("7", "7", 1), ("8", "7", 2), ("9", None, 3), ("10", "9", 4), ("11", "10", 6),
+         ("12", "2", 8), ("12", "11", 8), ("13", "12", 50)],
     )
 
 
-def test_deep_chain_switches_to_tree_sums(spark, monkeypatch):
-    # Made-up: a chain 9 managers deep under a top, and a loop with a long tail;
-    # the switch point is lowered so the test stays small.
-    monkeypatch.setattr(hierarchy, "DEEP_LEVELS", 4)
-    rows = [("c0", None, 1)] + [(f"c{i}", f"c{i - 1}", i) for i in range(1, 10)]
-    rows += [("l0", "l1", 5), ("l1", "l0", 6)] + [(f"t{i}", "l0" if i == 0 else f"t{i - 1}", i) for i in range(7)]
-    staff = _staff(spark, rows)
-    assert hierarchy._closure(staff) is None
-    expected = answers(rows)
-    for name in ["manager_cycles", "transitive_report_counts", "subtree_payroll"]:
-        ok, a, b = same_bag(getattr(hierarchy, name)(staff).collect(), expected[name])
-        assert ok, (name, a, b)
+def test_deep_chain_with_one_fork(spark):
+    # Made-up: 200 managers above each other; one of them has a second manager far
+    # above, and the last one hangs below a loop that has a long tail.
+    rows = [("c0", None, 1)] + [(f"c{i}", f"c{i - 1}", i) for i in range(1, 200)] + [("c150", "c20", 150)]
+    rows += [("l0", "l1", 5), ("l1", "l0", 6)] + [(f"t{i}", "l0" if i == 0 else f"t{i - 1}", i) for i in range(40)]
+    _check(spark, rows)
+
+
+def test_no_staff(spark):
+    _check(spark, spark.createDataFrame([], "empno string, mgr string, sal bigint").collect())
