@@ -13,6 +13,9 @@ committer makes each folder appear whole or not at all. So:
   counts once;
 * re-running a step overwrites its uncommitted version folder.
 
+The last two versions stay, so a table read just before a step can still be
+used; a run removes the older ones that it wrote itself.
+
 Layout under the store folder: ``tables/v=<n>/`` (the stored table) and
 ``files/v=<n>/`` (file names merged by step n). One job at a time may merge
 into a store.
@@ -21,14 +24,14 @@ into a store.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffbook.operators import aggregates as agg
 from staffbook.operators.joins import broadcast_bounded, join_dept
 from staffbook.plans.quality import arrival_key
 from staffbook.sources.departments import dept_lookup
-from staffbook.sources.employees import manager, raw_emp, salary
+from staffbook.sources.employees import manager, raw_emp, require_full_line, salary
 
 DEFAULT_FILES_PER_MERGE = 1
 
@@ -75,6 +78,11 @@ def _pending_files(spark: SparkSession, lines: DataFrame, store_dir: str, limit:
     return [r.file_name for r in files.orderBy("file_time", "file_name").limit(limit).collect()]
 
 
+def _remove_folder(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def merge_files(
     spark: SparkSession,
     lines: DataFrame,
@@ -90,6 +98,7 @@ def merge_files(
     if files_per_merge < 1:
         raise ValueError("files_per_merge must be >= 1")
     version = committed_version(spark, store_dir)
+    written: list[str] = []
     while True:
         pending = _pending_files(spark, lines, store_dir, max(files_per_merge, LIST_AHEAD))
         if not pending:
@@ -99,10 +108,13 @@ def merge_files(
             stored = spark.read.parquet(f"{store_dir}/tables/v={version}") if version else None
             version += 1
             batch = lines.where(F.col("file_name").isin(names))
-            combine(stored, batch).write.mode("overwrite").parquet(f"{store_dir}/tables/v={version}")
+            written.append(f"{store_dir}/tables/v={version}")
+            combine(stored, batch).write.mode("overwrite").parquet(written[-1])
             spark.createDataFrame([(n,) for n in names], "file_name string").write.mode("overwrite").parquet(
                 f"{store_dir}/files/v={version}"
             )
+            if len(written) > 2:
+                _remove_folder(spark, written.pop(0))
 
 
 # --- current staff ---------------------------------------------------------------
@@ -151,6 +163,77 @@ def current_staff_upsert(
     return stored.select(*CURRENT_COLUMNS)
 
 
+# --- employee history ---------------------------------------------------------------
+
+HISTORY_SCHEMA = (
+    "empno string, version int, ename string, job string, mgr string, sal bigint, deptno string, "
+    "valid_from timestamp_ntz, valid_to timestamp_ntz"
+)
+
+
+def combine_history(stored: DataFrame | None, new_lines: DataFrame) -> DataFrame:
+    """Stored versions and those that the new lines start.
+
+    Closed versions never change. Only the open version of an id named in the
+    new lines is compared with them, line by line in arrival order.
+    """
+    fresh = raw_emp(new_lines, keep=["file_name", "line_no", "file_time"]).select(
+        require_full_line(F.col("empno"), "empno").alias("empno"),
+        F.lit(0).alias("version"),
+        "ename", "job", manager().alias("mgr"), salary().alias("sal"), "deptno",
+        F.col("file_time").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"), "file_name", "line_no",
+    )
+    lines = fresh
+    if stored is not None:
+        stored = stored.select(*fresh.columns)
+        touched = broadcast_bounded(fresh.select("empno").distinct(), new_lines)
+        current = stored.where("valid_to is null")
+        untouched = stored.where("valid_to is not null").unionByName(current.join(touched, "empno", "left_anti"))
+        lines = current.join(touched, "empno", "left_semi").select(*fresh.columns).unionByName(fresh)
+    whole = Window.partitionBy("empno")
+    arrival = whole.orderBy("valid_from", "file_name", "line_no")
+    record = F.struct("ename", "job", "mgr", "sal", "deptno")
+    starts = lines.withColumn("_before", F.lag(record).over(arrival)).where(~record.eqNullSafe(F.col("_before"))).drop("_before")
+    # The open version comes first and keeps its number; new ids start at 1.
+    number = F.greatest(F.max("version").over(whole), F.lit(1)) + F.row_number().over(arrival) - 1
+    versions = starts.select(
+        *[
+            {"version": number, "valid_to": F.lead("valid_from").over(arrival)}.get(c, F.col(c)).alias(c)
+            for c in fresh.columns
+        ]
+    )
+    return versions if stored is None else untouched.unionByName(versions)
+
+
+def _refuse_late_files(spark: SparkSession, lines: DataFrame, store_dir: str) -> None:
+    done = merged_files(spark, store_dir)
+    if done is None:
+        return
+    landed = lines.groupBy("file_name").agg(F.max("file_time").alias("file_time"))
+    known = landed.join(done.select("file_name", F.lit(True).alias("merged")), "file_name", "left")
+    place = F.struct("file_time", "file_name")
+    last, first = known.agg(F.max(F.when(F.col("merged"), place)), F.min(F.when(F.col("merged").isNull(), place))).first()
+    if last and first and first < last:
+        raise ValueError(f"{first.file_name} landed before files that the history already holds; rebuild it in a new store")
+
+
+def employee_history(
+    spark: SparkSession, lines: DataFrame, store_dir: str, files_per_merge: int = DEFAULT_FILES_PER_MERGE
+) -> DataFrame:
+    """Merge arriving files into every employee's record history; returns it.
+
+    A version starts wherever the record of an id (name, job, manager, salary,
+    department) differs from its line before, and is valid until the next one starts.
+    Fails on a line with fewer than eight fields or a bad salary, and on a file
+    that landed before files already merged, since its place in the history is lost.
+    """
+    _refuse_late_files(spark, lines, store_dir)
+    stored = merge_files(spark, lines, store_dir, combine_history, files_per_merge)
+    if stored is None:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return stored.drop("file_name", "line_no")
+
+
 # --- department totals --------------------------------------------------------------
 
 

@@ -370,6 +370,12 @@ def current_staff_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.current_staff_upsert(spark, tables.emp_lines(spark, tables_dir), store)
 
 
+def employee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every export file, in arrival order, into a new store of record histories."""
+    store = scratch_path(spark, "employee-history")
+    return incremental.employee_history(spark, tables.emp_lines(spark, tables_dir), store)
+
+
 def incremental_dept_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add every export file, in arrival order, to a new store of department totals."""
     store = scratch_path(spark, "dept-totals")

@@ -1,10 +1,12 @@
 """Sinks, the ordered single file, and the incremental stores."""
 
+import datetime
 import os
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from staffbook import runs
@@ -88,6 +90,49 @@ def test_unfinished_step_is_redone(spark, data_root, scratch):
     assert_same_bag(result, duck(tables_dir, reference_sql("incremental_dept_totals")))
 
 
+def _export(name, day, *lines):
+    """Rows of a made-up export file that landed on a day of January 2026."""
+    landed = datetime.datetime(2026, 1, day)
+    return [(name, k + 1, line, landed) for k, line in enumerate(lines)]
+
+
+EXPORT_SCHEMA = "file_name string, line_no long, line string, file_time timestamp_ntz"
+
+
+def test_employee_history_across_runs(spark, scratch):
+    # Made-up exports: a raise, a return to the old salary, a repeat, and a change within one file.
+    first = _export("a", 1, "1,ADA,DEV,,01-1月-90,10,,7", "2,BO,DEV,1,01-1月-90,5,,7")
+    rest = _export("b", 2, "1,ADA,DEV,,01-1月-90,12,,7", "2,BO,DEV,1,02-2月-91,+5,9,7") + _export(
+        "c", 3, "1,ADA,DEV,,01-1月-90,10,,7", "2,BO,DEV,,01-1月-90,5,,7", "2,BO,OPS,,01-1月-90,5,,7"
+    )
+    frame = lambda rows: spark.createDataFrame(rows, EXPORT_SCHEMA)
+    incremental.employee_history(spark, frame(first), f"{scratch}/h")
+    day = lambda d: datetime.datetime(2026, 1, d)
+    expected = [
+        ("1", 1, "ADA", "DEV", None, 10, "7", day(1), day(2)),
+        ("1", 2, "ADA", "DEV", None, 12, "7", day(2), day(3)),
+        ("1", 3, "ADA", "DEV", None, 10, "7", day(3), None),
+        ("2", 1, "BO", "DEV", "1", 5, "7", day(1), day(3)),
+        ("2", 2, "BO", "DEV", None, 5, "7", day(3), day(3)),
+        ("2", 3, "BO", "OPS", None, 5, "7", day(3), None),
+    ]
+    for _ in range(2):  # the second time every file is merged already
+        got = incremental.employee_history(spark, frame(first + rest), f"{scratch}/h")
+        assert sorted((tuple(r) for r in got.collect()), key=lambda r: r[:2]) == expected
+    with pytest.raises(ValueError, match="landed before"):
+        incremental.employee_history(spark, frame(first + rest + _export("late", 2, "3,CY,DEV,,01-1月-90,1,,7")), f"{scratch}/h")
+    for line, message in (("1,ADA,DEV,,01-1月-90,10", "fewer than 8 fields"), ("1,ADA,DEV,,01-1月-90,1.5,,7", "whole number")):
+        with pytest.raises(PySparkException, match=message):
+            incremental.employee_history(spark, frame(_export("bad", 1, line)), f"{scratch}/{message[:5]}")
+
+
+def test_store_keeps_two_versions_of_a_run(spark, scratch):
+    rows = [row for d in range(1, 6) for row in _export(f"f{d}", d, f"{d},N,DEV,,01-1月-90,{d},,7")]
+    result = incremental.current_staff_upsert(spark, spark.createDataFrame(rows, EXPORT_SCHEMA), f"{scratch}/s")
+    assert result.count() == 5
+    assert sorted(os.listdir(f"{scratch}/s/tables")) == ["v=4", "v=5"]
+
+
 def test_store_rejects_bad_step_size(spark, data_root, scratch):
     with pytest.raises(ValueError):
         incremental.current_staff_upsert(spark, _lines(spark, data_root), f"{scratch}/s", files_per_merge=0)
@@ -136,8 +181,6 @@ EMP_LINE = st.builds(
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(FILE, st.lists(EMP_LINE, min_size=1, max_size=4)), min_size=1, max_size=4), st.integers(1, 3), st.integers(0, 4))
 def test_stores_match_plain_python(spark, tmp_path_factory, files, per_step, first_run):
-    import datetime
-
     rows, seen = [], set()
     for (name, day), lines in files:
         if name in seen:
