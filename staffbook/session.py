@@ -3,13 +3,11 @@
 Jobs that must write intermediate folders (report folders that are read
 back, stored tables, stream checkpoints) put them under the session's
 checkpoint directory, which on a cluster is a shared, fault-tolerant folder.
-It is read from the session; ``ensure_checkpoint_dir`` only fills it in when
-it is unset, as in local runs and tests.
+It is read from the session, never chosen here.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,16 +42,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint directory, or a new local one when unset."""
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
-        local = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.sparkContext.setCheckpointDir(local)
-        return checkpoint_dir(spark)
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint directory."""
     return f"{checkpoint_dir(spark).rstrip('/')}/staffbook-{label}-{uuid.uuid4().hex}"

@@ -2,14 +2,15 @@ import os
 
 import pytest
 
-from staffbook.session import ensure_checkpoint_dir, local_session
+from staffbook.session import local_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = local_session("local[4]", shuffle_partitions=8, app_name="staffbook-tests")
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 
 
