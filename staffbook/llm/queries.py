@@ -81,23 +81,20 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     next document. Both likenesses show how a fingerprint reacts to a half
     shared and to an unrelated text.
     """
-    text = F.col("text")
     texts = _table(spark, tables_dir, "documents").select("doc_id", whole_text("text").alias("text"))
-    rows = texts.select("doc_id", F.struct("text", winnowing.winnow(text).alias("picks")).alias("own"))
-    half = F.floor(F.length("own.text") / 2).cast("int")
-    edited = F.concat(
-        F.substring("own.text", F.lit(1), F.length("own.text") - half), F.substring("next.text", F.lit(1), half)
-    )
-    both = winnowing.with_next(rows, "doc_id", "own").select("doc_id", "own", F.col("next.picks").alias("next_picks"), edited.alias("edited"))
-    done = both.withColumn("edited_picks", winnowing.winnow(F.col("edited")))
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next", F.lit(1), half))
+    # Only texts are shuffled: hashes hardly compress, so each is chosen where it is compared.
+    both = winnowing.with_next(texts, "doc_id", "text").withColumn("edited", edited)
+    done = both.withColumns({f"{name}_picks": winnowing.winnow(F.col(name)) for name in ("text", "next", "edited")})
     return done.select(
         "doc_id",
-        F.length("own.text").cast("long").alias("n_chars"),
+        F.length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        winnowing.as_text(F.col("own.picks")).alias("fingerprint"),
+        winnowing.as_text(F.col("text_picks")).alias("fingerprint"),
         winnowing.as_text(F.col("edited_picks")).alias("edited_fingerprint"),
-        winnowing.likeness(F.col("own.picks"), F.col("edited_picks")).alias("near_edited"),
-        winnowing.likeness(F.col("own.picks"), F.col("next_picks")).alias("near_next"),
+        winnowing.likeness(F.col("text_picks"), F.col("edited_picks")).alias("near_edited"),
+        winnowing.likeness(F.col("text_picks"), F.col("next_picks")).alias("near_next"),
     )
 
 

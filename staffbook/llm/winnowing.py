@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from staffbook.llm.shared import SPACE, whole_text
 
 GRAM = 5
-WINDOW = 24
+# Small, so that texts of few words choose several hashes and a shared half of them is found.
+WINDOW = 4
 # A chosen hash is one long: 40 bits of hash above 24 bits that count down from the text's start,
 # so the smallest value is the smallest hash and, among equal ones, the rightmost.
 PLACES = (1 << 24) - 1

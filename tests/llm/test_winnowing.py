@@ -35,6 +35,21 @@ def test_shared_passage_shares_a_hash(spark):
         assert all(s in passage for s in spots)
 
 
+def test_short_texts_that_share_half_are_alike(spark):
+    rng = random.Random(5)
+    words = lambda count: [f"w{rng.randrange(10**8, 10**9)}" for _ in range(count)]
+    rows = []
+    for size in range(20, 61):
+        text = words(size)
+        rows.append((size, " ".join(text), " ".join(text[: size // 2] + words(size - size // 2)), " ".join(words(size))))
+    picks = lambda name: winnowing.winnow(F.col(name))
+    got = spark.createDataFrame(rows, "size int, text string, edited string, other string").select(
+        "size", winnowing.likeness(picks("text"), picks("edited")).alias("edited"), winnowing.likeness(picks("text"), picks("other")).alias("other")
+    )
+    for r in got.collect():
+        assert r.edited > 0 and r.other == 0, r
+
+
 def test_likeness_and_equal_texts(spark):
     rows = [(k, t, s) for k, (_, t, s) in enumerate(ODD_ROWS)]
     picks = documents(spark, rows).select("doc_id", winnowing.winnow(F.coalesce("text", F.lit(""))).alias("p"))
