@@ -1,12 +1,12 @@
-"""Pack documents into training sequences whose make-up follows the sources' shares.
+"""Pack documents into training sequences that each follow the sources' shares.
 
-Every source is a queue of tokens, served by deficit round-robin: it is owed its
-share of each window, is served `quantum` tokens at a time, and what it is still
-owed carries over to the next window. With fixed shares the whole schedule has a
-closed form: the k-th quantum of a source is due at time (k + 1/2) / share, and
-quanta are laid down in order of that time. So every task places its own
-documents without seeing the others, deficits carry over windows and
-tasks alike, and all windows but the last are full.
+Every source is a queue of tokens and is served its share of every sequence; the
+part of a token it is still owed carries over to the next one. The sources are
+halved again and again: of the first n tokens of a group, the first half of its
+sources has floor(n * its share), the other half the rest. Both only grow with n
+and always add up, so how much of a queue lies before any point of the stream has a
+closed form. Every task places its own documents without seeing the others, and
+all sequences but the last ones are full.
 
 The last, unfilled window is cut into sequences whose lengths are powers of two, which
 need no padding.
@@ -25,59 +25,82 @@ from pyspark.sql import functions as F
 from staffbook.llm.shared import settle, whole_text
 from staffbook.llm.tokens import WordTokenizer, read_ranks
 
-FINE = 1 << 20
+
+def scaled(amount: np.ndarray, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """floor(amount * part / whole), exact while the amount and the result stay below 2**50."""
+    guess = (amount * (part / whole)).astype(np.int64)
+    # The products may wrap around, but their small difference is right.
+    return guess + (amount * part - guess * whole) // whole
 
 
 class Schedule:
     """Where each token of each source's queue lies in the packed stream."""
 
-    def __init__(self, totals: list[int], quantum: int, window: int):
-        self.totals, self.quantum, self.window = np.array(totals, np.int64), quantum, window
-        self.quanta = -(-self.totals // quantum)
-        self.end = int(self.totals.sum())
-        # Whole-number shares keep the order of quanta exact.
-        self.shares = np.maximum(1, np.round(self.totals / max(self.end, 1) * FINE)).astype(np.int64)
-        full, rest = divmod(self.end, window)
+    def __init__(self, totals: list[int], window: int):
+        self.window = window
+        self.full, rest = divmod(sum(totals), window)
         sizes = [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
-        self.tail = full * window + np.cumsum([0, *sizes])
-        self.full = full
-
-    def starts(self, source: int, quanta: np.ndarray) -> np.ndarray:
-        """Stream position of the first token of the given quanta of a source."""
-        due = (2 * quanta[:, None] + 1) * self.shares[None, :] - self.shares[source]
-        twice = 2 * self.shares[source]
-        # Quanta of another source that are due earlier; on a tie the source named first goes first.
-        earlier = np.where(np.arange(len(self.shares)) < source, due // twice + 1, -(-due // twice))
-        earlier = np.clip(earlier, 0, self.quanta[None, :])
-        earlier[:, source] = quanta
-        return np.minimum(earlier * self.quantum, self.totals[None, :]).sum(axis=1)
-
-    def place(self, source: int, first: int, length: int) -> Iterator[tuple[int, int, int, int]]:
-        """Pieces (start, length, sequence, offset) of a document that begins at `first` in its queue."""
-        quanta = np.arange(first // self.quantum, (first + length - 1) // self.quantum + 1)
-        at = self.starts(source, quanta)
-        begin = np.maximum(quanta * self.quantum, first)
-        at += begin - quanta * self.quantum
-        end = np.minimum((quanta + 1) * self.quantum, first + length)
-        run_start, run_at, run_length = 0, int(at[0]), 0
-        for position, size in zip(at.tolist(), (end - begin).tolist()):
-            if position != run_at + run_length:
-                yield from self.cut(run_start, run_at, run_length)
-                run_start, run_at, run_length = run_start + run_length, position, 0
-            run_length += size
-        yield from self.cut(run_start, run_at, run_length)
-
-    def cut(self, start: int, at: int, length: int) -> Iterator[tuple[int, int, int, int]]:
-        """Cut neighbouring tokens at the ends of sequences."""
-        while length:
-            sequence, offset = divmod(at, self.window)
-            left = self.window - offset
-            if sequence == self.full:
-                k = int(np.searchsorted(self.tail, at, "right")) - 1
-                sequence, offset, left = self.full + k, at - int(self.tail[k]), int(self.tail[k + 1]) - at
-            size = min(left, length)
-            yield start, size, sequence, offset
-            start, at, length = start + size, at + size, length - size
+        self.tail = self.full * window + np.cumsum([0, *sizes])
+        # For each halving and source: tokens of the first half and of the group, and whether the source is in the second half.
+        self.halvings: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        upto = np.cumsum([0, *totals])
+        groups = [(0, len(totals))]
+        while groups := [(low, high) for low, high in groups if high - low > 1]:
+            first, whole, second = np.ones(len(totals), np.int64), np.ones(len(totals), np.int64), np.zeros(len(totals), bool)
+            halves = []
+            for low, high in groups:
+                middle = (low + high) // 2
+                first[low:high], whole[low:high], second[middle:high] = upto[middle] - upto[low], upto[high] - upto[low], True
+                halves += [(low, middle), (middle, high)]
+            self.halvings.append((first, whole, second))
+            groups = halves
+
+    def served(self, source: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the first `tokens` tokens of the stream, those of the source and those of all sources named before it."""
+        before = np.zeros_like(tokens)
+        for first, whole, second in self.halvings:
+            part, later = scaled(tokens, first[source], whole[source]), second[source]
+            before += np.where(later, part, 0)
+            tokens = np.where(later, tokens - part, part)
+        return tokens, before
+
+    def sequence(self, source: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """The sequence that holds the given token of a source's queue."""
+        for first, whole, second in reversed(self.halvings):
+            first, whole, later = first[source], whole[source], second[source]
+            # The place in the group at which the half has been served one token more than `token`.
+            # The first half rounds down, so its places are counted from the other side.
+            place = scaled(np.where(later, token, -token - 1), whole, np.where(later, whole - first, first))
+            token = np.where(later, place, -place - 1)
+        return np.where(token < self.tail[0], token // self.window, self.full + np.searchsorted(self.tail, token, "right") - 1)
+
+    def begin(self, sequence: np.ndarray) -> np.ndarray:
+        """Tokens of the stream before a sequence."""
+        return np.where(sequence < self.full, sequence * self.window, self.tail[np.clip(sequence - self.full, 0, len(self.tail) - 1)])
+
+    def place(self, source: np.ndarray, first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Pieces of documents that begin at `first` in their source's queue.
+
+        Gives arrays: the document's number, start, length, sequence and offset of each piece.
+        """
+        opens = self.sequence(source, first)
+        spans = self.sequence(source, first + length - 1) - opens + 1
+        # A rare source skips sequences: its documents are followed token by token.
+        rare = spans > length
+        counts = np.minimum(spans, length)
+        doc = np.repeat(np.arange(len(first)), counts)
+        nth = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
+        sequence = opens[doc] + nth
+        single = rare[doc]
+        sequence[single] = self.sequence(source[doc[single]], (first[doc] + nth)[single])
+        fresh = (nth == 0) | (sequence != np.roll(sequence, 1))
+        doc, sequence = doc[fresh], sequence[fresh]
+        low, low_before = self.served(source[doc], self.begin(sequence))
+        high, high_before = self.served(source[doc], self.begin(sequence + 1))
+        start, end = np.maximum(low, first[doc]), np.minimum(high, (first + length)[doc])
+        some = end > start
+        pieces = (doc, start - first[doc], end - start, sequence, high_before - low_before + start - low)
+        return tuple(x[some] for x in pieces)
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
@@ -110,7 +133,6 @@ def pack(
     docs: DataFrame,
     tokenizer_path: str,
     window: int = 1024,
-    quantum: int = 256,
     end_id: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -129,23 +151,27 @@ def pack(
     earlier = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     queues = settle(by_task.select("source", "task", "tokens", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("queued")), "queues")
     totals = queues.groupBy("source").agg(F.sum("tokens").alias("tokens")).orderBy("source").collect()
-    schedule = Schedule([r.tokens for r in totals], quantum, window)
+    schedule = Schedule([r.tokens for r in totals], window)
     place = {r.source: k for k, r in enumerate(totals)}
     stored = WordTokenizer(read_ranks(tokenizer_path)).type
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for low in range(0, len(batch), 500):
-                rows = []
-                for x in batch.iloc[low : low + 500].itertuples(index=False):
-                    ids = np.frombuffer(x.ids, stored).astype("<u4")
-                    for start, length, sequence, offset in schedule.place(place[x.source], x.first, len(ids)):
-                        rows.append((x.id, start, length, len(ids), sequence, offset, ids[start : start + length].tobytes()))
-                yield pd.DataFrame(rows, columns=["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+                part = batch.iloc[low : low + 500]
+                ids = np.frombuffer(b"".join(part["ids"]), stored).astype("<u4").tobytes()
+                sizes = part["tokens"].to_numpy(np.int64)
+                doc, start, length, sequence, offset = schedule.place(part["source"].map(place).to_numpy(np.int64), part["first"].to_numpy(np.int64), sizes)
+                at = 4 * ((np.cumsum(sizes) - sizes)[doc] + start)
+                pieces = [ids[a:b] for a, b in zip(at.tolist(), (at + 4 * length).tolist())]
+                yield pd.DataFrame({
+                    "id": part["id"].to_numpy(object)[doc], "start": start, "length": length, "doc_tokens": sizes[doc],
+                    "sequence_id": sequence, "offset": offset, "ids": pieces,
+                })
 
     kind = docs.schema[id_col].dataType.simpleString()
     known = tokens.join(queues.select("source", "task", "queued"), ["source", "task"])
-    out = known.select("id", "source", (F.col("queued") + F.col("before")).alias("first"), "ids").mapInPandas(
+    out = known.select("id", "source", (F.col("queued") + F.col("before")).alias("first"), "tokens", "ids").mapInPandas(
         placed, "id string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     )
     return out.select(F.col("id").cast(kind).alias(id_col), *out.columns[1:])

@@ -27,15 +27,15 @@ def test_ids_equal_the_tokenizer_on_whole_texts():
 
 @pytest.mark.parametrize("totals", [[5], [1024], [3000, 17, 900], [40_000, 1, 1, 22_222, 256, 9_000]])
 def test_schedule_places_every_token_once(totals):
-    schedule = packing.Schedule(totals, quantum=64, window=256)
+    schedule = packing.Schedule(totals, window=256)
     taken, rng = {}, np.random.default_rng(1)
     for source, total in enumerate(totals):
         first = 0
         while first < total:
             length = min(int(rng.integers(1, 700)), total - first)
-            pieces = list(schedule.place(source, first, length))
-            assert [p[0] for p in pieces] == list(np.cumsum([0, *(p[1] for p in pieces)]))[:-1]
-            for _, size, sequence, offset in pieces:
+            pieces = list(zip(*(x.tolist() for x in schedule.place(*map(np.array, ([source], [first], [length]))))))
+            assert [p[1] for p in pieces] == list(np.cumsum([0, *(p[2] for p in pieces)]))[:-1]
+            for _, _, size, sequence, offset in pieces:
                 for k in range(offset, offset + size):
                     assert taken.setdefault((sequence, k), source) is source and k < 256
             first += length
@@ -46,18 +46,40 @@ def test_schedule_places_every_token_once(totals):
     # Gapless, and no sequence needs padding.
     assert all((s, k) in taken for s, n in lengths.items() for k in range(n))
     assert all(n == 256 or n & (n - 1) == 0 for n in lengths.values())
-    # What each source is owed never exceeds a few quanta.
+    # What each source is owed never exceeds a few tokens.
     full, served = sum(totals) // 256, np.zeros(len(totals))
     for sequence in range(full):
         for k in range(256):
             served[taken[sequence, k]] += 1
         owed = np.array(totals) / sum(totals) * (sequence + 1) * 256
-        assert np.abs(served - owed).max() <= 64 * 2
+        assert np.abs(served - owed).max() <= 3
+
+
+def test_every_sequence_holds_the_mix_of_twenty_sources():
+    totals = np.random.default_rng(2).integers(45_000, 55_000, 20)
+    schedule = packing.Schedule(totals.tolist(), window=1024)
+    source, _, length, sequence, _ = schedule.place(np.arange(20), np.zeros(20, np.int64), totals)
+    held = np.zeros((sequence.max() + 1, 20))
+    np.add.at(held, (sequence, source), length)
+    full = held[: totals.sum() // 1024]
+    assert (full.sum(axis=1) == 1024).all()
+    assert np.abs(full - 1024 * totals / totals.sum()).max() <= 3
+
+
+def test_shares_stay_exact_for_very_long_queues():
+    totals = [3 * 10**14 + 7, 1, 5 * 10**14 + 1]
+    schedule = packing.Schedule(totals, window=1024)
+    ends = schedule.served(np.arange(3), np.full(3, sum(totals)))[0]
+    assert ends.tolist() == totals
+    for source, token in [(0, 0), (0, totals[0] - 1), (1, 0), (2, 10**14), (2, totals[2] - 1)]:
+        sequence = schedule.sequence(np.array([source]), np.array([token]))
+        low, high = (schedule.served(np.array([source]), schedule.begin(sequence + k))[0][0] for k in (0, 1))
+        assert low <= token < high
 
 
 @needs_tokenizer
 def test_pieces_give_back_all_ids(spark):
-    got = packing.pack(documents(spark, ODD_ROWS).repartition(3), PATH, window=128, quantum=32).collect()
+    got = packing.pack(documents(spark, ODD_ROWS).repartition(3), PATH, window=128).collect()
     plain = tokenizers.Tokenizer.from_file(PATH)
     texts = {}
     for r in got:
