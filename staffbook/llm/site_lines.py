@@ -14,21 +14,24 @@ from staffbook.llm.shared import settle, whole_text
 
 
 def boilerplate_lines(
-    docs: DataFrame, text_col: str = "text", site_col: str = "source", ratio: float = 0.05, least_pages: int = 5
+    docs: DataFrame, text_col: str = "text", site_col: str = "source", ratio: float = 0.05, least_pages: int = 3
 ) -> DataFrame:
     """One row per boilerplate line: site, line_key, pages, site_pages.
 
     Lines are compared without surrounding white space, by a 128-bit key;
-    blank lines never count. `least_pages` keeps two pages of a tiny site
-    that share a sentence from losing it.
+    blank lines never count. `least_pages` keeps two copies of one article on a small
+    site from losing their text; at the default ratio it matters below 40 pages only.
+    A row that is stored several times is one page.
     """
     lines = F.array_distinct(F.transform(F.split(whole_text(text_col), "\n"), lambda x: F.trim(x)))
-    pages = docs.select(F.col(site_col).alias("site"), lines.alias("lines"))
-    site_pages = pages.groupBy("site").agg(F.count(F.lit(1)).alias("site_pages"))
+    pages = docs.select(F.col(site_col).alias("site"), F.xxhash64(F.struct("*").cast("string")).alias("page"), lines.alias("lines"))
+    site_pages = pages.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("site_pages"))
     counted = (
-        pages.select("site", F.explode("lines").alias("line"))
+        pages.select("site", "page", F.explode("lines").alias("line"))
         .where("line != ''")
-        .groupBy("site", F.xxhash64("line").alias("a"), F.xxhash64("line", F.lit(1)).alias("b"))
+        .select("site", "page", F.xxhash64("line").alias("a"), F.xxhash64("line", F.lit(1)).alias("b"))
+        .distinct()
+        .groupBy("site", "a", "b")
         .agg(F.count(F.lit(1)).alias("pages"))
         .where(F.col("pages") >= least_pages)
     )
@@ -40,7 +43,7 @@ def boilerplate_lines(
 
 
 def drop_site_lines(
-    docs: DataFrame, text_col: str = "text", site_col: str = "source", ratio: float = 0.05, least_pages: int = 5
+    docs: DataFrame, text_col: str = "text", site_col: str = "source", ratio: float = 0.05, least_pages: int = 3
 ) -> DataFrame:
     """The same rows and columns, boilerplate lines removed from text_col.
 

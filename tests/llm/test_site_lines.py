@@ -20,6 +20,14 @@ def test_lines_go_by_their_share_on_each_site(spark):
     assert "menu" in want[1] and "menu" not in want[2]
 
 
+def test_small_sites_lose_their_menu_and_keep_copied_articles(spark):
+    for size in (10, 50, 100):
+        own = [f"article {max(k, 1)}" for k in range(size)]
+        rows = [(k, f"menu\n{text}" if k < 0.4 * size else text, "a") for k, text in enumerate(own)]
+        got = drop_site_lines(documents(spark, rows))
+        assert {r.doc_id: r.text for r in got.collect()} == dict(enumerate(own))
+
+
 def test_odd_rows_stay(spark):
     docs = documents(spark, ODD_ROWS)
     got = drop_site_lines(docs)
