@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffbook.llm import archive, exact_dedup, html_text, mixing, packing, simhash, site_lines, toxicity, url_filter, winnowing
+from staffbook.llm import archive, exact_dedup, html_text, mixing, packing, simhash, site_lines, toxicity, transducer, url_filter, winnowing
 from staffbook.llm.shared import whole_text
 from staffbook.session import scratch_path
 
@@ -111,3 +111,19 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs, labels)
     scored = toxicity.score_documents(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as token ids and back, with digests of both.
+
+    Reads the rank file byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
+    """
+    ranks = transducer.read_rank_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = _table(spark, tables_dir, "documents").select("doc_id", transducer.token_ids(F.col("text"), ranks).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", transducer.token_text(F.col("ids"), ranks).alias("decoded"))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
