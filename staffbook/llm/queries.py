@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffbook.llm import archive, exact_dedup, html_text, mixing, packing, simhash, site_lines, toxicity, transducer, url_filter, winnowing
-from staffbook.llm.shared import whole_text
+from staffbook.llm import alignment, archive, exact_dedup, html_text, mixing, packing, simhash, site_lines, toxicity, transducer, url_filter, winnowing
+from staffbook.llm.shared import settle, whole_text
 from staffbook.session import scratch_path
 
 URL_RULES = (
@@ -127,3 +127,16 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tokens of every document aligned between two tokenizers, with a digest of the groups.
+
+    Reads byte_bpe_50k.json and piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    aligned = alignment.align_tokens(_table(spark, tables_dir, "documents"), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    # The groups are as long as the texts; only their digests are stored.
+    return alignment.rate_links(settle(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignments"))

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import json
-import re
 from functools import cached_property
 
 import numpy as np
 import tiktoken
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces that PATTERN never joins: a word with the space before it, or white space. The four
-# separator controls count as white space in Python only.
-PIECE = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]")
+from staffbook.llm.transducer import PATTERN, PIECE, Encoder
+
 MOST_KNOWN = 400_000
+# The library's split pattern runs out of stack on very long runs of white space.
+LONG_PIECE = 1_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -50,6 +49,10 @@ class WordTokenizer:
     def encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
 
+    @cached_property
+    def long_pieces(self) -> Encoder:
+        return Encoder(self.ranks)
+
     @cached_property
     def known(self) -> dict[str, bytes]:
         return {}
@@ -62,6 +65,9 @@ class WordTokenizer:
         for piece in PIECE.findall(text):
             ids = known.get(piece)
             if ids is None:
-                ids = known[piece] = np.array(self.encoding.encode_ordinary(piece), self.type).tobytes()
+                if len(piece) > LONG_PIECE:
+                    ids = self.long_pieces.encode(piece).astype(self.type).tobytes()
+                else:
+                    ids = known[piece] = np.array(self.encoding.encode_ordinary(piece), self.type).tobytes()
             out.append(ids)
         return b"".join(out)
