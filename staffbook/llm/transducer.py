@@ -30,7 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # separator controls count as white space in Python only.
 PIECE = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]")
 MOST_STATES = 200_000
-MOST_WORDS = 300_000
+MOST_WORDS = 400_000
 LONG_WORD = 100
 NEVER = 1 << 62
 NONE = (1 << 31) - 1
@@ -204,14 +204,12 @@ class Encoder:
         words, out = self.words, []
         if len(words) > MOST_WORDS:
             words.clear()
-        for piece in PIECE.findall(text):
-            ids = words.get(piece)
+        for word in self.split.findall(text):
+            ids = words.get(word)
             if ids is None:
-                # A word of letters only is one match of the pattern.
-                parts = [piece] if piece.removeprefix(" ").isalpha() else self.split.findall(piece)
-                ids = array("i", [k for part in parts for k in self.encode_word(part.encode())]).tobytes()
-                if len(piece) < LONG_WORD:
-                    words[piece] = ids
+                ids = array("i", self.encode_word(word.encode())).tobytes()
+                if len(word) < LONG_WORD:
+                    words[word] = ids
             out.append(ids)
         return np.frombuffer(b"".join(out), np.int32)
 
@@ -307,3 +305,17 @@ def token_text(ids: Column, ranks: dict[bytes, int]) -> Column:
             yield pd.Series([decoder.decode(row.tolist()) for row in rows], dtype="object")
 
     return decoded(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def round_trip(text: Column, ranks: dict[bytes, int]) -> Column:
+    """The ids of a text and the text that they decode to, as a struct of ids and decoded."""
+    encoder = Encoder(ranks)
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def converted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        decoder = Decoder(ranks)
+        for texts in batches:
+            ids = [encoder.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [decoder.decode(row.tolist()) for row in ids]})
+
+    return converted(F.coalesce(text, F.lit("")))
