@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffbook.llm import alignment, archive, exact_dedup, html_text, mixing, packing, simhash, site_lines, toxicity, transducer, url_filter, winnowing
+from staffbook.llm import alignment, archive, exact_dedup, html_text, mixing, packing, ranked_search, simhash, site_lines, toxicity, transducer, url_filter, winnowing
 from staffbook.llm.shared import settle, whole_text
 from staffbook.session import scratch_path
 
@@ -139,3 +139,8 @@ def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     # The groups are as long as the texts; only their digests are stored.
     return alignment.rate_links(settle(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignments"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 best-matching documents for every benchmark item."""
+    return ranked_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
