@@ -119,8 +119,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     Reads the rank file byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
     """
     ranks = transducer.read_rank_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    converted = _table(spark, tables_dir, "documents").select("doc_id", transducer.round_trip(F.col("text"), ranks).alias("_both"))
-    return converted.select("doc_id", "_both.*").select(
+    return transducer.round_trip(_table(spark, tables_dir, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),

@@ -22,16 +22,17 @@ from os.path import commonprefix
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces that PATTERN never joins: a word with the space before it, or white space. The four
 # separator controls count as white space in Python only.
 PIECE = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]")
-MOST_STATES = 200_000
-MOST_WORDS = 400_000
+MOST_STATES = 150_000
+MOST_WORDS = 300_000
 LONG_WORD = 100
+ROWS_AT_ONCE = 500
 NEVER = 1 << 62
 NONE = (1 << 31) - 1
 PLACE = 24
@@ -258,6 +259,7 @@ class Decoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.tokens = {k: token for token, k in ranks.items()}
+        # At most one entry for each token in each state of the reader that it meets.
         self.steps: dict[tuple, dict[int, tuple[str, tuple]]] = {}
 
     def _step(self, state: tuple, k: int) -> tuple[str, tuple]:
@@ -307,15 +309,23 @@ def token_text(ids: Column, ranks: dict[bytes, int]) -> Column:
     return decoded(F.coalesce(ids, F.array().cast("array<int>")))
 
 
-def round_trip(text: Column, ranks: dict[bytes, int]) -> Column:
-    """The ids of a text and the text that they decode to, as a struct of ids and decoded."""
-    encoder = Encoder(ranks)
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode every text and decode the ids again: id_col, ids and decoded.
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def converted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        decoder = Decoder(ranks)
-        for texts in batches:
-            ids = [encoder.encode(t) for t in texts]
-            yield pd.DataFrame({"ids": ids, "decoded": [decoder.decode(row.tolist()) for row in ids]})
-
-    return converted(F.coalesce(text, F.lit("")))
+    Null texts count as empty: no ids and an empty text.
+    """
+    # A Python process keeps a broadcast value, and with it the words and states found so far, for its later tasks.
+    both = docs.sparkSession.sparkContext.broadcast((Encoder(ranks), Decoder(ranks)))
+
+    def converted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = both.value
+        for batch in batches:
+            for low in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[low : low + ROWS_AT_ONCE]
+                ids = [encoder.encode(t) for t in part["text"]]
+                yield pd.DataFrame({"id": part["id"].to_numpy(object), "ids": ids, "decoded": [decoder.decode(row.tolist()) for row in ids]})
+
+    texts = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    kind = docs.schema[id_col].dataType.simpleString()
+    out = texts.mapInPandas(converted, "id string, ids array<int>, decoded string")
+    return out.select(F.col("id").cast(kind).alias(id_col), "ids", "decoded")
