@@ -9,25 +9,37 @@ overwriting such a path would delete the input itself.
 from __future__ import annotations
 
 import getpass
+import glob
 import os
 import posixpath
-from collections.abc import Iterable, Sequence
-from urllib.parse import urlsplit
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffbook.operators.ordering import number_in_partition_order
+from staffbook.sources.text import glob_to_regex
 
-_GLOB_CHARS = set("*?[{")
+_WILDCARD = re.compile(r"[*?\[{]")
+_URI = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]+):)?(?://([^/]*))?(.*)", re.DOTALL)
+# Names under which one store is reached.
+_SAME_STORE = {"s3": "s3a", "s3n": "s3a", "wasbs": "wasb", "abfss": "abfs"}
+# Ports that a name node listens on when its address gives none.
+_DEFAULT_PORTS = {"hdfs": 8020}
 
 
 class OverlappingPathError(ValueError):
     """The output path equals, contains or lies inside an input path."""
 
 
-# Ports that a name node listens on when its address gives none.
-_DEFAULT_PORTS = {"hdfs": 8020}
+class _Place(NamedTuple):
+    """A path, or a pattern of paths, in a file system."""
+
+    store: str
+    host: str
+    path: str
 
 
 def _default_fs() -> str:
@@ -38,51 +50,70 @@ def _default_fs() -> str:
     return session.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
 
 
-def _normalize(path: str, default_fs: str) -> tuple[str, str, str]:
-    """(scheme, host:port, absolute path) with defaults filled in and '.' and '..' resolved."""
-    home, parts = urlsplit(default_fs), urlsplit(path)
-    if len(parts.scheme) < 2:
-        # No scheme, or a drive letter.
-        parts = home._replace(path=path)
-        if home.scheme in ("", "file"):
-            parts = parts._replace(path=os.path.abspath(path))
-        elif not path.startswith("/"):
-            parts = parts._replace(path=f"/user/{getpass.getuser()}/{path}")
-    scheme, host = parts.scheme.lower() or "file", parts.netloc
-    if scheme == home.scheme and not host:
-        host = home.netloc
+def _place(path: str, default_fs: str) -> _Place:
+    """Where a path lies, with defaults filled in and '.' and '..' resolved; links are resolved on local disks."""
+    home_scheme, home_host, _ = _URI.fullmatch(default_fs).groups("")
+    scheme, host, rest = _URI.fullmatch(path).groups("")
+    if not scheme:
+        scheme, host = home_scheme or "file", host or home_host
+        if scheme != "file" and not rest.startswith("/"):
+            rest = f"/user/{getpass.getuser()}/{rest}"
+    elif scheme.lower() == home_scheme.lower() and not host:
+        host = home_host
+    scheme, host = scheme.lower(), host.lower()
     if scheme == "file":
-        host = ""
-    elif scheme in _DEFAULT_PORTS and ":" not in host:
+        wild = _WILDCARD.search(rest)
+        # The folders before the first wildcard exist as they are written.
+        known = rest[: rest.rfind("/", 0, wild.start()) + 1] if wild else rest
+        return _Place(scheme, "", posixpath.join(os.path.realpath(known), rest[len(known) :]) if wild else os.path.realpath(known))
+    if scheme in _DEFAULT_PORTS and ":" not in host:
         host = f"{host}:{_DEFAULT_PORTS[scheme]}"
-    return scheme, host.lower(), posixpath.normpath("/" + parts.path.lstrip("/"))
+    return _Place(_SAME_STORE.get(scheme, scheme), host, posixpath.normpath("/" + rest.lstrip("/")))
+
+
+def _alternatives(pattern: str) -> list[str]:
+    """A path pattern without its braces: one pattern for each choice."""
+    found = re.search(r"\{([^{}]*)\}", pattern)
+    if not found:
+        return [pattern]
+    return [p for choice in found[1].split(",") for p in _alternatives(pattern[: found.start()] + choice + pattern[found.end() :])]
 
 
-def _literal_prefix(path: str) -> str:
-    """The part of a glob before its first path segment with a wildcard."""
-    segments = path.split("/")
-    for i, seg in enumerate(segments):
-        if any(c in _GLOB_CHARS for c in seg):
-            return "/".join(segments[:i]) or "/"
-    return path
+def _behind_links(place: _Place) -> Iterator[_Place]:
+    """Where the local files and folders that a path or pattern names, and links below them, really lie."""
+    if place.store != "file":
+        return
+    for path in glob.iglob(place.path) if _WILDCARD.search(place.path) else [place.path]:
+        yield place._replace(path=os.path.realpath(path))
+        for folder, folders, files in os.walk(path):
+            for name in [*folders, *files]:
+                if os.path.islink(entry := os.path.join(folder, name)):
+                    yield place._replace(path=os.path.realpath(entry))
 
 
-def _within(inner: str, outer: str) -> bool:
-    return inner == outer or inner.startswith(outer.rstrip("/") + "/")
+def _overlap(output: _Place, given: _Place) -> bool:
+    """Whether the output is, holds or lies inside a path that the pattern `given` can match."""
+    if output[:2] != given[:2]:
+        return False
+    folders = [[part for part in place.path.split("/") if part] for place in (output, given)]
+    return all(re.match(glob_to_regex(pattern), name) if _WILDCARD.search(pattern) else pattern == name for name, pattern in zip(*folders))
 
 
 def guard_output(output: str, inputs: Iterable[str], default_fs: str | None = None) -> None:
     """Raise ``OverlappingPathError`` if ``output`` overlaps any input path.
 
     Paths are compared as the session's file systems see them: one without a
-    scheme or host lies in the default file system (``default_fs``).
+    scheme or host lies in the default file system (``default_fs``), links on local disks are followed
+    and different names of one object store are the same. A pattern counts for every path that it
+    matches, also for one that does not exist yet.
     """
     home = default_fs or _default_fs()
-    *out_root, out_path = _normalize(output, home)
+    out = _place(output, home)
     for given in inputs:
-        *in_root, in_path = _normalize(_literal_prefix(given), home)
-        if in_root == out_root and (_within(out_path, in_path) or _within(in_path, out_path)):
-            raise OverlappingPathError(f"output {output!r} overlaps input {given!r}")
+        for pattern in _alternatives(given):
+            place = _place(pattern, home)
+            if any(_overlap(out, p) for p in (place, *_behind_links(place))):
+                raise OverlappingPathError(f"output {output!r} overlaps input {given!r}")
 
 
 def write_lines(lines: DataFrame | Column, out_dir: str, df: DataFrame | None = None, inputs: Iterable[str] = ()) -> None:
