@@ -14,7 +14,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffbook.operators.aggregates import checked_sum
-from staffbook.operators.graph import Ways, climb, employee_ids, top_ids, tree_sums, ways_up
+from staffbook.operators.graph import (
+    Ways,
+    climb,
+    employee_ids,
+    forced_above,
+    fork_distances,
+    fork_roads,
+    ids_above_forks,
+    returning_choices,
+    sketched_below,
+    top_ids,
+    tree_sums,
+    ways_up,
+)
 from staffbook.operators.joins import join_dept
 from staffbook.session import stored
 
@@ -23,9 +36,9 @@ def _depths(staff: DataFrame, ways: Ways) -> DataFrame:
     """Fewest links to a top, for the ids that reach one: (empno, depth)."""
     tops = top_ids(staff).withColumnRenamed("empno", "end")
     forced = ways.ends.join(tops, "end", "left_semi").select("empno", F.col("steps").alias("depth"))
-    if ways.gates is None:
+    if ways.choices is None:
         return forced
-    forks = ways.gates.join(forced, "empno").groupBy(F.col("fork").alias("end")).agg(F.min(F.col("hops") + F.col("depth")).alias("_depth"))
+    forks = fork_distances(fork_roads(ways), tops).select(F.col("fork").alias("end"), F.col("hops").alias("_depth"))
     below = ways.ends.join(forks, "end").select("empno", (F.col("steps") + F.col("_depth")).alias("depth"))
     return stored(forced.unionByName(below), "depths")
 
@@ -75,13 +88,42 @@ def manager_cycles(staff: DataFrame) -> DataFrame:
     """Employee ids that can return to themselves: (empno, cycle_len)."""
     ways = ways_up(staff)
     found = ways.loops.select("empno", F.col("loop_len").cast("int").alias("cycle_len"))
-    if ways.gates is None:
+    if ways.choices is None:
         return found
-    # A way back leads through the fork where the forced links from an id end.
-    back = ways.ends.withColumnRenamed("end", "fork").join(ways.above_forks(), ["fork", "empno"])
+    # A way back leads through the fork where the forced links from an id end, and through forks that reach each other.
+    choices = returning_choices(ways).select("src", "dst")
+    back = ways.ends.withColumnRenamed("end", "fork").join(ids_above_forks(ways, choices), ["fork", "empno"])
     return found.unionByName(back.select("empno", (F.col("steps") + F.col("hops")).cast("int").alias("cycle_len")))
 
 
+def management_knots(staff: DataFrame) -> DataFrame:
+    """Groups of ids that all manage each other, directly or through others: (empno, knot, members).
+
+    ``knot`` is the smallest id of the group. Ids that merely manage themselves are not listed.
+    """
+    ways = ways_up(staff)
+    members = ways.loops.where("loop_len > 1").select("empno", F.col("label").alias("component"))
+    if ways.choices is not None:
+        returning = returning_choices(ways)
+        forks = returning.select(F.col("src").alias("end"), "component").distinct()
+        # On the way from a fork to one of its own group lie only ids of that group.
+        between = forced_above(returning.select(F.col("dst").alias("empno")), ways.strides)
+        members = members.unionByName(between.join(ways.ends, "empno").join(forks, "end").select("empno", "component"))
+    named = members.groupBy("component").agg(F.min("empno").alias("knot"), F.count(F.lit(1)).alias("members"))
+    return members.join(named.where("members > 1"), "component").select("empno", "knot", "members")
+
+
+def approx_reports_below(staff: DataFrame) -> DataFrame:
+    """About how many people are below each id that is someone's manager: (empno, approx_reports).
+
+    Sets of fewer than 4096 people are counted exactly; above that the standard error is 1.6 %.
+    """
+    ways = ways_up(staff)
+    named = ways.links.select(F.col("dst").alias("empno")).distinct()
+    others = F.theta_sketch_estimate(F.theta_difference("sketch", "own"))
+    return sketched_below(ways).join(named, "empno", "left_semi").select("empno", others.alias("approx_reports"))
+
+
 def _branches(pay: DataFrame, sums: DataFrame, ways: Ways) -> DataFrame:
     """Whole branches below ids on or above loops and forks, themselves included.
 
@@ -91,10 +133,10 @@ def _branches(pay: DataFrame, sums: DataFrame, ways: Ways) -> DataFrame:
     # A branch is everyone whose forced way ends at the same fork or in the same loop.
     labels = ways.loops.select(F.col("empno").alias("end"), F.col("label").alias("branch"))
     under = ways.loops.select("empno", F.col("label").alias("branch"))
-    if ways.gates is not None:
-        forks = ways.gates.select(F.col("fork").alias("end")).distinct()
+    if ways.choices is not None:
+        forks = ways.choices.select(F.col("src").alias("end")).distinct()
         labels = labels.unionByName(forks.select("end", F.col("end").alias("branch")))
-        above = ways.above_forks().select("empno", F.col("fork").alias("branch"))
+        above = stored(ids_above_forks(ways, ways.choices).select("empno", F.col("fork").alias("branch")), "above-forks")
         # Whoever leads into a loop is below all its members.
         entered = above.join(ways.loops, "empno").select("label", above["branch"]).distinct()
         around = entered.join(ways.loops, "label").select("empno", "branch")
@@ -130,7 +172,7 @@ def _below(staff: DataFrame, ways: Ways) -> DataFrame:
     pay = stored(staff.groupBy("empno").agg(F.max("sal").alias("sal")), "pay")
     sums = tree_sums(pay, ways.strides)
     below = ways.links.select(F.col("dst").alias("empno")).distinct().join(sums, "empno")
-    if ways.gates is None and ways.loops.isEmpty():
+    if ways.choices is None and ways.loops.isEmpty():
         return below.drop("sal")
     # An id inside a branch is counted there with the tree below it.
     rest = lambda whole, own, tree: F.when(F.col("returns"), F.col(whole) - own).otherwise(F.col(tree) + F.coalesce(whole, F.lit(0)))

@@ -361,6 +361,16 @@ def subtree_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy.subtree_payroll(tables.staff(spark, tables_dir))
 
 
+def management_knots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of employee ids that all manage each other, directly or through others."""
+    return hierarchy.management_knots(tables.staff(spark, tables_dir))
+
+
+def approx_reports_below(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many people each manager id has below it at any depth."""
+    return hierarchy.approx_reports_below(tables.staff(spark, tables_dir))
+
+
 # --- stored tables kept up to date ------------------------------------------------
 
 

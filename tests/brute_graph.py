@@ -54,7 +54,10 @@ def answers(rows):
     targets = {d for ds in links.values() for d in ds}
     below = {t: {e for e in ids if e != t and t in reach[e]} for t in targets}
     direct = {t: {e for e in ids if e != t and t in links.get(e, ())} for t in targets}
+    knots = {e: sorted({e} | {f for f in reach[e] if e in reach[f]}) for e in ids}
     return {
+        "management_knots": [(e, k[0], len(k)) for e, k in knots.items() if len(k) > 1],
+        "approx_reports_below": [(t, len(below[t])) for t in targets],
         "management_chain_depth": [(e, depth[e]) for e in ids],
         "reporting_chain": [(e, c, c[-1], len(c)) for e, c in chains.items()],
         "manager_cycles": [(e, reach[e][e]) for e in ids if e in reach[e]],

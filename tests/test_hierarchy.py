@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -11,7 +12,7 @@ from staffbook.plans import hierarchy
 from tests.brute_graph import answers
 from tests.compare import same_bag
 
-QUERIES = ["management_chain_depth", "reporting_chain", "manager_cycles", "transitive_report_counts", "subtree_payroll"]
+QUERIES = ["management_chain_depth", "reporting_chain", "manager_cycles", "transitive_report_counts", "subtree_payroll", "management_knots", "approx_reports_below"]
 
 # A made-up organisation: two tops, a two-person loop hanging below a chain,
 # a self-managed id, a blank and a tab manager, an unknown and a padded id,
@@ -24,6 +25,18 @@ MADE_UP = [
 ]
 
 
+def _near(got, expected):
+    """Counts of up to 4096 people are exact, larger ones within 15 %."""
+    found, want = dict(map(tuple, got)), dict(expected)
+    return found.keys() == want.keys() and all(abs(found[k] - n) <= (0.15 * n if n > 4000 else 0) for k, n in want.items())
+
+
+def _same(name, got, expected):
+    if name == "approx_reports_below":
+        return _near(got, expected), sorted(map(tuple, got)), sorted(expected)
+    return same_bag(got, expected)
+
+
 def _staff(spark, rows):
     return spark.createDataFrame(rows, "empno string, mgr string, sal bigint")
 
@@ -31,7 +44,7 @@ def _staff(spark, rows):
 @pytest.mark.parametrize("name", QUERIES)
 def test_made_up_graph(spark, name):
     got = getattr(hierarchy, name)(_staff(spark, MADE_UP)).collect()
-    ok, a, b = same_bag(got, answers(MADE_UP)[name])
+    ok, a, b = _same(name, got, answers(MADE_UP)[name])
     assert ok, (a, b)
 
 
@@ -43,7 +56,7 @@ def test_tables(spark, data_root, dataset):
     expected = answers(rows)
     staff = spark.read.parquet(path)
     for name in QUERIES:
-        ok, a, b = same_bag(getattr(hierarchy, name)(staff).collect(), expected[name])
+        ok, a, b = _same(name, getattr(hierarchy, name)(staff).collect(), expected[name])
         assert ok, (name, [r for r in a if r not in b][:5], [r for r in b if r not in a][:5])
 
 
@@ -62,14 +75,14 @@ def test_random_graphs(spark, rows):
     staff = _staff(spark, rows)
     expected = answers(rows)
     for name in QUERIES:
-        ok, a, b = same_bag(getattr(hierarchy, name)(staff).collect(), expected[name])
+        ok, a, b = _same(name, getattr(hierarchy, name)(staff).collect(), expected[name])
         assert ok, (name, rows, a, b)
 
 
 def _check(spark, rows, names=QUERIES):
     staff, expected = _staff(spark, rows), answers(rows)
     for name in names:
-        ok, a, b = same_bag(getattr(hierarchy, name)(staff).collect(), expected[name])
+        ok, a, b = _same(name, getattr(hierarchy, name)(staff).collect(), expected[name])
         assert ok, (name, [r for r in a if r not in b][:5], [r for r in b if r not in a][:5])
 
 
@@ -92,5 +105,38 @@ def test_deep_chain_with_one_fork(spark):
     _check(spark, rows)
 
 
+def test_knots_of_forks(spark):
+    # Made-up: two loops that share an id, a loop of forks entered from a chain, a self-managed fork and a fork on top of a knot.
+    _check(
+        spark,
+        [("a", "b", 1), ("b", "a", 2), ("b", "c", 2), ("c", "b", 3), ("d", "e", 4), ("d", "f", 4), ("e", "g", 5), ("g", "d", 6),
+         ("f", "h", 7), ("h", "d", 8), ("h", "top", 8), ("i", "i", 9), ("i", "top", 9), ("j", "i", 1), ("j", "a", 1), ("top", None, 2)],
+    )
+
+
+def test_many_ids_with_two_managers(spark, monkeypatch):
+    """Depths and knots of an organisation where nearly everyone has two managers need no table of pairs."""
+    rows = [(f"{k:03}", f"{m:03}", k) for k in range(2, 60) for m in (k - 1, k - 2)] + [("000", None, 1), ("001", "000", 1), ("020", "023", 5)]
+
+    def refused(*args):
+        raise AssertionError("lists pairs")
+
+    expected = answers(rows)
+    with monkeypatch.context() as patch:
+        patch.setattr(hierarchy, "ids_above_forks", refused)
+        for name in ("management_chain_depth", "management_knots"):
+            ok, a, b = _same(name, getattr(hierarchy, name)(_staff(spark, rows)).collect(), expected[name])
+            assert ok, (name, a[:5], b[:5])
+
+
+def test_large_sets_are_estimated(spark):
+    """20,000 people below one manager in two ways each: within 15 %, as are all smaller sets."""
+    rows = spark.range(20_000).select(F.explode(F.array(F.lit("m1"), F.lit("m2"))).alias("mgr"), F.concat(F.lit("p"), "id").alias("empno"))
+    tops = spark.createDataFrame([("m1", "top"), ("m2", "top"), ("top", None)], "empno string, mgr string")
+    found = {r.empno: r.approx_reports for r in hierarchy.approx_reports_below(rows.unionByName(tops)).collect()}
+    assert set(found) == {"m1", "m2", "top"}
+    assert all(abs(n - 20_000) <= 0.15 * 20_000 for n in found.values())
+
+
 def test_no_staff(spark):
     _check(spark, spark.createDataFrame([], "empno string, mgr string, sal bigint").collect())
