@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import pandas as pd
@@ -35,6 +36,53 @@ HIDDEN = frozenset("head iframe math noscript object script select style svg tem
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table div section article main aside nav body".split())
 NAME_PART = re.compile(r"[a-z]+")
+# Elements whose start or end ends a hidden element that lacks its end tag.
+BLOCKS = frozenset(
+    "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hr li main nav ol p pre section table tbody td tfoot th thead tr ul".split()
+)
+# Elements that hold text only, no other elements.
+RAW = frozenset("script style textarea title".split())
+# A tag that is written as it should be; anything else that looks like one ends before the next angle bracket.
+TAG = re.compile(r"""<(/?)([A-Za-z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>""")
+BROKEN_TAG = re.compile(r"<(/?)([A-Za-z][^\s/<>]*+)([^<>]*+)>?")
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]++)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'<>]++)""")
+SHOWN_ATTRIBUTES = ("class", "id", "role")
+
+
+def tags(html: str) -> Iterator[tuple[str, str, str]]:
+    """The text and tags of a page in order: (kind, name or text, attributes), kind being text, start or end.
+
+    Reads each character a few times at most, whatever is missing or broken. Comments, declarations and
+    the content of elements that hold text only are left out.
+    """
+    at, size, last_comment, unclosed = 0, len(html), html.rfind("-->"), set()
+    while at < size:
+        sign = html.find("<", at)
+        if sign < 0:
+            sign = size
+        if sign > at:
+            yield "text", html[at:sign], ""
+        if sign == size:
+            return
+        tag = TAG.match(html, sign) or BROKEN_TAG.match(html, sign)
+        if tag:
+            at, name = tag.end(), tag[2].lower()
+            yield "end" if tag[1] else "start", name, tag[3]
+            if name in RAW and not tag[1] and name not in unclosed:
+                close = re.compile(f"</{name}", re.IGNORECASE).search(html, at)
+                if close:
+                    at = close.start()
+                else:
+                    unclosed.add(name)
+        elif html.startswith("<!--", sign) and sign < last_comment:
+            at = html.find("-->", sign) + 3
+        elif html[sign + 1 : sign + 2] in ("!", "?", "/"):
+            end = re.compile("[<>]").search(html, sign + 1)
+            at = end.end() - (end[0] == "<") if end else size
+        else:
+            yield "text", "<", ""
+            at = sign + 1
 
 
 class Node:
@@ -52,16 +100,45 @@ class Node:
         return [("tag", self.tag), ("size", size), ("links", links), *(("name", n) for n in self.names)]
 
 
-class PageParser(HTMLParser):
+class PageParser:
     """Nodes of a page in page order, and its blocks of text as (node, text)."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.nodes = [Node("root", -1, (), 0)]
-        self.open, self.links, self.hidden = [0], 0, []
+        self.open, self.links = [0], 0
+        # Where elements of each name stand among the open ones.
+        self.places: dict[str, list[int]] = defaultdict(list)
         self.blocks: list[tuple[int, str]] = []
         self.parts: list[str] = []
 
+    def read(self, html: str) -> None:
+        """Take in a page. Hidden elements are skipped whole; one without its end tag ends at the next block element."""
+        parts = list(tags(html))
+        ends, waiting = {}, defaultdict(list)
+        for k, (kind, name, _) in enumerate(parts):
+            if name in HIDDEN and kind != "text":
+                if kind == "start":
+                    waiting[name].append(k)
+                elif waiting[name]:
+                    ends[waiting[name].pop()] = k
+        k, hidden = 0, False
+        while k < len(parts):
+            kind, name, more = parts[k]
+            if kind == "text":
+                if not hidden:
+                    self.text(unescape(name))
+            elif name in HIDDEN:
+                if k in ends:
+                    k = ends[k]
+                elif kind == "start":
+                    hidden = True
+            else:
+                hidden = hidden and name not in BLOCKS
+                if not hidden:
+                    self.start(name, more) if kind == "start" else self.end(name)
+            k += 1
+        self.end_block()
+
     def end_block(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
@@ -71,58 +148,40 @@ class PageParser(HTMLParser):
 
     def leave(self, depth: int) -> None:
         self.end_block()
-        del self.open[depth:]
+        while len(self.open) > depth:
+            self.places[self.nodes[self.open.pop()].tag].pop()
         self.links = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in HIDDEN:
-            if tag not in VOID:
-                self.hidden.append(tag)
-            return
-        if self.hidden:
-            # An unclosed head ends where the body begins.
-            if tag != "body":
-                return
-            self.hidden = []
+    def start(self, tag: str, more: str) -> None:
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
                 self.parts.append(" ")
             return
         self.end_block()
-        ends = SIBLINGS.get(tag, set())
-        for depth in range(len(self.open) - 1, 0, -1):
-            name = self.nodes[self.open[depth]].tag
-            if name == "p" or name in ends:
-                self.leave(depth)
-            elif name in SCOPES:
-                break
+        # Paragraphs and siblings end here, up to the nearest element that may hold others of their kind.
+        scope = max((self.places[s][-1] for s in SCOPES if self.places[s]), default=0)
+        ending = [row[k] for name in {"p", *SIBLINGS.get(tag, ())} if (k := bisect_right(row := self.places[name], scope)) < len(row)]
+        if ending:
+            self.leave(min(ending))
         if tag in VOID:
             return
         parent = self.open[-1]
-        given = dict(attrs)
-        names = NAME_PART.findall(" ".join(given.get(k) or "" for k in ("class", "id", "role")).lower())
+        given = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(more)}
+        names = NAME_PART.findall(" ".join(given.get(k, "") for k in SHOWN_ATTRIBUTES).lower())
         label = {"main": 1, "other": 0}.get(given.get(LABEL), self.nodes[parent].label)
+        self.places[tag].append(len(self.open))
         self.nodes.append(Node(tag, parent, tuple(dict.fromkeys(names)), label))
         self.open.append(len(self.nodes) - 1)
         self.links = 0
 
-    def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag) :]
-            return
+    def end(self, tag: str) -> None:
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
-            return
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.nodes[self.open[depth]].tag == tag:
-                self.leave(depth)
-                return
+        elif self.places[tag]:
+            self.leave(self.places[tag][-1])
 
-    def handle_data(self, data: str) -> None:
-        if self.hidden:
-            return
+    def text(self, data: str) -> None:
         self.parts.append(data)
         node, size = self.nodes[self.open[-1]], len(data.strip())
         node.text += size
@@ -132,9 +191,7 @@ class PageParser(HTMLParser):
 def parse(html: str) -> PageParser:
     """Parse a page as far as it goes; missing end tags close at the end."""
     parser = PageParser()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
+    parser.read(html)
     return parser
 
 

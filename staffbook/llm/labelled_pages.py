@@ -37,8 +37,9 @@ def _other(*parts: str) -> str:
 ARTICLE_PARTS = (
     "<h1>{8}</h1><p>{60}</p><p>{85}</p><p>{4}</p>",
     "<h1>{6}</h1><p>{40}</p><h2>{4}</h2><p>{120}</p><ul><li>{9}</li><li>{14}</li><li>{7}</li></ul><p>{33}</p>",
-    "<h1>{11}</h1><p>{300}</p>",
+    '<h1>{11}</h1><p>{300}</p><p><a href="/x">{24}</a></p>',
     "<h1>{9}</h1><p>{2}</p>",
+    '<h1>{7}</h1><p><a href="/x">{12}</a></p><p>{64}</p><ul><li>{1}</li><li>{2}</li><li>{1}</li></ul><p><a href="/y">{31}</a></p>',
     '<h2>{7}</h2><p>{28} <a href="/x">{3}</a> {31}</p><blockquote><p>{26}</p></blockquote><p>{55}</p><figure><figcaption>{10}</figcaption></figure>',
     "<h1>{5}</h1><p>{18}</p><table><tr><th>{1}</th><th>{2}</th></tr><tr><td>{2}</td><td>{1}</td></tr></table><p>{47}</p><pre>{20}</pre><ol><li>{21}</li><li>{16}</li></ol>",
 )

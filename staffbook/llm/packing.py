@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffbook.llm.shared import settle, whole_text
-from staffbook.llm.tokens import WordTokenizer, read_ranks
+from staffbook.llm.tokens import WordTokenizer, read_added, read_ranks
 
 
 def scaled(amount: np.ndarray, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -105,7 +105,7 @@ class Schedule:
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
     """Stored token ids per document, with its place in its source's queue within the task that wrote it."""
-    words = WordTokenizer(read_ranks(tokenizer_path))
+    words = WordTokenizer(read_ranks(tokenizer_path), read_added(tokenizer_path))
     end = np.array([end_id], words.type).tobytes()
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,7 +143,7 @@ def pack(
     A document is the ids of its text and then end_id. Columns: id_col, start (its
     ids before the piece), length, doc_tokens, sequence_id, offset (place in the sequence)
     and ids (packed little-endian 32-bit numbers). Null and empty texts are one end_id. Rows
-    that repeat an id are packed each. The totals of the sources, one number each,
+    that repeat an id are packed each. The tokenizer's added tokens, such as an end-of-text mark, get their own ids. The totals of the sources, one number each,
     are gathered; an empty table gives an empty result.
     """
     tokens = tokenized(docs, tokenizer_path, end_id, id_col, text_col, source_col)
@@ -153,7 +153,7 @@ def pack(
     totals = queues.groupBy("source").agg(F.sum("tokens").alias("tokens")).orderBy("source").collect()
     schedule = Schedule([r.tokens for r in totals], window)
     place = {r.source: k for k, r in enumerate(totals)}
-    stored = WordTokenizer(read_ranks(tokenizer_path)).type
+    stored = WordTokenizer(read_ranks(tokenizer_path), read_added(tokenizer_path)).type
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import cached_property
 
 import numpy as np
@@ -34,16 +35,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {bytes(letters[c] for c in token): k for token, k in tokenizer["model"]["vocab"].items() if token not in special}
 
 
+def read_added(path: str) -> dict[str, int]:
+    """The strings that a tokenizer file adds to its vocabulary, and their ids."""
+    with open(path, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file).get("added_tokens", [])}
+
+
 class WordTokenizer:
     """Encodes texts piece by piece and keeps the ids of pieces it has seen.
 
-    The ids are those that the tokenizer gives the whole text; strings that look
-    like special tokens are ordinary text.
+    The ids are those that the tokenizer gives the whole text. Strings in `added` get their own
+    ids wherever they stand; without it, strings that look like special tokens are ordinary text.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.type = np.dtype("<u2" if max(ranks.values()) < 1 << 16 else "<u4")
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int] | None = None):
+        self.ranks, self.added = ranks, added or {}
+        self.type = np.dtype("<u2" if max([*ranks.values(), *self.added.values()]) < 1 << 16 else "<u4")
 
     @cached_property
     def encoding(self) -> tiktoken.Encoding:
@@ -57,8 +64,19 @@ class WordTokenizer:
     def known(self) -> dict[str, bytes]:
         return {}
 
+    @cached_property
+    def marks(self) -> re.Pattern:
+        return re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True)))})")
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed little-endian numbers of self.type."""
+        if not self.added:
+            return self._plain(text)
+        # Added strings stand at the odd places.
+        parts = enumerate(self.marks.split(text))
+        return b"".join(np.array([self.added[part]], self.type).tobytes() if k % 2 else self._plain(part) for k, part in parts)
+
+    def _plain(self, text: str) -> bytes:
         known, out = self.known, []
         if len(known) > MOST_KNOWN:
             known.clear()

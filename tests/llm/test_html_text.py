@@ -1,5 +1,6 @@
 import itertools
 import math
+import time
 
 from staffbook.llm import html_text
 from staffbook.llm.labelled_pages import labelled_pages
@@ -26,6 +27,35 @@ def test_articles_of_new_pages():
         assert html_text.main_text(page, MODEL) == text
 
 
+def test_unclosed_hidden_elements_hide_no_article():
+    for opening in ("<svg><path d='x'>", "<math><mi>", "<select><option>one", "<object data=x>", "<noscript><img src=x>", "<template>", "<iframe src=x>", "<head><title>T</title>", "<!-- never closed ", "<title>T"):
+        page = f"<body>{opening}<article><h1>Flood</h1><p>{SENTENCE * 2}</p></article></body>"
+        assert html_text.main_text(page, MODEL) == f"Flood\n{(SENTENCE * 2).strip()}", opening
+        inside = f"<body><article><h1>Flood</h1><div>{opening}</div><p>{SENTENCE * 2}</p></article></body>"
+        assert html_text.main_text(inside, MODEL) == f"Flood\n{(SENTENCE * 2).strip()}", opening
+
+
+def test_closed_hidden_elements_hide_their_blocks():
+    page = f"<article><h1>Flood</h1><noscript><p>{SENTENCE}</p></noscript><p>{SENTENCE}</p><script>if (a < b) '<p>no</p>'</script></article>"
+    assert html_text.main_text(page, MODEL) == f"Flood\n{SENTENCE.strip()}"
+
+
+def test_linked_paragraphs_belong_to_the_article():
+    page = f'<body><nav><a href="/">Home</a></nav><article><h1>Flood</h1><p>{SENTENCE * 3}</p><p><a href="/mill">{SENTENCE}</a></p><p>{SENTENCE}</p></article></body>'
+    assert html_text.main_text(page, MODEL).split("\n")[2] == SENTENCE.strip()
+
+
+def test_broken_pages_take_time_in_proportion():
+    for unit in ('<a b="', "<a b='", "<center>", "<p", "<!--", "<!", "<script>", "<", "</", "<li><ul>", "<a b=\"<c d='", "<svg>", "&", "<p>x"):
+        times = []
+        for n in (20_000, 80_000):
+            start = time.process_time()
+            html_text.main_text(unit * n, MODEL)
+            times.append(time.process_time() - start)
+        # Four times the page: well below the sixteen times of a quadratic reader.
+        assert times[1] < 9 * times[0] + 0.3, (unit, times)
+
+
 def test_marginals_equal_full_enumeration():
     for page in labelled_pages()[:3] + list(PAGES):
         nodes = html_text.parse(page).nodes[:11]

@@ -5,7 +5,7 @@ import pytest
 import tokenizers
 
 from staffbook.llm import packing
-from staffbook.llm.tokens import WordTokenizer, read_ranks
+from staffbook.llm.tokens import WordTokenizer, read_added, read_ranks
 from tests.llm.frames import ODD_ROWS, documents
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -13,13 +13,14 @@ needs_tokenizer = pytest.mark.skipif(not os.path.exists(PATH), reason="TOKENIZER
 
 
 @needs_tokenizer
-def test_ids_equal_the_tokenizer_on_whole_texts():
+@pytest.mark.parametrize("added", [True, False])
+def test_ids_equal_the_tokenizer_on_whole_texts(added):
     plain = tokenizers.Tokenizer.from_file(PATH)
-    plain.encode_special_tokens = True
-    words = WordTokenizer(read_ranks(PATH))
+    plain.encode_special_tokens = not added
+    words = WordTokenizer(read_ranks(PATH), read_added(PATH) if added else None)
     texts = [
         "Hello  world\n\n  it's   12,345 o'clock!! ", " \t x\u00a0y\u2003 z\x1c!\x1d a\x85b", "\n\n", " a", "a ", "don't\u3000stop 'll 's",
-        "<|endoftext|> é日本語 \U0001f600\U0001f600 ", "\r\n a\r\n\r\n b", *(t or "" for _, t, _ in ODD_ROWS),
+        *(f"a {mark} b{mark}{mark}  c" for mark in read_added(PATH)), " " * 3_000 + "x", "<|endoftext|> é日本語 \U0001f600\U0001f600 ", "\r\n a\r\n\r\n b", *(t or "" for _, t, _ in ODD_ROWS),
     ]
     for text in texts:
         assert np.frombuffer(words.encode(text), words.type).tolist() == plain.encode(text, add_special_tokens=False).ids
@@ -79,17 +80,18 @@ def test_shares_stay_exact_for_very_long_queues():
 
 @needs_tokenizer
 def test_pieces_give_back_all_ids(spark):
-    got = packing.pack(documents(spark, ODD_ROWS).repartition(3), PATH, window=128).collect()
+    rows = [*ODD_ROWS, (20, "one <|endoftext|> two", "a")]
+    got = packing.pack(documents(spark, rows).repartition(3), PATH, window=128).collect()
     plain = tokenizers.Tokenizer.from_file(PATH)
     texts = {}
     for r in got:
         assert len(r.ids) == 4 * r.length
         texts.setdefault((r.doc_id, r.doc_tokens), []).append((r.start, bytes(r.ids)))
-    for key, text, _ in ODD_ROWS:
+    for key, text, _ in rows:
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 0]
         parts = sorted(set(texts[key, len(ids)]))
-        copies = sum(1 for k, t, _ in ODD_ROWS if (k, t) == (key, text))
+        copies = sum(1 for k, t, _ in rows if (k, t) == (key, text))
         if copies == 1:
             assert np.frombuffer(b"".join(p for _, p in parts), "<u4").tolist() == ids
-    assert sum(r.length for r in got) == sum(len(plain.encode(t or "", add_special_tokens=False).ids) + 1 for _, t, _ in ODD_ROWS)
+    assert sum(r.length for r in got) == sum(len(plain.encode(t or "", add_special_tokens=False).ids) + 1 for _, t, _ in rows)
     assert packing.pack(documents(spark, []), PATH).collect() == []

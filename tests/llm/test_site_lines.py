@@ -1,3 +1,4 @@
+import time
 from collections import Counter
 
 from staffbook.llm.site_lines import drop_site_lines
@@ -33,6 +34,21 @@ def test_odd_rows_stay(spark):
     got = drop_site_lines(docs)
     assert got.columns == docs.columns
     assert sorted(map(str, got.collect())) == sorted(map(str, docs.collect()))
-    copies = documents(spark, [(k, "same", None) for k in range(9)])
-    assert [r.text for r in drop_site_lines(copies).collect()] == [""] * 9
     assert drop_site_lines(documents(spark, [])).collect() == []
+
+
+def test_copied_texts_keep_their_lines(spark):
+    """A text on a third of a site's rows is one page, so near-duplicate removal still finds it whole."""
+    article = "first line\nsecond line\nmenu\t"
+    rows = [(k, article if k % 3 == 0 else f"menu\r\nown {k}", None) for k in range(300)]
+    kept = {r.doc_id: r.text for r in drop_site_lines(documents(spark, rows)).collect()}
+    assert kept == {k: "first line\nsecond line" if k % 3 == 0 else f"own {k}" for k in range(300)}
+
+
+def test_time_grows_with_the_lines(spark):
+    """Three versions of a text of 20,000 lines: every line is looked up, none is compared with all others."""
+    lines = "\n".join(f"line {k}" for k in range(20_000))
+    docs = documents(spark, [(k, f"{lines}\nversion {k}", "a") for k in range(3)])
+    start = time.monotonic()
+    assert [r.text for r in drop_site_lines(docs).orderBy("doc_id").collect()] == ["version 0", "version 1", "version 2"]
+    assert time.monotonic() - start < 15
