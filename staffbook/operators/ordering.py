@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffbook.operators.joins import broadcast_if_small
 from staffbook.session import stored
 
 # The unique row id that breaks ties in a splittable sort.
@@ -132,10 +133,9 @@ def running_counts(counts: DataFrame, group: str, order: str, count: str = "n",
         F.coalesce(F.sum("_seg").over(earlier), F.lit(0)).alias("_offset"),
         F.sum("_seg").over(Window.partitionBy(group)).alias("group_total"),
     )
-    # One row per (partition, group): a group spans few partitions, so this
-    # is about partitions + groups rows.
+    # About partitions + groups rows; groups may be many.
     return (
-        local.join(F.broadcast(offsets), ["_part", group])
+        local.join(broadcast_if_small(offsets), ["_part", group])
         .withColumn("upto", (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_part", "_local", "_offset")
     )

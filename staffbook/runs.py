@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffbook.plans import analytics, hierarchy, incremental, jobs, quality, reports, text_reports
+from staffbook.plans import analytics, audits, hierarchy, incremental, jobs, quality, reports, text_reports
 from staffbook.functions.fields import has_manager
 from staffbook.operators import joins
 from staffbook.session import scratch_path
@@ -402,3 +402,32 @@ def payroll_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salary_outliers_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staff rows whose salary is far outside the quartiles of their job."""
     return analytics.salary_outliers_by_job(tables.staff(spark, tables_dir))
+
+
+# --- audits ------------------------------------------------------------------------
+
+
+def manager_pay_at_raise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each salary change in the export lines with the manager's salary at that moment."""
+    return audits.manager_pay_at_raise(tables.emp_lines(spark, tables_dir))
+
+
+def misspelt_manager_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manager ids that match nobody, with the employee ids one typing error away."""
+    return audits.misspelt_manager_refs(tables.staff(spark, tables_dir))
+
+
+def pay_tenure_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff for whom nobody in the department has both longer service and lower pay."""
+    return audits.pay_tenure_frontier(tables.staff(spark, tables_dir), tables.departments(spark, tables_dir))
+
+
+def export_salary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files whose salaries are distributed unlike those of the file before."""
+    return audits.export_salary_drift(tables.emp_lines(spark, tables_dir))
+
+
+def distinct_staff_by_file_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many different employees the export files of any span of months hold."""
+    sketches = audits.store_file_sketches(spark, tables.emp_lines(spark, tables_dir), scratch_path(spark, "file-sketches"))
+    return audits.distinct_staff_by_file_range(sketches)
