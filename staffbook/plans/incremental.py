@@ -1,24 +1,25 @@
 """Stored tables kept up to date as employee export files arrive.
 
-Files are merged in arrival order (landing time, then file name). Each
-merge step takes the next ``files_per_merge`` unmerged files, combines their
-lines with the stored table in one Spark job, and stores the result as a new
-version folder. Only then is the list of files merged in that step written,
+Files are merged in arrival order (landing time, then file name). A stored table is dealt
+into buckets by its key. Each merge step takes the next ``files_per_merge`` unmerged
+files, reads only the buckets that their lines can change, and stores those buckets anew
+as one version folder. Only then is the list of files merged in that step written,
 and a version counts as committed once that list exists; Spark's output
 committer makes each folder appear whole or not at all. So:
 
+* the cost of a step grows with its files and the buckets they touch, not with the whole table;
 * a stop at any point loses nothing: the next run starts from the last
   committed version and the first file not yet listed;
 * a file already listed is never merged again, so a file delivered twice
   counts once;
 * re-running a step overwrites its uncommitted version folder.
 
-The last two versions stay, so a table read just before a step can still be
-used; a run removes the older ones that it wrote itself.
+Each bucket keeps the versions that the last two steps saw, so a table read just before a step can
+still be used; a run removes the older ones that it wrote itself.
 
-Layout under the store folder: ``tables/v=<n>/`` (the stored table) and
-``files/v=<n>/`` (file names merged by step n). One job at a time may merge
-into a store.
+Layout under the store folder: ``tables/v=<n>/bucket=<b>/`` (buckets rewritten by step n) and
+``files/v=<n>/`` (names of the files merged by step n, the buckets it wrote, and how many there are).
+One job at a time may merge into a store.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ from staffbook.sources.departments import dept_lookup
 from staffbook.sources.employees import manager, raw_emp, require_full_line, salary
 
 DEFAULT_FILES_PER_MERGE = 1
+# Buckets of a new store; size them so that one is about as large as a task's input.
+DEFAULT_BUCKETS = 16
+COMMIT_SCHEMA = "file_name string, written array<int>, buckets int"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -60,9 +64,23 @@ def committed_version(spark: SparkSession, store_dir: str) -> int:
 
 
 def stored_table(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    """The stored table of the last committed step, or None."""
-    version = committed_version(spark, store_dir)
-    return spark.read.parquet(f"{store_dir}/tables/v={version}") if version else None
+    """The stored table as of the last committed step, or None."""
+    return _read_buckets(spark, store_dir, _bucket_versions(spark, store_dir))
+
+
+def _bucket_versions(spark: SparkSession, store_dir: str) -> dict[int, int]:
+    """The last committed version of each bucket; as many entries as there are buckets."""
+    commits = merged_files(spark, store_dir)
+    if commits is None:
+        return {}
+    return {r.b: r.v for r in commits.select("v", F.explode("written").alias("b")).groupBy("b").agg(F.max("v").alias("v")).collect()}
+
+
+def _read_buckets(spark: SparkSession, store_dir: str, versions: dict[int, int]) -> DataFrame | None:
+    if not versions:
+        return None
+    folders = [f"{store_dir}/tables/v={v}/bucket={b}" for b, v in versions.items()]
+    return spark.read.option("basePath", f"{store_dir}/tables").parquet(*folders).drop("v", "bucket")
 
 
 # File names listed per scan of the input; each scan lists the next pending
@@ -78,9 +96,20 @@ def _pending_files(spark: SparkSession, lines: DataFrame, store_dir: str, limit:
     return [r.file_name for r in files.orderBy("file_time", "file_name").limit(limit).collect()]
 
 
-def _remove_folder(spark: SparkSession, folder: str) -> None:
+def _file_system(spark: SparkSession, folder: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _remove_folder(spark: SparkSession, folder: str) -> None:
+    path, system = _file_system(spark, folder)
+    system.delete(path, True)
+
+
+def _written_buckets(spark: SparkSession, folder: str) -> list[int]:
+    path, system = _file_system(spark, folder)
+    names = [status.getPath().getName() for status in system.listStatus(path)]
+    return [int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")]
 
 
 def merge_files(
@@ -89,32 +118,49 @@ def merge_files(
     store_dir: str,
     combine,
     files_per_merge: int = DEFAULT_FILES_PER_MERGE,
+    key: str = "empno",
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame | None:
     """Merge every unmerged file of ``lines`` into the store; returns the stored table.
 
-    ``combine(stored_or_None, new_lines) -> DataFrame`` builds the next
-    stored table from the previous one and the lines of the files in a step.
+    ``combine(stored_or_None, new_lines) -> DataFrame`` builds the next stored rows from the previous ones and
+    the lines of the files in a step. It is given the buckets of the employee ids in those lines only, so rows
+    must depend on lines of their own ``key`` alone; a table with another key than the employee id needs
+    ``buckets=1``. A store keeps the number of buckets that it began with.
     """
     if files_per_merge < 1:
         raise ValueError("files_per_merge must be >= 1")
     version = committed_version(spark, store_dir)
-    written: list[str] = []
+    if version:
+        buckets = merged_files(spark, store_dir).agg(F.max("buckets")).first()[0]
+    current = _bucket_versions(spark, store_dir)
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    # Buckets that this run wrote, by version, and those that the last step replaced.
+    written: dict[int, set[int]] = {}
+    replaced: list[tuple[int, int]] = []
     while True:
         pending = _pending_files(spark, lines, store_dir, max(files_per_merge, LIST_AHEAD))
         if not pending:
-            return spark.read.parquet(f"{store_dir}/tables/v={version}") if version else None
+            return _read_buckets(spark, store_dir, current)
         for start in range(0, len(pending), files_per_merge):
             names = pending[start : start + files_per_merge]
-            stored = spark.read.parquet(f"{store_dir}/tables/v={version}") if version else None
-            version += 1
             batch = lines.where(F.col("file_name").isin(names))
-            written.append(f"{store_dir}/tables/v={version}")
-            combine(stored, batch).write.mode("overwrite").parquet(written[-1])
-            spark.createDataFrame([(n,) for n in names], "file_name string").write.mode("overwrite").parquet(
-                f"{store_dir}/files/v={version}"
-            )
-            if len(written) > 2:
-                _remove_folder(spark, written.pop(0))
+            touched = set(current) if buckets == 1 else {r.b for r in raw_emp(batch).select(bucket.alias("b")).distinct().collect()}
+            stored = _read_buckets(spark, store_dir, {b: v for b, v in current.items() if b in touched})
+            version += 1
+            folder = f"{store_dir}/tables/v={version}"
+            dealt = combine(stored, batch).withColumn("bucket", bucket)
+            # One file per bucket, whatever number of tasks made its rows.
+            dealt.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+            fresh = _written_buckets(spark, folder)
+            commit = spark.createDataFrame([(n, fresh, buckets) for n in names], COMMIT_SCHEMA)
+            commit.write.mode("overwrite").parquet(f"{store_dir}/files/v={version}")
+            for v, b in replaced:
+                written[v].discard(b)
+                _remove_folder(spark, f"{store_dir}/tables/v={v}/bucket={b}" if written[v] else f"{store_dir}/tables/v={v}")
+            replaced = [(current[b], b) for b in fresh if b in current and current[b] in written]
+            written[version] = set(fresh)
+            current |= dict.fromkeys(fresh, version)
 
 
 # --- current staff ---------------------------------------------------------------
@@ -262,7 +308,7 @@ def incremental_dept_totals(
     files_per_merge: int = DEFAULT_FILES_PER_MERGE,
 ) -> DataFrame:
     """Add arriving files to stored per-name headcount and salary totals; returns them."""
-    stored = merge_files(spark, lines, store_dir, combine_dept_totals(dept_lines), files_per_merge)
+    stored = merge_files(spark, lines, store_dir, combine_dept_totals(dept_lines), files_per_merge, "dname", buckets=1)
     if stored is None:
         return spark.createDataFrame([], "dname string, headcount bigint, total_sal bigint")
     return stored.select("dname", "headcount", "total_sal")

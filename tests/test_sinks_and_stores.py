@@ -127,12 +127,27 @@ def test_employee_history_across_runs(spark, scratch):
 
 
 def test_store_keeps_two_versions_of_a_run(spark, scratch):
-    rows = [row for d in range(1, 6) for row in _export(f"f{d}", d, f"{d},N,DEV,,01-1月-90,{d},,7")]
+    rows = [row for d in range(1, 6) for row in _export(f"f{d}", d, f"1,N,DEV,,01-1月-90,{d},,7")]
     result = incremental.current_staff_upsert(spark, spark.createDataFrame(rows, EXPORT_SCHEMA), f"{scratch}/s")
-    assert result.count() == 5
+    assert [r.sal for r in result.collect()] == [5]
     assert sorted(os.listdir(f"{scratch}/s/tables")) == ["v=4", "v=5"]
 
 
+def test_steps_rewrite_only_touched_buckets(spark, scratch):
+    # Made-up exports: a large first file, then files of one person each.
+    rows = _export("a", 1, *(f"{k},N,DEV,,01-1月-90,{k},,7" for k in range(500)))
+    for day in (2, 3, 4):
+        rows += _export(f"f{day}", day, f"{day},M,DEV,,01-1月-90,9{day},,7")
+    for job, size in ((incremental.current_staff_upsert, 500), (incremental.employee_history, 503)):
+        store = f"{scratch}/{job.__name__}"
+        result = job(spark, spark.createDataFrame(rows, EXPORT_SCHEMA), store)
+        assert result.count() == size
+        buckets = lambda v: [name for name in os.listdir(f"{store}/tables/v={v}") if name.startswith("bucket=")]
+        assert [len(buckets(v)) for v in (2, 3, 4)] == [1, 1, 1] and len(buckets(1)) >= 13
+        # A later run finds the newest version of every bucket.
+        assert job(spark, spark.createDataFrame(rows, EXPORT_SCHEMA), store).count() == size
+
+
 def test_store_rejects_bad_step_size(spark, data_root, scratch):
     with pytest.raises(ValueError):
         incremental.current_staff_upsert(spark, _lines(spark, data_root), f"{scratch}/s", files_per_merge=0)
