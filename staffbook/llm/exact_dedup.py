@@ -4,12 +4,12 @@ Texts are compared by the SHA-256 of their normalised form. A Misra-Gries
 count (``freqItems``) finds every digest that may cover more than a given share
 of the rows; an exact count verifies them, and the few that remain are
 broadcast, so a text that fills a third of the table never meets in one task.
-Groups of any other digest are small against the table and are shuffled.
+All other digests are counted and joined back by an ordinary shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffbook.llm.shared import SPACE, settle, whole_text
@@ -46,14 +46,10 @@ def equal_text_groups(
         .where("group_size > 1")
     )
     marked = digests.join(F.broadcast(frequent), "text_sha256", "left")
-    same = Window.partitionBy("text_sha256")
-    others = marked.where(F.col("group_size").isNull()).select(
-        "_id",
-        "text_sha256",
-        "_row",
-        F.count(F.lit(1)).over(same).alias("group_size"),
-        F.min(place).over(same).alias("_first"),
-    )
+    rest = marked.where(F.col("group_size").isNull()).select("_id", "text_sha256", "_row")
+    # One small row per text goes back to its copies, so no task needs to hold a whole group.
+    groups = rest.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("group_size"), F.min(place).alias("_first"))
+    others = rest.join(groups, "text_sha256").select("_id", "text_sha256", "_row", "group_size", "_first")
     found = marked.where(F.col("group_size").isNotNull()).select(others.columns).unionByName(others)
     return found.select(
         F.col("_id").alias(id_col),

@@ -2,7 +2,7 @@
 
 The trees see only the lexical form of a URL: lengths, depth, digit ratio,
 entropy of the host name, hyphens, parameters and how often URLs under the same
-top-level domain were unwanted in the training set.
+top-level domain are unwanted.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffbook.llm.shared import settle
+from staffbook.operators.joins import broadcast_if_small
+
 # Words that mark a host as unwanted when training labels are made from host names.
 UNWANTED_WORDS = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "warez")
 
@@ -84,30 +87,32 @@ def judge_urls(
 ) -> DataFrame:
     """Judge every URL: id_col, host, path, rule, verdict (allow or block) and score.
 
-    `labelled` has url and label (1: unwanted, 0: wanted). Training takes at most
-    most_training_urls of them, chosen by a hash of the URL. Without any labels, or
+    `labelled` has url and label (1: unwanted, 0: wanted). How often each top-level domain is unwanted is
+    counted over all of them; the trees learn from at most most_training_urls different URLs, chosen by a hash. Without any labels, or
     with one label only, the trees give that label (none: allow) to every URL.
     Null URLs have an empty host and path and are judged like others.
     """
     host, path = host_and_path(F.col("url"))
     split = lambda df: lexical_form(df.select("*", host.alias("host"), path.alias("path")))
-    chosen = labelled.where("label is not null").orderBy(F.xxhash64("url"), "url").limit(most_training_urls)
-    training = split(chosen).cache()
-    overall = training.agg(F.coalesce(F.avg("label"), F.lit(0.0)), F.count(F.lit(1))).first()
-    # As many rows as the bounded training set has top-level domains at most.
-    rates = training.groupBy(F.col("suffix").alias("_suffix")).agg(
-        ((F.sum("label") + 10 * overall[0]) / (F.count(F.lit(1)) + 10)).alias("rate")
-    )
-    rated = lambda df: df.join(F.broadcast(rates), F.col("suffix") == F.col("_suffix"), "left").withColumn(
-        "suffix_rate", F.coalesce("rate", F.lit(float(overall[0])))
-    )
+    known = labelled.where("label is not null").select("url", F.col("label").cast("double").alias("label"))
+    suffix = F.substring_index(host, ".", -1)
+    by_suffix = settle(known.groupBy(suffix.alias("_suffix")).agg(F.sum("label").alias("unwanted"), F.count(F.lit(1)).alias("n")), "suffixes")
+    totals = by_suffix.agg(F.sum("unwanted"), F.sum("n")).first()
+    overall = totals[0] / totals[1] if totals[1] else 0.0
+    rates = by_suffix.select("_suffix", ((F.col("unwanted") + 10 * overall) / (F.col("n") + 10)).alias("rate"))
+    rates = broadcast_if_small(rates)
+    rated = lambda df: df.join(rates, F.col("suffix") == F.col("_suffix"), "left").withColumn("suffix_rate", F.coalesce("rate", F.lit(overall)))
+    # A URL that is stored many times is one example.
+    chosen = known.groupBy("url").agg(F.max("label").alias("label")).orderBy(F.xxhash64("url"), "url").limit(most_training_urls)
+    training = settle(rated(split(chosen)), "training-urls")
+    share = training.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
     urls = split(pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("url")))
-    if 0 < overall[0] < 1:
+    if 0 < share < 1:
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        model = GBTClassifier(maxIter=trees, maxDepth=3, seed=7).fit(assembler.transform(rated(training)).select("features", "label"))
+        model = GBTClassifier(maxIter=trees, maxDepth=3, seed=7).fit(assembler.transform(training).select("features", "label"))
         scored = model.transform(assembler.transform(rated(urls))).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
     else:
-        scored = urls.withColumn("score", F.lit(float(overall[0])))
+        scored = urls.withColumn("score", F.lit(float(share)))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     return scored.select(
         F.col("_id").alias(id_col), "host", "path", rule.alias("rule"),

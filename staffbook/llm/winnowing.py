@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffbook.llm.shared import SPACE, whole_text
+from staffbook.operators.ordering import shuffle_partitions
 
 GRAM = 5
 # Small, so that texts of few words choose several hashes and a shared half of them is found.
@@ -122,7 +123,8 @@ def with_next(rows: DataFrame, order: str, carried: str) -> DataFrame:
     total = rows.count()
     if not total:
         return rows.withColumn("next", F.col(carried))
-    ranges = max(1, total // ROWS_PER_BUCKET)
+    # A few ranges for each shuffle partition: the work of finding them does not grow with the rows.
+    ranges = max(1, min(total // ROWS_PER_BUCKET, 4 * shuffle_partitions(rows.sparkSession)))
     shares = [k / ranges for k in range(1, ranges)]
     values = rows.select(F.col(order).cast("double").alias("value"))
     cuts = sorted(set(values.approxQuantile("value", shares, 0.2 / ranges))) if shares else []

@@ -48,3 +48,14 @@ def test_labels_from_hosts(spark):
     rows = [("http://casino.a.com/",), ("http://my-pills.com/x",), ("http://a.com/casino",), (None,)]
     got = url_filter.labels_from_hosts(spark.createDataFrame(rows, "url string")).collect()
     assert [r.label for r in got] == [1, 1, 0, 0]
+
+
+def test_repeated_urls_are_one_example(spark):
+    """A wanted URL stored 300 times does not crowd the others out of a small training set."""
+    rows = [("http://a.org/x", 0.0)] * 300 + [(f"http://w{k}.org/page", 0.0) for k in range(30)] + [(f"http://9-9-{k}.biz/?a=1&b=2", 1.0) for k in range(30)]
+    labelled = spark.createDataFrame(rows, "url string, label double")
+    pages = spark.createDataFrame([(1, "http://w77.org/page"), (2, "http://9-9-77.biz/?a=1&b=2")], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, labelled, most_training_urls=61).collect()}
+    assert got == {1: "allow", 2: "block"}
+    empty = url_filter.judge_urls(pages.limit(0), labelled.limit(0))
+    assert empty.collect() == []
