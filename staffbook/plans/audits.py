@@ -6,12 +6,16 @@ whose pay lags behind their service, which export looks wrong, and how many peop
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffbook.functions.fields import has_manager
 from staffbook.operators.joins import broadcast_if_small, join_dept
 from staffbook.plans.analytics import unknown_manager_refs
+from staffbook.session import stored
+from staffbook.sinks.reports import write_table
 from staffbook.sources.employees import raw_emp, require_full_line, salary
 
 # Smallest hashes kept per sketch: counts below that are exact, above it the standard error is 0.8 %.
@@ -162,3 +166,33 @@ def distinct_staff_by_file_range(sketches: DataFrame) -> DataFrame:
     day = lambda k: F.add_months(F.lit(first), F.col(k))
     staff = F.coalesce(F.theta_sketch_estimate(unite("_a", "_b")), F.lit(0).cast("long"))
     return both.select(day("low").alias("first_month"), day("high").alias("last_month"), (F.col("upto") - F.col("before")).alias("files"), staff.alias("approx_staff"))
+
+
+# What a repaired employee record holds besides its id.
+RECORD = ("ename", "job", "mgr", "sal", "deptno")
+
+
+def late_export_repair(lines: DataFrame, out_dir: str, inputs: Iterable[str] = ()) -> DataFrame:
+    """Find records that an older export, landing late, has overwritten, and store the repaired table.
+
+    The record that stands is an employee's last line by landing time; the right one is the last by export date, the
+    dated folder in the file's name (without one, the day it landed). ``out_dir`` gets the right record of every
+    employee. Returns the employees whose two records differ: empno, landed_file, dated_file, landed_sal,
+    dated_sal and differs, the names of the differing columns.
+    """
+    folder = F.regexp_extract("file_name", r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
+    arrival = (F.col("file_time"), F.col("file_name"), F.col("line_no"))
+    emp = raw_emp(lines, keep=["file_time", "file_name", "line_no"]).select(
+        require_full_line(F.col("empno"), "empno").alias("empno"),
+        F.struct(F.col("ename"), F.col("job"), F.col("mgr_text").alias("mgr"), salary().alias("sal"), F.col("deptno"), F.col("file_name")).alias("record"),
+        F.struct(*arrival).alias("landed"),
+        F.struct(F.coalesce(folder, F.col("file_time").cast("date")).alias("day"), *arrival).alias("dated"),
+    )
+    # Both records come from one pass, pre-aggregated per task.
+    both = stored(emp.groupBy("empno").agg(F.max_by("record", "landed").alias("landed"), F.max_by("record", "dated").alias("dated")), "records")
+    write_table(both.select("empno", *[F.col("dated")[c].alias(c) for c in (*RECORD, "file_name")]), out_dir, inputs)
+    changed = F.array(*[F.when(~F.col("landed")[c].eqNullSafe(F.col("dated")[c]), F.lit(c)) for c in RECORD])
+    return both.select(
+        "empno", F.col("landed.file_name").alias("landed_file"), F.col("dated.file_name").alias("dated_file"),
+        F.col("landed.sal").alias("landed_sal"), F.col("dated.sal").alias("dated_sal"), F.array_compact(changed).alias("differs"),
+    ).where(F.size("differs") > 0)

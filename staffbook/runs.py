@@ -431,3 +431,8 @@ def distinct_staff_by_file_range(spark: SparkSession, tables_dir: str) -> DataFr
     """About how many different employees the export files of any span of months hold."""
     sketches = audits.store_file_sketches(spark, tables.emp_lines(spark, tables_dir), scratch_path(spark, "file-sketches"))
     return audits.distinct_staff_by_file_range(sketches)
+
+
+def late_export_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees whose record an older, late export has overwritten; stores the repaired table."""
+    return audits.late_export_repair(tables.emp_lines(spark, tables_dir), scratch_path(spark, "repaired-staff"), inputs=[tables_dir])

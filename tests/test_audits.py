@@ -8,6 +8,7 @@ import pytest
 
 from staffbook import runs
 from staffbook.plans import audits
+from staffbook.sinks.reports import OverlappingPathError
 
 DAY = datetime.datetime(2026, 1, 1)
 
@@ -86,3 +87,17 @@ def test_known_files_are_not_read_again(spark, tmp_path):
     sketches = audits.store_file_sketches(spark, again, folder)
     got = {(r.first_month.month, r.last_month.month): (r.files, r.approx_staff) for r in audits.distinct_staff_by_file_range(sketches).collect()}
     assert got == {(1, 1): (1, 1), (1, 2): (1, 1), (1, 3): (1, 1), (1, 4): (3, 2), (2, 2): (0, 0), (2, 3): (0, 0), (2, 4): (2, 2), (3, 3): (0, 0), (3, 4): (2, 2), (4, 4): (2, 2)}
+
+
+def test_late_exports_are_found_and_repaired(spark, tmp_path):
+    """The export of 5 January lands after that of 6 January and must not win; undated files count by landing day."""
+    lines = export(spark, [
+        ("x/2026-01-06/a", 6, 1, "1", "", 200), ("x/2026-01-05/b", 8, 1, "1", "9", 100), ("x/2026-01-05/b", 8, 2, "2", "", 50),
+        ("x/2026-01-06/a", 6, 2, "3", "", 70), ("undated", 7, 1, "3", "", 80), ("x/2026-01-05/b", 8, 3, "4", "", 1), ("x/2026-01-06/a", 6, 3, "4", "", 1),
+    ])
+    out = str(tmp_path / "repaired")
+    got = [tuple(r) for r in audits.late_export_repair(lines, out).collect()]
+    assert got == [("1", "x/2026-01-05/b", "x/2026-01-06/a", 100, 200, ["mgr", "sal"])]
+    assert {r.empno: r.sal for r in spark.read.parquet(out).collect()} == {"1": 200, "2": 50, "3": 80, "4": 1}
+    with pytest.raises(OverlappingPathError):
+        audits.late_export_repair(lines, out, inputs=[str(tmp_path)])
