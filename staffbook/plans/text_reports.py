@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from staffbook.functions.dates import DEFAULT_START_YEAR, parse_hire_date
 from staffbook.operators import aggregates as agg
-from staffbook.operators.joins import join_dept
+from staffbook.operators.joins import broadcast_bounded, join_dept
 from staffbook.plans import reports
 from staffbook.sources.departments import dept_lookup
 from staffbook.sources.employees import manager, raw_emp, require_full_line, salary
@@ -119,3 +119,60 @@ def payroll_by_month_end(lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
     ).where("headcount > 0")
     months = F.explode(F.sequence("month", "until", F.expr("interval 1 month")))
     return totals.select(months.alias("month"), "dname", "headcount", "total_sal")
+
+
+BRIDGE = ("joined_sal", "adjusted_sal", "moved_in_sal", "moved_out_sal")
+
+
+def payroll_change_bridge(lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
+    """How each department name's payroll got from one month's end to the next.
+
+    Columns: month, dname, opening_sal, joined_sal (employees without an earlier line), adjusted_sal
+    (changed salaries), moved_in_sal, moved_out_sal (transfers) and closing_sal. An employee counts
+    with their latest line landed by then, so each is compared only with their own line
+    before, in the months in which a new one landed. A department name has a row for each month at whose
+    start or end it has an employee. No lines give no rows.
+    """
+    arrival = ("file_time", "file_name", "line_no")
+    raw = raw_emp(lines, keep=arrival).select(
+        "empno",
+        F.trunc(F.col("file_time").cast("date"), "month").alias("month"),
+        F.struct(dept_key().alias("deptno"), "sal_text").alias("line"),
+        F.struct(*arrival).alias("arrival"),
+    )
+    latest = raw.groupBy("empno", "month").agg(F.max_by("line", "arrival").alias("line")).select("empno", "month", "line.*")
+    # `place` is null for an unknown department; only salaries of known ones are parsed.
+    places = broadcast_bounded(dept_lookup(dept_lines).select("deptno", F.struct("dname").alias("place")), dept_lines)
+    placed = latest.join(places, "deptno", "left").withColumn("now", F.when(F.col("place").isNotNull(), F.struct("place", salary().alias("sal"))))
+    by_month = Window.partitionBy("empno").orderBy("month")
+    turns = placed.select("month", "now", F.lag("now").over(by_month).alias("old"), (F.row_number().over(by_month) == 1).alias("is_new"))
+
+    def move(side: str, heads: int, **amounts: Column) -> Column:
+        parts = [amounts.get(name, F.lit(0)).cast("long").alias(name) for name in BRIDGE]
+        return F.struct(F.col(f"{side}.place").alias("place"), F.lit(heads).alias("heads"), *parts)
+
+    new_sal, old_sal = F.col("now.sal"), F.col("old.sal")
+    moves = (
+        F.when(F.col("is_new"), F.array(move("now", 1, joined_sal=new_sal)))
+        .when(F.col("now.place") == F.col("old.place"), F.array(move("now", 0, adjusted_sal=new_sal - old_sal)))
+        .otherwise(F.array(move("now", 1, moved_in_sal=new_sal), move("old", -1, moved_out_sal=old_sal)))
+    )
+    moved = turns.select("month", F.explode(moves).alias("_m")).select("month", "_m.*").where("place is not null")
+    # From here on there is at most one row per department name and month.
+    sums = moved.groupBy(F.col("place.dname").alias("dname"), "month").agg(
+        F.sum("heads").alias("heads"), *[agg.checked_sum(name).alias(name) for name in BRIDGE]
+    )
+    so_far = Window.partitionBy("dname").orderBy("month")
+    change = F.expr("joined_sal + adjusted_sal + moved_in_sal - moved_out_sal")
+    last = lines.agg(F.trunc(F.max("file_time").cast("date"), "month")).first()[0]
+    until = F.coalesce(F.add_months(F.lead("month").over(so_far), -1), F.lit(last).cast("date"))
+    closed = sums.select(
+        "*", change.alias("change"), F.sum(change).over(so_far).alias("closing_sal"), F.sum("heads").over(so_far).alias("staff"), until.alias("until")
+    )
+    # Months without any change follow the last one with a change for as long as the department has staff.
+    months = F.sequence("month", F.when(F.col("staff") > 0, F.col("until")).otherwise(F.col("month")), F.expr("interval 1 month"))
+    filled = closed.select(F.posexplode(months).alias("gap", "at"), "*")
+    here = lambda name: F.when(F.col("gap") == 0, F.col(name)).otherwise(0).cast("long")
+    return filled.select(
+        F.col("at").alias("month"), "dname", (F.col("closing_sal") - here("change")).alias("opening_sal"), *[here(name).alias(name) for name in BRIDGE], "closing_sal"
+    )

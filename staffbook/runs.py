@@ -8,9 +8,12 @@ row per line, exactly as ``spark.read.text`` would deliver them.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from staffbook.plans import analytics, audits, hierarchy, incremental, jobs, quality, reports, text_reports
+from staffbook.plans import analytics, audits, hierarchy, incremental, jobs, pay_review, quality, reports, stand_ins, text_reports
 from staffbook.functions.fields import has_manager
 from staffbook.operators import joins
 from staffbook.session import scratch_path
@@ -61,6 +64,25 @@ def payroll_by_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def payroll_change_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each department name's payroll moved from month to month, written and read back."""
+    lines, dept_lines = tables.emp_lines(spark, tables_dir), tables.dept_lines(spark, tables_dir)
+    out = scratch_path(spark, "payroll-bridge")
+    write_table(text_reports.payroll_change_bridge(lines, dept_lines), out, inputs=[tables_dir])
+    return spark.read.parquet(out)
+
+
+def pseudonymised_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export lines without real names and ids, also written as files under their original names.
+
+    The secret comes from the environment variable STAFFBOOK_SECRET. Without it each run draws a new one, which nobody keeps.
+    """
+    secret = os.environ.get("STAFFBOOK_SECRET") or secrets.token_hex(32)
+    copy = stand_ins.pseudonymised_lines(tables.emp_lines(spark, tables_dir), secret.encode())
+    stand_ins.write_export_files(copy, scratch_path(spark, "test-exports"), inputs=[tables_dir])
+    return copy
+
+
 def render_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text lines of all six reports, tagged by report."""
     return jobs.report_lines(tables.emp_lines(spark, tables_dir), tables.dept_lines(spark, tables_dir))
@@ -436,3 +458,10 @@ def distinct_staff_by_file_range(spark: SparkSession, tables_dir: str) -> DataFr
 def late_export_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees whose record an older, late export has overwritten; stores the repaired table."""
     return audits.late_export_repair(tables.emp_lines(spark, tables_dir), scratch_path(spark, "repaired-staff"), inputs=[tables_dir])
+
+
+def expected_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each salary next to what job, department and length of service lead one to expect, written and read back."""
+    out = scratch_path(spark, "expected-salary")
+    write_table(pay_review.expected_salary(tables.staff(spark, tables_dir), tables.departments(spark, tables_dir)), out, inputs=[tables_dir])
+    return spark.read.parquet(out)

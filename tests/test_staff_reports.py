@@ -64,3 +64,29 @@ def test_payroll_by_month_end(spark):
         + [(date(2026, 3, 1), "LAB", 1, 1), (date(2026, 3, 1), "SHOP", 1, 70)],
     )
     assert text_reports.payroll_by_month_end(emp.where("false"), dept).collect() == []
+
+
+def test_payroll_change_bridge(spark):
+    jan, march, april = datetime(2026, 1, 31, 23), datetime(2026, 3, 1), datetime(2026, 4, 9)
+    lines = [
+        ("a", 1, "1,A,X,,d,100,,10", jan), ("a", 2, "2,B,X,,d,-5,,20", jan), ("a", 3, "4,D,X,,d,no number,,77", jan),
+        # 1 moves, 2 leaves for an unknown department, 3 is new, 4 comes from one.
+        ("c", 1, "1,A,X,,d,70,,20", march), ("c", 2, "2,B,X,,d,40,,77", march), ("c", 3, "3,C,X,,d,1,,10", march), ("c", 4, "4,D,X,,d,8,,10", march),
+        # 1 changes twice in one month; 3 moves between two ids of one name.
+        ("d", 1, "1,A,X,,d,9999,,10", april), ("d", 2, "1,A,X,,d,75,,20", april), ("d", 3, "3,C,X,,d,4,,11", april),
+    ]
+    emp = spark.createDataFrame(lines, "file_name string, line_no long, line string, file_time timestamp_ntz")
+    dept = spark.createDataFrame([(1, "10,LAB,X"), (2, "11,LAB"), (3, "20,SHOP")], "line_no long, line string")
+    day = lambda month: date(2026, month, 1)
+    assert_same_bag(
+        text_reports.payroll_change_bridge(emp, dept),
+        [
+            (day(1), "LAB", 0, 100, 0, 0, 0, 100), (day(1), "SHOP", 0, -5, 0, 0, 0, -5),
+            (day(2), "LAB", 100, 0, 0, 0, 0, 100), (day(2), "SHOP", -5, 0, 0, 0, 0, -5),
+            (day(3), "LAB", 100, 1, 0, 8, 100, 9), (day(3), "SHOP", -5, 0, 0, 70, -5, 70),
+            (day(4), "LAB", 9, 0, 3, 0, 0, 12), (day(4), "SHOP", 70, 0, 5, 0, 0, 75),
+        ],
+    )
+    gone = emp.where("line like '2,%'")
+    assert [r.month.month for r in text_reports.payroll_change_bridge(gone.unionByName(emp.where("line like '%9999%'")), dept).where("dname = 'SHOP'").orderBy("month").collect()] == [1, 2, 3]
+    assert text_reports.payroll_change_bridge(emp.where("false"), dept).collect() == []
