@@ -10,6 +10,7 @@ so the decision on each document needs only one small row per source.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,15 @@ def sampling_key(id_col: str, quality: Column, seed: int = 11) -> Column:
     return -F.log(draw) / quality
 
 
+def key_range(key: Column, documents: Column) -> Column:
+    """The number of a key's range, in key order; a range holds about ROWS_PER_BUCKET of the documents at most.
+
+    Whatever its rate, an exponential variate falls between x and x * exp(w) with a chance of at most w / e.
+    So ranges of equal width on a logarithmic scale stay small for texts of any quality.
+    """
+    return F.floor(F.log(key) * documents / (math.e * ROWS_PER_BUCKET))
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], ceiling: float, share: float = 1.0) -> DataFrame:
     """Share out the words of all sources by weight.
 
@@ -77,28 +87,32 @@ def plan_mix(sized: DataFrame, weights: Sequence[float], ceiling: float) -> Data
         "mix-targets",
     ).withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
 
-    # Running sums in key order: a source is cut into key ranges of bounded size, so no task sorts a whole source.
-    ranges = F.ceil(F.col("documents") / F.lit(ROWS_PER_BUCKET))
-    budgets = plan.select(F.col("source").alias("_source"), "documents", "budget")
+    # Running sums in key order: first over ranges of keys, then over the documents of the one range in which the
+    # budget of a source runs out. Only those documents are sorted.
+    budgets = plan.where("budget > 0").select(F.col("source").alias("_source"), "documents", "budget")
     placed = sized.join(budgets, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "source", "size", "key", "budget", F.floor((1 - F.exp(-F.col("key"))) * ranges).alias("range")
+        "source", "size", "key", "budget", key_range(F.col("key"), F.col("documents")).alias("range")
+    )
+    so_far = Window.partitionBy("source").orderBy("range")
+    ranges = settle(
+        placed.groupBy("source", "budget", "range")
+        .agg(F.sum("size").alias("range_size"), F.max("key").alias("last_key"))
+        .withColumn("end", F.sum("range_size").over(so_far)),
+        "mix-ranges",
     )
-    before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy("source", "range").agg(F.sum("size").alias("range_size")).select(
-        F.col("source").alias("_source"),
-        F.col("range").alias("_range"),
-        F.coalesce(F.sum("range_size").over(before), F.lit(0)).alias("start"),
+    last = ranges.where((F.col("end") - F.col("range_size") <= F.col("budget")) & (F.col("end") > F.col("budget"))).select(
+        F.col("source").alias("_source"), F.col("range").alias("_range"), (F.col("end") - F.col("range_size")).alias("start")
     )
-    within = Window.partitionBy("source", "range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     # A document enters if more than half of it fits, which leaves each source within half a document of its target.
     middle = F.col("start") + F.col("running") - F.col("size") / 2
-    cuts = (
-        placed.withColumn("running", F.sum("size").over(within))
-        .join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("range") == F.col("_range")))
-        .where((middle <= F.col("budget")) & (F.col("budget") > 0))
-        .groupBy(F.col("source").alias("_source"))
-        .agg(F.max("key").alias("last_key"))
+    partly = (
+        placed.join(last, F.col("source").eqNullSafe(F.col("_source")) & (F.col("range") == F.col("_range")))
+        .withColumn("running", F.sum("size").over(within))
+        .where(middle <= F.col("budget"))
     )
+    entered = ranges.where("end <= budget").select("source", "last_key").unionByName(partly.select("source", F.col("key").alias("last_key")))
+    cuts = entered.groupBy(F.col("source").alias("_source")).agg(F.max("last_key").alias("last_key"))
     done = plan.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left")
     return settle(done.select("source", "source_size", "target", "epochs", "last_key"), "mix-plan")
 

@@ -56,6 +56,14 @@ def test_each_source_comes_within_half_a_document(spark, monkeypatch):
     assert counts == {r.doc_id: r.taken // r.size for r in got if r.taken}
 
 
+def test_ranges_of_keys_stay_small_at_any_quality(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "ROWS_PER_BUCKET", 1000)
+    for quality in (F.lit(1.0), F.lit(0.05), F.when(F.col("id") % 3 == 0, 0.9).otherwise(0.1)):
+        key = mixing.sampling_key("id", quality)
+        ranges = spark.range(50_000).select("id", mixing.key_range(key, F.lit(50_000)).alias("range")).groupBy("range").count()
+        assert ranges.agg(F.max("count")).first()[0] < 1150
+
+
 def test_better_texts_are_taken_more_often(spark):
     docs = [(k, "good words here" if k % 2 else "#### 1234 %%%%", "a" if k < 4000 else "b") for k in range(8000)]
     taken = mixing.mix_shares(documents(spark, docs), weights=(1, 3), ceiling=3).where("source = 'a' and taken > 0")
