@@ -1,7 +1,8 @@
 """Toxic passages by maximum-scoring segments.
 
 Each word carries a log-odds score learnt from labelled documents, shrunk by a
-Dirichlet prior. Words without evidence score slightly below zero. A
+Dirichlet prior: above zero for toxic words, below it for words that mark clean
+text. Words without evidence either way score slightly below zero. A
 linear-time scan then finds every maximal passage of positive total, and the
 extreme-value law for the best passages of clean text turns their totals into
 evidence that does not depend on the length of the document. A logistic curve
@@ -57,7 +58,7 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def word_scores(labelled: DataFrame) -> tuple[dict[str, float], dict[str, int], int]:
-    """Scores of traits that mark toxic text, the clean documents with each, and the clean total.
+    """Scores of traits that mark toxic text or clean text, the clean documents with each, and the clean total.
 
     A trait counts as evidence if its association with the label is too strong to
     expect even one as strong by chance among all traits of its kind.
@@ -79,14 +80,21 @@ def word_scores(labelled: DataFrame) -> tuple[dict[str, float], dict[str, int],
     # exp(-strength) bounds the chance of such counts; times the number of traits it stays below one.
     least = F.coalesce(*[F.when(F.col("kind") == k, F.lit(math.log(n + 1))) for k, n in kinds.items()])
     score = F.log((F.col("toxic") + PRIOR_DOCUMENTS * rate) / (F.col("clean") + PRIOR_DOCUMENTS * (1 - rate))) - math.log(rate / (1 - rate))
-    found = counts.where((F.col("toxic") > seen * rate) & (strength > least)).select("trait", "clean", score.alias("score")).collect()
-    return {r.trait: r.score for r in found if r.score > 0}, {r.trait: r.clean for r in found}, clean
+    # Openings only stand in for toxic words; clean evidence is that of whole words.
+    told = (strength > least) & ((F.col("toxic") > seen * rate) | (F.col("kind") == 0))
+    found = counts.where(told).select("trait", "clean", score.alias("score")).collect()
+    return {r.trait: r.score for r in found}, {r.trait: r.clean for r in found}, clean
+
+
+def word_score(word: str, scores: dict[str, float]) -> float:
+    """The most toxic score of a word and its openings, else the word's own clean one, else 0 for no evidence."""
+    return max((scores.get(t, 0.0) for t in traits(word)), default=0.0) or scores.get(word, 0.0)
 
 
 def passages(hits: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
     """All maximal-scoring passages, as (first word, word after the last, total).
 
-    `hits` are the positions and scores of the words above zero; every other word
+    `hits` are the positions and scores of the words with evidence; every other word
     scores CLEAN_WORD. Each kept passage remembers the nearest earlier one that
     began at a lower running total, so the scan is linear.
     """
@@ -96,6 +104,8 @@ def passages(hits: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
         total += CLEAN_WORD * (position - after)
         start, low = position, total
         total, after = total + score, position + 1
+        if score <= 0:
+            continue
         back = len(kept) - 1
         while True:
             while back >= 0 and kept[back][2] >= low:
@@ -120,8 +130,8 @@ def significant_passages(text: str, scores: dict[str, float], decay: float, know
     for position, word in enumerate(words):
         score = known.get(word)
         if score is None:
-            score = known[word] = max((scores.get(t, 0.0) for t in traits(word)), default=0.0)
-        if score > 0:
+            score = known[word] = word_score(word, scores)
+        if score:
             hits.append((position, score))
     if len(known) > 500_000:
         known.clear()
@@ -132,9 +142,10 @@ def significant_passages(text: str, scores: dict[str, float], decay: float, know
 
 def _decay(scores: dict[str, float], clean_with: dict[str, int], clean: int, words: float) -> float:
     """The exponent of the extreme-value law: where the mean of exp(decay * score) over clean words is one."""
-    hits = [(s, (clean_with[t] + 0.5) / (clean + 1) / max(words, 1.0)) for t, s in scores.items() if not t.endswith("*")]
-    hits = hits or [(s, 0.5 / (clean + 1) / max(words, 1.0)) for s in scores.values()]
-    rest = 1 - sum(p for _, p in hits)
+    whole = [(s, (clean_with[t] + 0.5) / (clean + 1) / max(words, 1.0)) for t, s in scores.items() if not t.endswith("*")]
+    toxic = [hit for hit in whole if hit[0] > 0] or [(s, 0.5 / (clean + 1) / max(words, 1.0)) for s in scores.values() if s > 0]
+    hits = toxic + [hit for hit in whole if hit[0] <= 0]
+    rest = max(0.0, 1 - sum(p for _, p in hits))
     low, high = 0.0, 50.0
     for _ in range(60):
         middle = (low + high) / 2

@@ -35,12 +35,21 @@ def every_maximal_passage(scores):
 def test_passages_equal_definition():
     rng = random.Random(2)
     for _ in range(300):
-        scores = [rng.choice([0.37, 0.71, 1.93]) * rng.uniform(0.9, 1.1) if rng.random() < 0.3 else toxicity.CLEAN_WORD for _ in range(rng.randrange(18))]
-        found = toxicity.passages([(k, s) for k, s in enumerate(scores) if s > 0])
+        scores = [rng.choice([0.37, 0.71, 1.93, -0.83]) * rng.uniform(0.9, 1.1) if rng.random() < 0.4 else toxicity.CLEAN_WORD for _ in range(rng.randrange(18))]
+        found = toxicity.passages([(k, s) for k, s in enumerate(scores) if s != toxicity.CLEAN_WORD])
         assert [(a, b) for a, b, _ in found] == every_maximal_passage(scores)
         assert all(abs(sum(scores[a:b]) - s) < 1e-9 for a, b, s in found)
 
 
+def test_words_of_clean_text_keep_their_own_score(spark):
+    rows = [(k, f"zorgle word{k}" if k % 2 else f"kindly word{k}", k % 2) for k in range(200)]
+    scores, _, clean = toxicity.word_scores(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    assert clean == 100
+    assert toxicity.word_score("zorgle", scores) > 3 and toxicity.word_score("kindly", scores) < -3
+    # Openings stand in for toxic words only.
+    assert toxicity.word_score("zorgled", scores) > 3 and toxicity.word_score("kindling", scores) == 0
+
+
 def test_held_out_accuracy_and_odd_rows(spark):
     rng = random.Random(1)
     known = labelled(spark, rng, 400)
