@@ -29,3 +29,7 @@ def departments(plain):
 def test_next_document(plain):
     rows = plain.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
     assert {r.v: r.next for r in winnowing.with_next(rows, "k", "v").collect()} == {"c": "b", "b": "a", "a": "c"}
+
+
+def test_median(staff, departments):
+    assert sorted(map(tuple, analytics.dept_salary_median(staff, departments).collect())) == [("LAB", 3, 20), ("OPS", 1, 20)]
