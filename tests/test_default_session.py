@@ -33,3 +33,8 @@ def test_next_document(plain):
 
 def test_median(staff, departments):
     assert sorted(map(tuple, analytics.dept_salary_median(staff, departments).collect())) == [("LAB", 3, 20), ("OPS", 1, 20)]
+
+
+def test_rank(staff, departments):
+    ranks = {r.empno: (r.sal_rank, r.dept_rows) for r in analytics.dept_salary_rank(staff, departments).collect()}
+    assert ranks == {"1": (3, 3), "2": (1, 3), "3": (2, 3), "4": (1, 1)}
