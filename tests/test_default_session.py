@@ -38,3 +38,8 @@ def test_median(staff, departments):
 def test_rank(staff, departments):
     ranks = {r.empno: (r.sal_rank, r.dept_rows) for r in analytics.dept_salary_rank(staff, departments).collect()}
     assert ranks == {"1": (3, 3), "2": (1, 3), "3": (2, 3), "4": (1, 1)}
+
+
+def test_outliers(staff):
+    # The quartiles are 10 and 20, so without a spread only 30 lies outside.
+    assert [r.empno for r in analytics.salary_outliers_by_job(staff, spread=0).collect()] == ["2"]
