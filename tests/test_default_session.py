@@ -3,7 +3,7 @@
 import pytest
 
 from staffbook.llm import winnowing
-from staffbook.plans import analytics, reports
+from staffbook.plans import analytics, reports, text_reports
 
 STAFF = "empno string, ename string, job string, sal long, deptno string"
 ROWS = [("1", "ADA", "DEV", 10, "a"), ("2", "BO", "DEV", 30, "a"), ("3", "CY", "DEV", 20, "a"), ("4", "DI", "DEV", 20, "b")]
@@ -43,3 +43,8 @@ def test_rank(staff, departments):
 def test_outliers(staff):
     # The quartiles are 10 and 20, so without a spread only 30 lies outside.
     assert [r.empno for r in analytics.salary_outliers_by_job(staff, spread=0).collect()] == ["2"]
+
+
+def test_order_of_lines(plain):
+    lines = plain.createDataFrame([(line,) for line in ("1,ADA,DEV,,,30,,a", "2,BO,DEV,,,10,,a", "3,CY,DEV,,,20,,b")], "line string")
+    assert sorted((r.position, r.ename) for r in text_reports.salary_sort(lines).collect()) == [(1, "BO"), (2, "CY"), (3, "ADA")]
