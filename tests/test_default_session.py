@@ -48,3 +48,8 @@ def test_outliers(staff):
 def test_order_of_lines(plain):
     lines = plain.createDataFrame([(line,) for line in ("1,ADA,DEV,,,30,,a", "2,BO,DEV,,,10,,a", "3,CY,DEV,,,20,,b")], "line string")
     assert sorted((r.position, r.ename) for r in text_reports.salary_sort(lines).collect()) == [(1, "BO"), (2, "CY"), (3, "ADA")]
+
+
+def test_descending_order(staff):
+    found = reports.salary_sort(staff, descending=True).collect()
+    assert [r.ename for r in sorted(found, key=lambda r: r.position)][0] == "BO"
