@@ -53,3 +53,8 @@ def test_order_of_lines(plain):
 def test_descending_order(staff):
     found = reports.salary_sort(staff, descending=True).collect()
     assert [r.ename for r in sorted(found, key=lambda r: r.position)][0] == "BO"
+
+
+def test_order(staff):
+    found = reports.salary_sort(staff).collect()
+    assert [r.ename for r in sorted(found, key=lambda r: r.position)] == ["ADA", "CY", "DI", "BO"]
