@@ -3,7 +3,8 @@
 import pytest
 
 from staffbook.llm import winnowing
-from staffbook.plans import analytics, reports, text_reports
+from staffbook.plans import analytics, jobs, reports, text_reports
+from tests.fixtures import SAMPLE_EMP, write
 
 STAFF = "empno string, ename string, job string, sal long, deptno string"
 ROWS = [("1", "ADA", "DEV", 10, "a"), ("2", "BO", "DEV", 30, "a"), ("3", "CY", "DEV", 20, "a"), ("4", "DI", "DEV", 20, "b")]
@@ -58,3 +59,8 @@ def test_descending_order(staff):
 def test_order(staff):
     found = reports.salary_sort(staff).collect()
     assert [r.ename for r in sorted(found, key=lambda r: r.position)] == ["ADA", "CY", "DI", "BO"]
+
+
+def test_report_job(plain, scratch):
+    result = jobs.run_report(plain, "salary_sort", [write(scratch, "emp.txt", SAMPLE_EMP)], f"{scratch}/out")
+    assert result.count() == 12
