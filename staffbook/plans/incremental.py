@@ -1,59 +1,71 @@
 """Stored tables kept up to date as employee export files arrive.
 
 Files are merged in arrival order (landing time, then file name). A stored table is dealt
-into buckets by its key. Each merge step takes the next ``files_per_merge`` unmerged
-files, reads only the buckets that their lines can change, and stores those buckets anew
-as one version folder. Only then is the list of files merged in that step written,
-and a version counts as committed once that list exists; Spark's output
-committer makes each folder appear whole or not at all. So:
-
-* the cost of a step grows with its files and the buckets they touch, not with the whole table;
+into buckets by its key, and a bucket is held as a few runs of rows, the newest ones small.
+Each merge step takes the next ``files_per_merge`` unmerged files and stores their rows as a new
+run of every bucket that they touch, together with the newest runs that are not larger. Only
+then is the list of files merged in that step written, and a version counts as committed once
+that list exists; Spark's output committer makes each folder appear whole or not at all. So:
+
+* a row is written again only when its run doubles, so the work of a step follows the size of its
+  files and hardly that of the table; the table as of a step is what its runs merge to;
 * a stop at any point loses nothing: the next run starts from the last
   committed version and the first file not yet listed;
 * a file already listed is never merged again, so a file delivered twice
   counts once;
 * re-running a step overwrites its uncommitted version folder.
 
-Each bucket keeps the versions that the last two steps saw, so a table read just before a step can
-still be used; a run removes the older ones that it wrote itself.
+Runs that a step replaced stay until the next step is done, so a table read just before a step can
+still be used; a job removes the older ones that it wrote itself.
 
-Layout under the store folder: ``tables/v=<n>/bucket=<b>/`` (buckets rewritten by step n) and
-``files/v=<n>/`` (names of the files merged by step n, the buckets it wrote, and how many there are).
+Layout under the store folder: ``tables/v=<n>/bucket=<b>/`` (runs written by step n) and
+``files/v=<n>/`` (names of the files merged by step n, and for each bucket it wrote the last step whose
+run is still needed beside it and the lines in it).
 One job at a time may merge into a store.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffbook.operators import aggregates as agg
-from staffbook.operators.joins import broadcast_bounded, join_dept
+from staffbook.operators.joins import broadcast_bounded
 from staffbook.plans.quality import arrival_key
+from staffbook.session import scratch_path, stored
 from staffbook.sources.departments import dept_lookup
 from staffbook.sources.employees import manager, raw_emp, require_full_line, salary
 
 DEFAULT_FILES_PER_MERGE = 1
 # Buckets of a new store; size them so that one is about as large as a task's input.
 DEFAULT_BUCKETS = 16
-COMMIT_SCHEMA = "file_name string, written array<int>, buckets int"
+# A run of fewer lines is always stored together with the next one, so that files do not become tiny.
+SMALL_RUN = 50_000
+COMMIT_SCHEMA = "file_name string, written array<int>, buckets int, since array<int>, lines array<bigint>"
+
+
+class Run(NamedTuple):
+    """Rows of one bucket that the step ``version`` stored; runs of steps up to ``since`` are still needed."""
 
+    version: int
+    since: int
+    lines: int
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+
+def merged_files(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """(file_name, v) and what was written, for every file merged by a committed step."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(f"{COMMIT_SCHEMA}, v int").parquet(f"{store_dir}/files")
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if "PATH_NOT_FOUND" in str(err):
             return None
         raise
 
 
-def merged_files(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    """(file_name, v) of every file merged by a committed step."""
-    return _read_or_none(spark, f"{store_dir}/files")
-
-
 def committed_version(spark: SparkSession, store_dir: str) -> int:
     """The last committed step, 0 when nothing is stored yet."""
     files = merged_files(spark, store_dir)
@@ -63,23 +75,25 @@ def committed_version(spark: SparkSession, store_dir: str) -> int:
     return int(top or 0)
 
 
-def stored_table(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    """The stored table as of the last committed step, or None."""
-    return _read_buckets(spark, store_dir, _bucket_versions(spark, store_dir))
-
-
-def _bucket_versions(spark: SparkSession, store_dir: str) -> dict[int, int]:
-    """The last committed version of each bucket; as many entries as there are buckets."""
+def _current_runs(spark: SparkSession, store_dir: str) -> dict[int, list[Run]]:
+    """The runs that make up each bucket, oldest first."""
     commits = merged_files(spark, store_dir)
     if commits is None:
         return {}
-    return {r.b: r.v for r in commits.select("v", F.explode("written").alias("b")).groupBy("b").agg(F.max("v").alias("v")).collect()}
-
-
-def _read_buckets(spark: SparkSession, store_dir: str, versions: dict[int, int]) -> DataFrame | None:
-    if not versions:
+    runs: dict[int, list[Run]] = {}
+    for row in commits.select("v", "written", "since", "lines").distinct().orderBy(F.desc("v")).collect():
+        for k, bucket in enumerate(row.written):
+            found = runs.setdefault(bucket, [])
+            # A run stored without these figures holds its whole bucket.
+            if not found or row.v <= found[0].since:
+                found.insert(0, Run(row.v, row.since[k], row.lines[k]) if row.since else Run(row.v, 0, SMALL_RUN))
+    return runs
+
+
+def _read_runs(spark: SparkSession, store_dir: str, runs: dict[int, list[Run]]) -> DataFrame | None:
+    folders = [f"{store_dir}/tables/v={run.version}/bucket={b}" for b, found in runs.items() for run in found]
+    if not folders:
         return None
-    folders = [f"{store_dir}/tables/v={v}/bucket={b}" for b, v in versions.items()]
     return spark.read.option("basePath", f"{store_dir}/tables").parquet(*folders).drop("v", "bucket")
 
 
@@ -112,55 +126,87 @@ def _written_buckets(spark: SparkSession, folder: str) -> list[int]:
     return [int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")]
 
 
+def _by_step(spark: SparkSession, lines: DataFrame, pending: list[str], files_per_merge: int, folder: str) -> None:
+    """Write the lines of the pending files to one folder for each merge step, so that no step searches all lines."""
+    steps = spark.createDataFrame([(name, k // files_per_merge) for k, name in enumerate(pending)], "file_name string, merge_step int")
+    # Rebalancing splits a very large export over several files.
+    lines.join(F.broadcast(steps), "file_name").hint("rebalance", "merge_step").write.partitionBy("merge_step").parquet(folder)
+
+
 def merge_files(
     spark: SparkSession,
     lines: DataFrame,
     store_dir: str,
-    combine,
+    parse: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
     files_per_merge: int = DEFAULT_FILES_PER_MERGE,
     key: str = "empno",
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame | None:
     """Merge every unmerged file of ``lines`` into the store; returns the stored table.
 
-    ``combine(stored_or_None, new_lines) -> DataFrame`` builds the next stored rows from the previous ones and
-    the lines of the files in a step. It is given the buckets of the employee ids in those lines only, so rows
-    must depend on lines of their own ``key`` alone; a table with another key than the employee id needs
-    ``buckets=1``. A store keeps the number of buckets that it began with.
+    ``parse(new_lines)`` makes rows of the lines of a step, and ``merge(rows)`` makes the table of rows of any
+    neighbouring steps, parsed or merged before. Rows of the table must depend on rows of their own ``key``
+    alone; a table with another key than the employee id needs ``buckets=1``. A store keeps the number of
+    buckets that it began with.
     """
     if files_per_merge < 1:
         raise ValueError("files_per_merge must be >= 1")
     version = committed_version(spark, store_dir)
     if version:
         buckets = merged_files(spark, store_dir).agg(F.max("buckets")).first()[0]
-    current = _bucket_versions(spark, store_dir)
+    current = _current_runs(spark, store_dir)
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    # Buckets that this run wrote, by version, and those that the last step replaced.
+    # Buckets that this job wrote, by version, and the runs that the last step replaced.
     written: dict[int, set[int]] = {}
     replaced: list[tuple[int, int]] = []
-    while True:
-        pending = _pending_files(spark, lines, store_dir, max(files_per_merge, LIST_AHEAD))
-        if not pending:
-            return _read_buckets(spark, store_dir, current)
-        for start in range(0, len(pending), files_per_merge):
+    limit = max(files_per_merge, LIST_AHEAD)
+    more = True
+    while more:
+        pending = _pending_files(spark, lines, store_dir, limit)
+        more = len(pending) == limit
+        split = len(pending) > files_per_merge
+        waiting = scratch_path(spark, "pending-lines") if split else ""
+        if split:
+            _by_step(spark, lines, pending, files_per_merge, waiting)
+        for step, start in enumerate(range(0, len(pending), files_per_merge)):
             names = pending[start : start + files_per_merge]
-            batch = lines.where(F.col("file_name").isin(names))
-            touched = set(current) if buckets == 1 else {r.b for r in raw_emp(batch).select(bucket.alias("b")).distinct().collect()}
-            stored = _read_buckets(spark, store_dir, {b: v for b, v in current.items() if b in touched})
+            if split:
+                batch = spark.read.schema(lines.schema).parquet(f"{waiting}/merge_step={step}")
+            else:
+                batch = lines.where(F.col("file_name").isin(names))
+            # Tables of another key are small and stay in one run.
+            sizes = {0: 0} if buckets == 1 else {r.b: r.n for r in raw_emp(batch).groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n")).collect()}
+            joined: dict[int, list[Run]] = {}
+            for b in sizes:
+                kept = current.get(b, [])
+                while kept and kept[-1].lines <= max(SMALL_RUN, sizes[b]):
+                    sizes[b] += kept[-1].lines
+                    joined.setdefault(b, []).append(kept[-1])
+                    kept = kept[:-1]
+                current[b] = kept
             version += 1
             folder = f"{store_dir}/tables/v={version}"
-            dealt = combine(stored, batch).withColumn("bucket", bucket)
+            rows = parse(batch)
+            earlier = _read_runs(spark, store_dir, joined)
+            dealt = merge(rows if earlier is None else earlier.select(*rows.columns).unionByName(rows)).withColumn("bucket", bucket)
             # One file per bucket, whatever number of tasks made its rows.
             dealt.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
             fresh = _written_buckets(spark, folder)
-            commit = spark.createDataFrame([(n, fresh, buckets) for n in names], COMMIT_SCHEMA)
-            commit.write.mode("overwrite").parquet(f"{store_dir}/files/v={version}")
+            for b in fresh:
+                current[b] = [*current[b], Run(version, current[b][-1].version if current[b] else 0, sizes[b])]
+            since, counts = [current[b][-1].since for b in fresh], [sizes[b] for b in fresh]
+            commit = spark.createDataFrame([(n, fresh, buckets, since, counts) for n in names], COMMIT_SCHEMA)
+            commit.coalesce(1).write.mode("overwrite").parquet(f"{store_dir}/files/v={version}")
             for v, b in replaced:
                 written[v].discard(b)
                 _remove_folder(spark, f"{store_dir}/tables/v={v}/bucket={b}" if written[v] else f"{store_dir}/tables/v={v}")
-            replaced = [(current[b], b) for b in fresh if b in current and current[b] in written]
+            replaced = [(run.version, b) for b, runs in joined.items() for run in runs if run.version in written]
             written[version] = set(fresh)
-            current |= dict.fromkeys(fresh, version)
+        if split:
+            _remove_folder(spark, waiting)
+    table = _read_runs(spark, store_dir, current)
+    return table if table is None else merge(table)
 
 
 # --- current staff ---------------------------------------------------------------
@@ -173,26 +219,10 @@ def _latest_per_empno(rows: DataFrame) -> DataFrame:
     return rows.groupBy("empno").agg(latest.alias("_w")).select("empno", "_w.*")
 
 
-def combine_current_staff(stored: DataFrame | None, new_lines: DataFrame) -> DataFrame:
-    """The latest line per employee id over the stored rows and the new lines.
-
-    Only ids named in the new lines can change. Stored rows of other ids are
-    kept as they are; when the set of new ids passes the broadcast size
-    check this is a map-only anti-join, so a step costs one pass over the
-    stored table instead of a shuffle of it.
-    """
-    parsed = raw_emp(new_lines, keep=["file_name", "line_no", "file_time"]).select(
+def _current_rows(new_lines: DataFrame) -> DataFrame:
+    return raw_emp(new_lines, keep=["file_name", "line_no", "file_time"]).select(
         "empno", "ename", manager().alias("mgr"), salary().alias("sal"), "deptno", "file_name", "line_no", "file_time"
     )
-    fresh = _latest_per_empno(parsed)
-    if stored is None:
-        return fresh
-    stored = stored.select(*fresh.columns)
-    # There are no more touched ids than new lines, which are cheaper to count.
-    touched = broadcast_bounded(fresh.select("empno"), new_lines)
-    kept = stored.join(touched, "empno", "left_anti")
-    contested = stored.join(touched, "empno", "left_semi").unionByName(fresh)
-    return kept.unionByName(_latest_per_empno(contested).select(*fresh.columns))
 
 
 def current_staff_upsert(
@@ -203,7 +233,7 @@ def current_staff_upsert(
     One row per employee id from its latest line (later file in arrival
     order, or a higher line_no within a file).
     """
-    stored = merge_files(spark, lines, store_dir, combine_current_staff, files_per_merge)
+    stored = merge_files(spark, lines, store_dir, _current_rows, _latest_per_empno, files_per_merge)
     if stored is None:
         return spark.createDataFrame([], "empno string, ename string, mgr string, sal bigint, deptno string, file_name string, line_no bigint")
     return stored.select(*CURRENT_COLUMNS)
@@ -217,38 +247,24 @@ HISTORY_SCHEMA = (
 )
 
 
-def combine_history(stored: DataFrame | None, new_lines: DataFrame) -> DataFrame:
-    """Stored versions and those that the new lines start.
-
-    Closed versions never change. Only the open version of an id named in the
-    new lines is compared with them, line by line in arrival order.
-    """
-    fresh = raw_emp(new_lines, keep=["file_name", "line_no", "file_time"]).select(
+def _history_rows(new_lines: DataFrame) -> DataFrame:
+    return raw_emp(new_lines, keep=["file_name", "line_no", "file_time"]).select(
         require_full_line(F.col("empno"), "empno").alias("empno"),
         F.lit(0).alias("version"),
         "ename", "job", manager().alias("mgr"), salary().alias("sal"), "deptno",
         F.col("file_time").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"), "file_name", "line_no",
     )
-    lines = fresh
-    if stored is not None:
-        stored = stored.select(*fresh.columns)
-        touched = broadcast_bounded(fresh.select("empno").distinct(), new_lines)
-        current = stored.where("valid_to is null")
-        untouched = stored.where("valid_to is not null").unionByName(current.join(touched, "empno", "left_anti"))
-        lines = current.join(touched, "empno", "left_semi").select(*fresh.columns).unionByName(fresh)
-    whole = Window.partitionBy("empno")
-    arrival = whole.orderBy("valid_from", "file_name", "line_no")
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """The rows that differ from the one before, numbered per employee id and closed by the next.
+
+    A row left out equals the one before it, so runs merged apart give the same versions as all lines at once.
+    """
+    arrival = Window.partitionBy("empno").orderBy("valid_from", "file_name", "line_no")
     record = F.struct("ename", "job", "mgr", "sal", "deptno")
-    starts = lines.withColumn("_before", F.lag(record).over(arrival)).where(~record.eqNullSafe(F.col("_before"))).drop("_before")
-    # The open version comes first and keeps its number; new ids start at 1.
-    number = F.greatest(F.max("version").over(whole), F.lit(1)) + F.row_number().over(arrival) - 1
-    versions = starts.select(
-        *[
-            {"version": number, "valid_to": F.lead("valid_from").over(arrival)}.get(c, F.col(c)).alias(c)
-            for c in fresh.columns
-        ]
-    )
-    return versions if stored is None else untouched.unionByName(versions)
+    starts = rows.withColumn("_before", F.lag(record).over(arrival)).where(~record.eqNullSafe(F.col("_before"))).drop("_before")
+    return starts.withColumns({"version": F.row_number().over(arrival), "valid_to": F.lead("valid_from").over(arrival)})
 
 
 def _refuse_late_files(spark: SparkSession, lines: DataFrame, store_dir: str) -> None:
@@ -274,7 +290,7 @@ def employee_history(
     that landed before files already merged, since its place in the history is lost.
     """
     _refuse_late_files(spark, lines, store_dir)
-    stored = merge_files(spark, lines, store_dir, combine_history, files_per_merge)
+    stored = merge_files(spark, lines, store_dir, _history_rows, _versions, files_per_merge)
     if stored is None:
         return spark.createDataFrame([], HISTORY_SCHEMA)
     return stored.drop("file_name", "line_no")
@@ -283,21 +299,10 @@ def employee_history(
 # --- department totals --------------------------------------------------------------
 
 
-def combine_dept_totals(dept_lines: DataFrame):
-    lookup = dept_lookup(dept_lines)
-
-    def combine(stored: DataFrame | None, new_lines: DataFrame) -> DataFrame:
-        raw = raw_emp(new_lines).select("deptno", "sal_text")
-        joined = join_dept(raw, lookup, bound=dept_lines).select("dname", salary().alias("sal"))
-        fresh = agg.salary_totals(joined, ["dname"])
-        if stored is None:
-            return fresh
-        both = stored.select("dname", "headcount", "total_sal").unionByName(fresh)
-        return both.groupBy("dname").agg(
-            F.sum("headcount").cast("long").alias("headcount"), agg.checked_sum("total_sal").alias("total_sal")
-        )
-
-    return combine
+def _added_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("dname").agg(
+        F.sum("headcount").cast("long").alias("headcount"), agg.checked_sum("total_sal").alias("total_sal")
+    )
 
 
 def incremental_dept_totals(
@@ -308,7 +313,14 @@ def incremental_dept_totals(
     files_per_merge: int = DEFAULT_FILES_PER_MERGE,
 ) -> DataFrame:
     """Add arriving files to stored per-name headcount and salary totals; returns them."""
-    stored = merge_files(spark, lines, store_dir, combine_dept_totals(dept_lines), files_per_merge, "dname", buckets=1)
-    if stored is None:
+    # Looked up once for all steps.
+    lookup = broadcast_bounded(stored(dept_lookup(dept_lines).select("deptno", "dname"), "lookup"), dept_lines)
+
+    def totals(new_lines: DataFrame) -> DataFrame:
+        named = raw_emp(new_lines).select("deptno", "sal_text").join(lookup, "deptno")
+        return agg.salary_totals(named.select("dname", salary().alias("sal")), ["dname"])
+
+    table = merge_files(spark, lines, store_dir, totals, _added_up, files_per_merge, "dname", buckets=1)
+    if table is None:
         return spark.createDataFrame([], "dname string, headcount bigint, total_sal bigint")
-    return stored.select("dname", "headcount", "total_sal")
+    return table.select("dname", "headcount", "total_sal")

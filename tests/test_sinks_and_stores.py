@@ -148,6 +148,23 @@ def test_steps_rewrite_only_touched_buckets(spark, scratch):
         assert job(spark, spark.createDataFrame(rows, EXPORT_SCHEMA), store).count() == size
 
 
+@pytest.mark.parametrize("job", [incremental.current_staff_upsert])
+def test_steps_leave_large_runs_alone(spark, scratch, monkeypatch, job):
+    """A step stores its own rows and smaller runs, not the table that all steps before it made."""
+    monkeypatch.setattr(incremental, "SMALL_RUN", 0)
+    rows = _export("a", 1, *(f"{k},N,DEV,,01-1月-90,{k},,7" for k in range(500)))
+    for day in range(2, 8):
+        rows += _export(f"f{day}", day, f"3,M,DEV,,01-1月-90,{90 + day % 2},,7")
+    frame = spark.createDataFrame(rows, EXPORT_SCHEMA)
+    for upto in (5, 8, 8):  # in two runs, and once more with nothing new
+        result = job(spark, frame.where(F.dayofmonth("file_time") < upto), f"{scratch}/s")
+    found = [r.sal for r in result.where("empno = '3'").orderBy("sal").collect()]
+    whole = job is incremental.employee_history
+    assert found == ([3, 90, 90, 90, 91, 91, 91] if whole else [91])
+    assert result.count() == (506 if whole else 500)
+    assert max(spark.read.parquet(f"{scratch}/s/tables/v={v}").count() for v in (6, 7)) <= 6
+
+
 def test_store_rejects_bad_step_size(spark, data_root, scratch):
     with pytest.raises(ValueError):
         incremental.current_staff_upsert(spark, _lines(spark, data_root), f"{scratch}/s", files_per_merge=0)
