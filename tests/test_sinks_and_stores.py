@@ -148,7 +148,7 @@ def test_steps_rewrite_only_touched_buckets(spark, scratch):
         assert job(spark, spark.createDataFrame(rows, EXPORT_SCHEMA), store).count() == size
 
 
-@pytest.mark.parametrize("job", [incremental.current_staff_upsert])
+@pytest.mark.parametrize("job", [incremental.current_staff_upsert, incremental.employee_history])
 def test_steps_leave_large_runs_alone(spark, scratch, monkeypatch, job):
     """A step stores its own rows and smaller runs, not the table that all steps before it made."""
     monkeypatch.setattr(incremental, "SMALL_RUN", 0)
