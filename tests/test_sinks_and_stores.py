@@ -165,6 +165,22 @@ def test_steps_leave_large_runs_alone(spark, scratch, monkeypatch, job):
     assert max(spark.read.parquet(f"{scratch}/s/tables/v={v}").count() for v in (6, 7)) <= 6
 
 
+def test_steps_do_not_search_all_lines(spark, scratch):
+    rows = [row for d in range(1, 11) for row in _export(f"f{d}", d, f"1,N,DEV,,01-1月-90,{d},,7")]
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    lines = spark.createDataFrame(rows, EXPORT_SCHEMA).mapInPandas(counted, EXPORT_SCHEMA)
+    dept_lines = spark.createDataFrame([(1, "7,LAB,OSLO")], "line_no long, line string")
+    result = incremental.incremental_dept_totals(spark, lines, dept_lines, f"{scratch}/s")
+    assert [tuple(r) for r in result.collect()] == [("LAB", 10, 55)]
+    assert seen.value <= 3 * len(rows)
+
+
 def test_store_rejects_bad_step_size(spark, data_root, scratch):
     with pytest.raises(ValueError):
         incremental.current_staff_upsert(spark, _lines(spark, data_root), f"{scratch}/s", files_per_merge=0)
