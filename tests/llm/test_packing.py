@@ -26,6 +26,22 @@ def test_ids_equal_the_tokenizer_on_whole_texts(added):
         assert np.frombuffer(words.encode(text), words.type).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+@needs_tokenizer
+def test_a_text_is_encoded_in_one_call():
+    words, calls = WordTokenizer(read_ranks(PATH), read_added(PATH)), []
+    encoding = words.encoding
+
+    class Counted:
+        def __getattr__(self, name):
+            calls.append(name)
+            return getattr(encoding, name)
+
+    words.encoding = Counted()
+    text = " ".join(f"word{k}" for k in range(200))
+    assert np.frombuffer(words.encode(text), words.type).tolist() == encoding.encode_ordinary(text)
+    assert len(calls) == 1
+
+
 @pytest.mark.parametrize("totals", [[5], [1024], [3000, 17, 900], [40_000, 1, 1, 22_222, 256, 9_000]])
 def test_schedule_places_every_token_once(totals):
     schedule = packing.Schedule(totals, window=256)
