@@ -7,6 +7,8 @@ run of every bucket that they touch, together with the newest runs that are not
 then is the list of files merged in that step written, and a version counts as committed once
 that list exists; Spark's output committer makes each folder appear whole or not at all. So:
 
+* steps that wait together run as one job, up to ``JOB_LINES`` lines, since most of a small step's time is
+  spent on starting it; each bucket goes to the version of the last step that touched it, as if they had run one by one;
 * a row is written again only when its run doubles, so the work of a step follows the size of its
   files and hardly that of the table; the table as of a step is what its runs merge to;
 * a stop at any point loses nothing: the next run starts from the last
@@ -20,7 +22,8 @@ still be used; a job removes the older ones that it wrote itself.
 
 Layout under the store folder: ``tables/v=<n>/bucket=<b>/`` (runs written by step n) and
 ``files/v=<n>/`` (names of the files merged by step n, and for each bucket it wrote the last step whose
-run is still needed beside it and the lines in it).
+run is still needed beside it, the lines in it and its version). Steps that ran as one job are listed
+under the last of them.
 One job at a time may merge into a store.
 """
 
@@ -32,6 +35,7 @@ from typing import NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from staffbook.operators import aggregates as agg
 from staffbook.operators.joins import broadcast_bounded
@@ -45,7 +49,9 @@ DEFAULT_FILES_PER_MERGE = 1
 DEFAULT_BUCKETS = 16
 # A run of fewer lines is always stored together with the next one, so that files do not become tiny.
 SMALL_RUN = 50_000
-COMMIT_SCHEMA = "file_name string, written array<int>, buckets int, since array<int>, lines array<bigint>"
+# Waiting steps with no more lines than this run as one job; a stop loses at most that much work.
+JOB_LINES = 2_000_000
+COMMIT_SCHEMA = "file_name string, written array<int>, buckets int, since array<int>, lines array<bigint>, versions array<int>"
 
 
 class Run(NamedTuple):
@@ -81,12 +87,13 @@ def _current_runs(spark: SparkSession, store_dir: str) -> dict[int, list[Run]]:
     if commits is None:
         return {}
     runs: dict[int, list[Run]] = {}
-    for row in commits.select("v", "written", "since", "lines").distinct().orderBy(F.desc("v")).collect():
+    for row in commits.select("v", "written", "since", "lines", "versions").distinct().orderBy(F.desc("v")).collect():
         for k, bucket in enumerate(row.written):
             found = runs.setdefault(bucket, [])
+            version = row.versions[k] if row.versions else row.v
             # A run stored without these figures holds its whole bucket.
-            if not found or row.v <= found[0].since:
-                found.insert(0, Run(row.v, row.since[k], row.lines[k]) if row.since else Run(row.v, 0, SMALL_RUN))
+            if not found or version <= found[0].since:
+                found.insert(0, Run(version, row.since[k], row.lines[k]) if row.since else Run(version, 0, SMALL_RUN))
     return runs
 
 
@@ -102,12 +109,13 @@ def _read_runs(spark: SparkSession, store_dir: str, runs: dict[int, list[Run]])
 LIST_AHEAD = 1000
 
 
-def _pending_files(spark: SparkSession, lines: DataFrame, store_dir: str, limit: int) -> list[str]:
-    files = lines.groupBy("file_name").agg(F.max("file_time").alias("file_time"))
+def _pending_files(spark: SparkSession, lines: DataFrame, store_dir: str, limit: int) -> list[tuple[str, int]]:
+    """The next unmerged files in arrival order, each with its number of lines."""
+    files = lines.groupBy("file_name").agg(F.max("file_time").alias("file_time"), F.count(F.lit(1)).alias("n"))
     done = merged_files(spark, store_dir)
     if done is not None:
         files = files.join(done.select("file_name"), "file_name", "left_anti")
-    return [r.file_name for r in files.orderBy("file_time", "file_name").limit(limit).collect()]
+    return [(r.file_name, r.n) for r in files.orderBy("file_time", "file_name").limit(limit).collect()]
 
 
 def _file_system(spark: SparkSession, folder: str):
@@ -126,11 +134,29 @@ def _written_buckets(spark: SparkSession, folder: str) -> list[int]:
     return [int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")]
 
 
-def _by_step(spark: SparkSession, lines: DataFrame, pending: list[str], files_per_merge: int, folder: str) -> None:
-    """Write the lines of the pending files to one folder for each merge step, so that no step searches all lines."""
-    steps = spark.createDataFrame([(name, k // files_per_merge) for k, name in enumerate(pending)], "file_name string, merge_step int")
+def _jobs(pending: list[tuple[str, int]], files_per_merge: int) -> list[list[list[str]]]:
+    """The steps of each job, a step being a list of file names.
+
+    The last step is a job of its own, so that the table of the step before it stays readable.
+    """
+    jobs, size = [], 0
+    for start in range(0, len(pending), files_per_merge):
+        step = pending[start : start + files_per_merge]
+        count = sum(n for _, n in step)
+        if not jobs or size + count > JOB_LINES or start + files_per_merge >= len(pending):
+            jobs.append([])
+            size = 0
+        jobs[-1].append([name for name, _ in step])
+        size += count
+    return jobs
+
+
+def _by_job(spark: SparkSession, lines: DataFrame, jobs: list[list[list[str]]], folder: str) -> None:
+    """Write the lines of the pending files to one folder for each job, so that no job searches all lines."""
+    places = [(name, job, step) for job, steps in enumerate(jobs) for step, names in enumerate(steps) for name in names]
+    placed = lines.join(F.broadcast(spark.createDataFrame(places, "file_name string, job int, merge_step int")), "file_name")
     # Rebalancing splits a very large export over several files.
-    lines.join(F.broadcast(steps), "file_name").hint("rebalance", "merge_step").write.partitionBy("merge_step").parquet(folder)
+    placed.hint("rebalance", "job").write.partitionBy("job").parquet(folder)
 
 
 def merge_files(
@@ -161,22 +187,29 @@ def merge_files(
     written: dict[int, set[int]] = {}
     replaced: list[tuple[int, int]] = []
     limit = max(files_per_merge, LIST_AHEAD)
+    placed = StructType([*lines.schema.fields, StructField("merge_step", IntegerType())])
     more = True
     while more:
         pending = _pending_files(spark, lines, store_dir, limit)
         more = len(pending) == limit
-        split = len(pending) > files_per_merge
+        jobs = _jobs(pending, files_per_merge)
+        split = len(jobs) > 1
         waiting = scratch_path(spark, "pending-lines") if split else ""
         if split:
-            _by_step(spark, lines, pending, files_per_merge, waiting)
-        for step, start in enumerate(range(0, len(pending), files_per_merge)):
-            names = pending[start : start + files_per_merge]
+            _by_job(spark, lines, jobs, waiting)
+        for job, steps in enumerate(jobs):
+            names = [name for step in steps for name in step]
             if split:
-                batch = spark.read.schema(lines.schema).parquet(f"{waiting}/merge_step={step}")
+                batch = spark.read.schema(placed).parquet(f"{waiting}/job={job}")
+            else:
+                batch = lines.where(F.col("file_name").isin(names)).withColumn("merge_step", F.lit(0))
+            # Lines in each bucket, and the version of the last step that touches it.
+            if buckets == 1:
+                # Tables of another key are small and stay in one run.
+                sizes, versions = {0: 0}, {0: version + len(steps)}
             else:
-                batch = lines.where(F.col("file_name").isin(names))
-            # Tables of another key are small and stay in one run.
-            sizes = {0: 0} if buckets == 1 else {r.b: r.n for r in raw_emp(batch).groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n")).collect()}
+                touched = raw_emp(batch, keep=["merge_step"]).groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n"), F.max("merge_step").alias("last")).collect()
+                sizes, versions = {r.b: r.n for r in touched}, {r.b: version + 1 + r.last for r in touched}
             joined: dict[int, list[Run]] = {}
             for b in sizes:
                 kept = current.get(b, [])
@@ -185,24 +218,29 @@ def merge_files(
                     joined.setdefault(b, []).append(kept[-1])
                     kept = kept[:-1]
                 current[b] = kept
-            version += 1
-            folder = f"{store_dir}/tables/v={version}"
+            version += len(steps)
             rows = parse(batch)
             earlier = _read_runs(spark, store_dir, joined)
             dealt = merge(rows if earlier is None else earlier.select(*rows.columns).unionByName(rows)).withColumn("bucket", bucket)
-            # One file per bucket, whatever number of tasks made its rows.
-            dealt.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
-            fresh = _written_buckets(spark, folder)
-            for b in fresh:
-                current[b] = [*current[b], Run(version, current[b][-1].version if current[b] else 0, sizes[b])]
-            since, counts = [current[b][-1].since for b in fresh], [sizes[b] for b in fresh]
-            commit = spark.createDataFrame([(n, fresh, buckets, since, counts) for n in names], COMMIT_SCHEMA)
+            fresh: dict[int, Run] = {}
+            # Exports of some size touch every bucket, so this is nearly always one version.
+            for v in sorted(set(versions.values())):
+                folder = f"{store_dir}/tables/v={v}"
+                own = [b for b in versions if versions[b] == v]
+                part = dealt if len(own) == len(versions) else dealt.where(F.col("bucket").isin(own))
+                # One file per bucket, whatever number of tasks made its rows.
+                part.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+                written[v] = set(_written_buckets(spark, folder))
+                fresh |= {b: Run(v, current[b][-1].version if current[b] else 0, sizes[b]) for b in written[v]}
+            for b, run in fresh.items():
+                current[b] = [*current[b], run]
+            stored_runs = [list(fresh), buckets, *([run[k] for run in fresh.values()] for k in (1, 2, 0))]
+            commit = spark.createDataFrame([(n, *stored_runs) for n in names], COMMIT_SCHEMA)
             commit.coalesce(1).write.mode("overwrite").parquet(f"{store_dir}/files/v={version}")
             for v, b in replaced:
                 written[v].discard(b)
                 _remove_folder(spark, f"{store_dir}/tables/v={v}/bucket={b}" if written[v] else f"{store_dir}/tables/v={v}")
             replaced = [(run.version, b) for b, runs in joined.items() for run in runs if run.version in written]
-            written[version] = set(fresh)
         if split:
             _remove_folder(spark, waiting)
     table = _read_runs(spark, store_dir, current)

@@ -165,6 +165,22 @@ def test_steps_leave_large_runs_alone(spark, scratch, monkeypatch, job):
     assert max(spark.read.parquet(f"{scratch}/s/tables/v={v}").count() for v in (6, 7)) <= 6
 
 
+@pytest.mark.parametrize("job", [incremental.current_staff_upsert, incremental.employee_history])
+def test_waiting_steps_run_as_one_job(spark, scratch, monkeypatch, job):
+    """Small exports that wait together share a job, and the store is the same as after one job each."""
+    rows = [row for d in range(1, 9) for row in _export(f"f{d}", d, f"1,N,DEV,,01-1月-90,{d // 2},,7", f"{d},M,DEV,,01-1月-90,5,,7")]
+    frame = spark.createDataFrame(rows, EXPORT_SCHEMA)
+    found = []
+    for size, first, commits in ((incremental.JOB_LINES, 5, 4), (0, 9, 8)):
+        monkeypatch.setattr(incremental, "JOB_LINES", size)
+        store = f"{scratch}/{size}"
+        job(spark, frame.where(F.dayofmonth("file_time") < first), store)
+        found.append(sorted(map(str, job(spark, frame, store).collect())))
+        assert incremental.committed_version(spark, store) == 8
+        assert len([name for name in os.listdir(f"{store}/files") if name.startswith("v=")]) == commits
+    assert found[0] == found[1]
+
+
 def test_steps_do_not_search_all_lines(spark, scratch):
     rows = [row for d in range(1, 11) for row in _export(f"f{d}", d, f"1,N,DEV,,01-1月-90,{d},,7")]
     seen = spark.sparkContext.accumulator(0)
