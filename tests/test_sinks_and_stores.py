@@ -181,6 +181,14 @@ def test_waiting_steps_run_as_one_job(spark, scratch, monkeypatch, job):
     assert found[0] == found[1]
 
 
+def test_waiting_totals_run_as_one_job(spark, scratch):
+    rows = [row for d in range(1, 9) for row in _export(f"f{d}", d, f"1,N,DEV,,01-1月-90,{d},,7")]
+    dept_lines = spark.createDataFrame([(1, "7,LAB,OSLO")], "line_no long, line string")
+    result = incremental.incremental_dept_totals(spark, spark.createDataFrame(rows, EXPORT_SCHEMA), dept_lines, f"{scratch}/s")
+    assert [tuple(r) for r in result.collect()] == [("LAB", 8, 36)]
+    assert sorted(name for name in os.listdir(f"{scratch}/s/files") if name.startswith("v=")) == ["v=7", "v=8"]
+
+
 def test_steps_do_not_search_all_lines(spark, scratch):
     rows = [row for d in range(1, 11) for row in _export(f"f{d}", d, f"1,N,DEV,,01-1月-90,{d},,7")]
     seen = spark.sparkContext.accumulator(0)
