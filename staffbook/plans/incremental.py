@@ -40,7 +40,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from staffbook.operators import aggregates as agg
 from staffbook.operators.joins import broadcast_bounded
 from staffbook.plans.quality import arrival_key
-from staffbook.session import scratch_path, stored
+from staffbook.session import file_system, remove_folder, scratch_path, stored
 from staffbook.sources.departments import dept_lookup
 from staffbook.sources.employees import manager, raw_emp, require_full_line, salary
 
@@ -118,18 +118,8 @@ def _pending_files(spark: SparkSession, lines: DataFrame, store_dir: str, limit:
     return [(r.file_name, r.n) for r in files.orderBy("file_time", "file_name").limit(limit).collect()]
 
 
-def _file_system(spark: SparkSession, folder: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _remove_folder(spark: SparkSession, folder: str) -> None:
-    path, system = _file_system(spark, folder)
-    system.delete(path, True)
-
-
 def _written_buckets(spark: SparkSession, folder: str) -> list[int]:
-    path, system = _file_system(spark, folder)
+    path, system = file_system(spark, folder)
     names = [status.getPath().getName() for status in system.listStatus(path)]
     return [int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")]
 
@@ -239,10 +229,10 @@ def merge_files(
             commit.coalesce(1).write.mode("overwrite").parquet(f"{store_dir}/files/v={version}")
             for v, b in replaced:
                 written[v].discard(b)
-                _remove_folder(spark, f"{store_dir}/tables/v={v}/bucket={b}" if written[v] else f"{store_dir}/tables/v={v}")
+                remove_folder(spark, f"{store_dir}/tables/v={v}/bucket={b}" if written[v] else f"{store_dir}/tables/v={v}")
             replaced = [(run.version, b) for b, runs in joined.items() for run in runs if run.version in written]
         if split:
-            _remove_folder(spark, waiting)
+            remove_folder(spark, waiting)
     table = _read_runs(spark, store_dir, current)
     return table if table is None else merge(table)
 
