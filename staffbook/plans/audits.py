@@ -57,22 +57,21 @@ def manager_pay_at_raise(lines: DataFrame) -> DataFrame:
 def misspelt_manager_refs(staff: DataFrame) -> DataFrame:
     """Unknown manager ids with the employee ids that are one edit away: (mgr, empno, report_rows).
 
-    One edit inserts, deletes or replaces one character. Ids one replacement apart are equal once the
-    character at one place is left out of both; an inserted character is found by leaving it out of the longer id. So ids
-    meet in an ordinary join on what is left of them, and no two ids are compared that are not one edit apart.
+    One edit inserts, deletes or replaces one character. Ids one edit apart have a common form: themselves or
+    what is left without one character. They meet in an ordinary join on a hash of these forms, which keeps
+    the joined rows short, and the edit distance decides.
     """
 
-    def shortened(ids: DataFrame, name: str, whole: str, part: str) -> DataFrame:
-        """Every form of an id: `whole` marks the id itself, `part` the id without one character, a number the place left out."""
+    def with_forms(ids: DataFrame, name: str) -> DataFrame:
         at = lambda k: F.concat(F.substring(name, F.lit(1), k - 1), F.substring(name, k + 1, F.length(name)))
         places = F.filter(F.sequence(F.lit(0), F.length(name)), lambda k: k > 0)
-        form = lambda kind, text: F.struct(kind.cast("string").alias("kind"), text.alias("form"))
-        forms = F.flatten(F.transform(places, lambda k: F.array(form(k, at(k)), form(F.lit(part), at(k)))))
-        return ids.select("*", F.explode(F.array_distinct(F.concat(F.array(form(F.lit(whole), F.col(name))), forms))).alias("_f")).select(*ids.columns, "_f.*")
+        forms = F.concat(F.array(F.xxhash64(name)), F.transform(places, lambda k: F.xxhash64(at(k))))
+        return ids.select("*", F.explode(F.array_distinct(forms)).alias(f"_{name}"))
 
-    unknown = shortened(unknown_manager_refs(staff), "mgr", "shorter", "longer")
-    known = shortened(staff.select("empno").distinct(), "empno", "longer", "shorter")
-    return unknown.join(known, ["kind", "form"]).select("mgr", "empno", "report_rows").distinct()
+    unknown = with_forms(unknown_manager_refs(staff), "mgr")
+    known = with_forms(staff.select("empno").distinct(), "empno")
+    near = (F.col("_mgr") == F.col("_empno")) & (F.levenshtein("mgr", "empno", 1) == 1)
+    return unknown.join(known, near).select("mgr", "empno", "report_rows").distinct()
 
 
 def pay_tenure_frontier(staff: DataFrame, departments: DataFrame) -> DataFrame:

@@ -101,3 +101,13 @@ def test_late_exports_are_found_and_repaired(spark, tmp_path):
     assert {r.empno: r.sal for r in spark.read.parquet(out).collect()} == {"1": 200, "2": 50, "3": 80, "4": 1}
     with pytest.raises(OverlappingPathError):
         audits.late_export_repair(lines, out, inputs=[str(tmp_path)])
+
+
+def test_misspelt_refs_join_short_rows(spark):
+    """Ids meet on a hash of what is left of them; a swap leaves the same rest but is two edits."""
+    # Made-up ids: the manager "abd1" is one letter from "abc1"; "ba" is a swap of "ab".
+    staff = spark.createDataFrame([("abc1", "abd1"), ("ab", "ba"), ("abc", "abd1")], "empno string, mgr string")
+    found = audits.misspelt_manager_refs(staff)
+    assert [tuple(r) for r in found.collect()] == [("abd1", "abc1", 2)]
+    joined = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "levenshtein" in joined and "xxhash64" in joined
